@@ -106,3 +106,151 @@ def top_earners_per_department(employees: DataFrame, k: int = 3) -> DataFrame:
     return (top_k_by_value(emp, ["department_id"], "total_comp", k, "comp_rank",
                            salt_col="employee_id")
             .select("department_id", "employee_id", "total_comp", "comp_rank"))
+
+
+# Reference SQL: salary statistics per department.
+DEPARTMENT_PAY_STATS_SQL = f"""
+SELECT e.department_id, ANY_VALUE(d.department_name) AS department_name,
+       CAST(COUNT(*) AS BIGINT) AS headcount, CAST(COUNT(e.salary) AS BIGINT) AS salaried,
+       SUM(e.salary) AS total_salary, AVG(e.salary) AS avg_salary,
+       quantile_cont(e.salary, 0.5) AS median_salary,
+       MIN(e.salary) AS min_salary, MAX(e.salary) AS max_salary,
+       SUM({total_comp_sql('e.salary', 'e.commission_pct')}) AS total_comp_sum
+FROM employees e LEFT JOIN departments d ON e.department_id = d.department_id
+GROUP BY e.department_id
+"""
+
+# Reference SQL: each salary against its job's pay band.
+COMPA_RATIO_SQL = """
+SELECT e.employee_id, e.job_id, e.salary, j.min_salary, j.max_salary,
+       e.salary / ((j.min_salary + j.max_salary) / 2) AS compa_ratio,
+       CASE WHEN e.salary IS NULL OR j.min_salary IS NULL OR j.max_salary IS NULL THEN NULL
+            WHEN e.salary < j.min_salary THEN 'below'
+            WHEN e.salary > j.max_salary THEN 'above' ELSE 'within' END AS band_position
+FROM employees e LEFT JOIN jobs j ON e.job_id = j.job_id
+"""
+
+# Reference SQL: salaries more than three population standard deviations from their job mean.
+SALARY_OUTLIERS_SQL = """
+WITH s AS (
+  SELECT job_id, AVG(salary) AS job_mean, STDDEV_POP(salary) AS job_stddev
+  FROM employees WHERE job_id IS NOT NULL AND salary IS NOT NULL
+  GROUP BY job_id HAVING COUNT(salary) >= 5)
+SELECT e.employee_id, e.job_id, e.salary, s.job_mean, s.job_stddev,
+       (e.salary - s.job_mean) / s.job_stddev AS z_score
+FROM employees e JOIN s ON e.job_id = s.job_id
+WHERE e.salary IS NOT NULL AND s.job_stddev > 0
+  AND abs((e.salary - s.job_mean) / s.job_stddev) > 3
+"""
+
+# Reference SQL: commission earners and commission share of total pay per region.
+COMMISSION_BY_REGION_SQL = f"""
+WITH geo AS ({DEPARTMENT_GEOGRAPHY_SQL})
+SELECT g.region_name,
+       CAST(COUNT(*) FILTER (WHERE e.commission_pct > 0) AS BIGINT) AS commissioned,
+       SUM(e.salary * e.commission_pct) AS commission_total,
+       SUM(e.salary * e.commission_pct) / SUM({total_comp_sql('e.salary', 'e.commission_pct')})
+         AS commission_share
+FROM employees e LEFT JOIN geo g ON e.department_id = g.department_id
+WHERE e.salary IS NOT NULL
+GROUP BY g.region_name
+"""
+
+# Reference SQL: headcount and pay rolled up department -> country -> region -> total.
+PAY_ROLLUP_BY_GEOGRAPHY_SQL = f"""
+WITH geo AS ({DEPARTMENT_GEOGRAPHY_SQL}),
+e AS (SELECT e.*, g.country_id, g.region_name
+      FROM employees e LEFT JOIN geo g ON e.department_id = g.department_id)
+SELECT region_name, country_id, department_id,
+       CAST(GROUPING(region_name) + GROUPING(country_id) + GROUPING(department_id) AS INTEGER)
+         AS grouping_level,
+       CAST(COUNT(*) AS BIGINT) AS headcount, SUM(salary) AS total_salary,
+       AVG({total_comp_sql()}) AS avg_total_comp
+FROM e GROUP BY ROLLUP (region_name, country_id, department_id)
+"""
+
+
+def department_pay_stats(employees: DataFrame, departments: DataFrame) -> DataFrame:
+    """Headcount, salaried count and salary total, mean, median, min, max and total pay per department.
+
+    The median is exact; its aggregation buffer holds the distinct salaries
+    of a department (salaries are whole hundreds, so that set stays small).
+    """
+    stats = (employees.groupBy("department_id")
+             .agg(F.count(F.lit(1)).alias("headcount"), F.count("salary").alias("salaried"),
+                  F.sum("salary").alias("total_salary"), F.avg("salary").alias("avg_salary"),
+                  F.median("salary").alias("median_salary"),
+                  F.min("salary").alias("min_salary"), F.max("salary").alias("max_salary"),
+                  F.sum(total_comp("salary", "commission_pct")).alias("total_comp_sum")))
+    return (stats.join(departments.select("department_id", "department_name"), "department_id", "left")
+            .select("department_id", "department_name", "headcount", "salaried", "total_salary",
+                    "avg_salary", "median_salary", "min_salary", "max_salary", "total_comp_sum"))
+
+
+def salary_quantiles_approx(employees: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate salary quartiles and 90th percentile per job (rank error about 1/``accuracy``)."""
+    q = F.percentile_approx("salary", [0.25, 0.5, 0.75, 0.9], accuracy)
+    return (employees.where(F.col("salary").isNotNull())
+            .groupBy("job_id").agg(F.count("salary").alias("n"), q.alias("_q"))
+            .select("job_id", "n", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
+                    F.col("_q")[2].alias("p75"), F.col("_q")[3].alias("p90")))
+
+
+def compa_ratio(employees: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Each salary against the midpoint and bounds of its job's pay band."""
+    band = F.when(F.col("salary").isNull() | F.col("min_salary").isNull()
+                  | F.col("max_salary").isNull(), F.lit(None).cast("string")) \
+        .when(F.col("salary") < F.col("min_salary"), "below") \
+        .when(F.col("salary") > F.col("max_salary"), "above") \
+        .otherwise("within")
+    return (employees.select("employee_id", "job_id", "salary")
+            .join(jobs.select("job_id", "min_salary", "max_salary"), "job_id", "left")
+            .select("employee_id", "job_id", "salary", "min_salary", "max_salary",
+                    (F.col("salary") / ((F.col("min_salary") + F.col("max_salary")) / 2))
+                    .alias("compa_ratio"),
+                    band.alias("band_position")))
+
+
+def salary_outliers(employees: DataFrame, threshold: float = 3.0, min_group: int = 5) -> DataFrame:
+    """Employees more than ``threshold`` population standard deviations from their job's mean salary."""
+    paid = employees.where(F.col("job_id").isNotNull() & F.col("salary").isNotNull())
+    stats = (paid.groupBy("job_id")
+             .agg(F.count("salary").alias("_n"), F.avg("salary").alias("job_mean"),
+                  F.stddev_pop("salary").alias("job_stddev"))
+             .where((F.col("_n") >= min_group) & (F.col("job_stddev") > 0))
+             .drop("_n"))
+    z = (F.col("salary") - F.col("job_mean")) / F.col("job_stddev")
+    return (paid.select("employee_id", "job_id", "salary").join(stats, "job_id")
+            .select("employee_id", "job_id", "salary", "job_mean", "job_stddev", z.alias("z_score"))
+            .where(F.abs(F.col("z_score")) > threshold))
+
+
+def commission_by_region(employees: DataFrame, departments: DataFrame, locations: DataFrame,
+                         countries: DataFrame, regions: DataFrame) -> DataFrame:
+    """Commission earners, commission paid and its share of total pay per region."""
+    e = with_department_geography(employees.where(F.col("salary").isNotNull()), departments,
+                                  locations, countries, regions, columns=("region_name",))
+    commission = F.col("salary") * F.col("commission_pct")
+    return (e.groupBy("region_name")
+            .agg(F.count_if(F.col("commission_pct") > 0).alias("commissioned"),
+                 F.sum(commission).alias("commission_total"),
+                 F.sum(total_comp("salary", "commission_pct")).alias("_total_pay"))
+            .select("region_name", "commissioned", "commission_total",
+                    (F.col("commission_total") / F.col("_total_pay")).alias("commission_share")))
+
+
+def pay_rollup_by_geography(employees: DataFrame, departments: DataFrame, locations: DataFrame,
+                            countries: DataFrame, regions: DataFrame) -> DataFrame:
+    """Headcount, salary total and mean total pay from department up to a grand total.
+
+    ``grouping_level`` tells subtotals (1 country, 2 region, 3 grand total)
+    apart from real NULL keys at level 0.
+    """
+    e = with_department_geography(employees, departments, locations, countries, regions,
+                                  columns=("country_id", "region_name"))
+    level = (F.grouping("region_name") + F.grouping("country_id")
+             + F.grouping("department_id")).cast("int")
+    return (e.rollup("region_name", "country_id", "department_id")
+            .agg(level.alias("grouping_level"), F.count(F.lit(1)).alias("headcount"),
+                 F.sum("salary").alias("total_salary"),
+                 F.avg(total_comp("salary", "commission_pct")).alias("avg_total_comp")))

@@ -166,6 +166,13 @@ def overlapping_jobs(history: DataFrame, as_of=None, inclusive_days: bool = Fals
     One row per (employee, first name, last name) of the overlapping rows,
     sorted by overlap count descending, then employee.
     """
+    return (overlap_groups(history, as_of, inclusive_days, partner)
+            .orderBy(F.col("total_overlaps").desc(), "employee_id", "first_name", "last_name"))
+
+
+def overlap_groups(history: DataFrame, as_of=None, inclusive_days: bool = False,
+                   partner: str = "previous_overlap") -> DataFrame:
+    """:func:`overlapping_jobs` without the final sort, for use inside other plans."""
     rows = overlap_rows(history, as_of, inclusive_days, partner)
     details = _sorted_structs("position", {
         "current_job_id": F.col("job_id"),
@@ -177,5 +184,277 @@ def overlapping_jobs(history: DataFrame, as_of=None, inclusive_days: bool = Fals
     return (rows.groupBy("employee_id", "first_name", "last_name")
             .agg(F.count(F.lit(1)).alias("total_overlaps"),
                  F.sum("overlap_duration_days").alias("total_overlap_days"),
-                 details.alias("overlap_details"))
-            .orderBy(F.col("total_overlaps").desc(), "employee_id", "first_name", "last_name"))
+                 details.alias("overlap_details")))
+
+
+def assignment_periods(history: DataFrame) -> DataFrame:
+    """One row per assignment with parsed dates, copies collapsed, no particular clustering."""
+    return (history.dropDuplicates(["assignment_id"])
+            .withColumn("start_day", iso_date("start_date"))
+            .withColumn("end_day", iso_date("end_date")))
+
+
+# Reference SQL: start, end, open flag and length of every assignment (as_of = run date).
+ASSIGNMENT_DURATIONS_SQL = f"""
+SELECT assignment_id, employee_id, job_id, start_day, end_day, end_day IS NULL AS is_open,
+       CAST(datediff('day', start_day, COALESCE(end_day, current_date)) AS INTEGER) AS duration_days
+FROM ({ASSIGNMENTS_SQL})
+"""
+
+# Reference SQL: job-to-job moves with the number of distinct employees making each.
+TRANSITION_MATRIX_SQL = f"""
+WITH a AS ({ASSIGNMENTS_SQL}),
+o AS (SELECT *, LAG(job_id) OVER (PARTITION BY employee_id ORDER BY start_day ASC NULLS FIRST,
+                                                             assignment_id) AS prev_job_id FROM a)
+SELECT prev_job_id AS old_job_id, job_id AS new_job_id, CAST(COUNT(*) AS BIGINT) AS transitions,
+       CAST(COUNT(DISTINCT employee_id) AS BIGINT) AS employees
+FROM o WHERE prev_job_id IS NOT NULL AND job_id IS NOT NULL AND job_id <> prev_job_id
+GROUP BY prev_job_id, job_id
+"""
+
+# Reference SQL: assignments starting before any earlier assignment has ended (as_of = run date).
+OVERLAPS_ANY_EARLIER_SQL = f"""
+WITH a AS (SELECT employee_id, assignment_id, start_day AS start_date,
+                  COALESCE(end_day, current_date) AS end_date
+           FROM ({ASSIGNMENTS_SQL}) WHERE start_day IS NOT NULL),
+o AS (SELECT *, MAX(end_date) OVER (PARTITION BY employee_id ORDER BY start_date, assignment_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covering_end
+      FROM a)
+SELECT employee_id, assignment_id, start_date, end_date, covering_end,
+       CAST(datediff('day', start_date, LEAST(end_date, covering_end)) AS INTEGER) AS overlap_days
+FROM o WHERE covering_end IS NOT NULL AND start_date < covering_end
+"""
+
+# Reference SQL: active assignments and employees on every month end (as_of = run date).
+HEADCOUNT_BY_MONTH_SQL = f"""
+WITH m AS (
+  SELECT CAST(last_day(d) AS DATE) AS month_end
+  FROM generate_series(DATE '2016-01-01', current_date, INTERVAL 1 MONTH) t(d)
+  WHERE last_day(d) <= current_date),
+a AS (SELECT * FROM ({ASSIGNMENTS_SQL}) WHERE start_day IS NOT NULL)
+SELECT m.month_end, CAST(COUNT(DISTINCT a.assignment_id) AS BIGINT) AS active_assignments,
+       CAST(COUNT(DISTINCT a.employee_id) AS BIGINT) AS active_employees
+FROM m LEFT JOIN a ON a.start_day <= m.month_end AND (a.end_day IS NULL OR a.end_day >= m.month_end)
+GROUP BY m.month_end
+"""
+
+# Reference SQL: periods between assignments when an employee held no job.
+ASSIGNMENT_GAPS_SQL = f"""
+WITH a AS (SELECT * FROM ({ASSIGNMENTS_SQL}) WHERE start_day IS NOT NULL),
+o AS (SELECT *,
+        MAX(end_day) OVER w AS prev_max_end,
+        SUM(CASE WHEN end_day IS NULL THEN 1 ELSE 0 END) OVER w AS prev_open,
+        COUNT(*) OVER w AS prev_rows
+      FROM a WINDOW w AS (PARTITION BY employee_id ORDER BY start_day, assignment_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT employee_id, CAST(prev_max_end + INTERVAL 1 DAY AS DATE) AS gap_start,
+       CAST(start_day - INTERVAL 1 DAY AS DATE) AS gap_end,
+       CAST(datediff('day', prev_max_end, start_day) - 1 AS INTEGER) AS gap_days
+FROM o WHERE prev_rows > 0 AND prev_open = 0 AND datediff('day', prev_max_end, start_day) > 1
+"""
+
+# Reference SQL: employees who left, by month of their last assignment end (as_of = run date).
+LEAVERS_BY_MONTH_SQL = f"""
+WITH e AS (SELECT employee_id, COUNT(*) AS n, COUNT(end_day) AS ended, MAX(end_day) AS leave_date
+           FROM ({ASSIGNMENTS_SQL}) GROUP BY employee_id)
+SELECT date_trunc('month', leave_date)::DATE AS leave_month, CAST(COUNT(*) AS BIGINT) AS leavers
+FROM e WHERE n = ended AND leave_date <= current_date
+GROUP BY date_trunc('month', leave_date)
+"""
+
+# Reference SQL: the assignment each employee holds on the run date.
+CURRENT_ASSIGNMENT_SQL = f"""
+WITH a AS (SELECT * FROM ({ASSIGNMENTS_SQL})
+           WHERE start_day IS NOT NULL AND start_day <= current_date
+             AND (end_day IS NULL OR end_day >= current_date)),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY employee_id
+                                   ORDER BY start_day DESC, assignment_id DESC) AS rn FROM a)
+SELECT employee_id, assignment_id, job_id, start_day AS start_date, end_day AS end_date
+FROM r WHERE rn = 1
+"""
+
+# Reference SQL: consecutive same-job assignments merged into continuous spells.
+JOB_SPELLS_SQL = f"""
+WITH a AS (SELECT * FROM ({ASSIGNMENTS_SQL}) WHERE start_day IS NOT NULL AND job_id IS NOT NULL),
+r AS (SELECT *, CASE WHEN job_id IS DISTINCT FROM LAG(job_id) OVER w THEN 1 ELSE 0 END AS new_run
+      FROM a WINDOW w AS (PARTITION BY employee_id ORDER BY start_day, assignment_id)),
+k AS (SELECT *, SUM(new_run) OVER (PARTITION BY employee_id ORDER BY start_day, assignment_id
+                                   ROWS UNBOUNDED PRECEDING) AS run_id FROM r),
+p AS (SELECT *,
+        MAX(end_day) OVER w2 AS prev_max_end,
+        SUM(CASE WHEN end_day IS NULL THEN 1 ELSE 0 END) OVER w2 AS prev_open,
+        COUNT(*) OVER w2 AS prev_rows
+      FROM k WINDOW w2 AS (PARTITION BY employee_id, run_id ORDER BY start_day, assignment_id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+s AS (SELECT *, CASE WHEN prev_rows = 0 THEN 1
+                     WHEN prev_open > 0 THEN 0
+                     WHEN start_day <= prev_max_end + INTERVAL 1 DAY THEN 0 ELSE 1 END AS new_spell
+      FROM p),
+t AS (SELECT *, SUM(new_spell) OVER (PARTITION BY employee_id ORDER BY start_day, assignment_id
+                                     ROWS UNBOUNDED PRECEDING) AS spell_id FROM s)
+SELECT employee_id, ANY_VALUE(job_id) AS job_id, MIN(start_day) AS spell_start,
+       CASE WHEN COUNT(end_day) < COUNT(*) THEN NULL ELSE MAX(end_day) END AS spell_end,
+       CAST(COUNT(*) AS BIGINT) AS assignments
+FROM t GROUP BY employee_id, spell_id
+"""
+
+
+def assignment_durations(history: DataFrame, as_of=None) -> DataFrame:
+    """Start, end, open flag and length in days of every assignment (open ones up to ``as_of``)."""
+    a = assignment_periods(history)
+    return a.select("assignment_id", "employee_id", "job_id", "start_day", "end_day",
+                    F.col("end_day").isNull().alias("is_open"),
+                    F.datediff(F.coalesce(F.col("end_day"), as_of_column(as_of)), F.col("start_day"))
+                    .alias("duration_days"))
+
+
+def transition_matrix(history: DataFrame) -> DataFrame:
+    """Number of moves and of distinct employees for each (old job, new job) pair."""
+    per_employee = (switch_rows(history).where(F.col("is_switch"))
+                    .groupBy(F.col("prev_job_id").alias("old_job_id"),
+                             F.col("job_id").alias("new_job_id"), "employee_id")
+                    .agg(F.count(F.lit(1)).alias("_n")))
+    return (per_employee.groupBy("old_job_id", "new_job_id")
+            .agg(F.sum("_n").alias("transitions"), F.count(F.lit(1)).alias("employees")))
+
+
+def _dated_order() -> Window:
+    return Window.partitionBy("employee_id").orderBy("start_day", "assignment_id")
+
+
+def overlaps_any_earlier(history: DataFrame, as_of=None) -> DataFrame:
+    """Assignments starting before the latest end among all earlier assignments of the employee."""
+    earlier = _dated_order().rowsBetween(Window.unboundedPreceding, -1)
+    a = (distinct_assignments(history).where(F.col("start_day").isNotNull())
+         .select("employee_id", "assignment_id", F.col("start_day").alias("start_date"),
+                 F.coalesce(F.col("end_day"), as_of_column(as_of)).alias("end_date"),
+                 "start_day"))
+    return (a.withColumn("covering_end", F.max("end_date").over(earlier))
+            .where(F.col("covering_end").isNotNull() & (F.col("start_date") < F.col("covering_end")))
+            .select("employee_id", "assignment_id", "start_date", "end_date", "covering_end",
+                    F.datediff(F.least("end_date", "covering_end"), F.col("start_date"))
+                    .alias("overlap_days")))
+
+
+def _month_index(d):
+    return F.year(d) * 12 + F.month(d) - 1
+
+
+def _month_end_of_index(i):
+    return F.last_day(F.make_date((i / 12).cast("int"), (i % 12 + 1).cast("int"), F.lit(1)))
+
+
+def headcount_by_month(history: DataFrame, as_of=None, first_month: str = "2016-01-01") -> DataFrame:
+    """Active assignments and distinct active employees on every month end up to ``as_of``.
+
+    Each assignment becomes the range of month-end indices it covers; an
+    employee's ranges are merged into islands so an employee with several
+    concurrent assignments counts once.  Ranges turn into +1/-1 deltas
+    whose running sum over the month axis is the headcount, so the work is
+    linear in the history whatever the length of the assignments.
+    """
+    as_of_c = as_of_column(as_of)
+    first_idx = _month_index(F.to_date(F.lit(first_month)))
+    last_idx = F.when(as_of_c == F.last_day(as_of_c), _month_index(as_of_c)) \
+        .otherwise(_month_index(as_of_c) - 1)
+    end_idx = F.when(F.col("end_day").isNull(), last_idx) \
+        .when(F.col("end_day") == F.last_day("end_day"), _month_index(F.col("end_day"))) \
+        .otherwise(_month_index(F.col("end_day")) - 1)
+    ranges = (distinct_assignments(history).where(F.col("start_day").isNotNull())
+              .select("employee_id", "assignment_id",
+                      F.greatest(_month_index(F.col("start_day")), first_idx).alias("lo"),
+                      F.least(end_idx, last_idx).alias("hi"))
+              .where(F.col("lo") <= F.col("hi")))
+    prev_hi = F.max("hi").over(Window.partitionBy("employee_id").orderBy("lo", "assignment_id")
+                               .rowsBetween(Window.unboundedPreceding, -1))
+    islands = (ranges.withColumn("_new", F.when(prev_hi.isNull() | (F.col("lo") > prev_hi), 1).otherwise(0))
+               .withColumn("_island", F.sum("_new").over(
+                   Window.partitionBy("employee_id").orderBy("lo", "assignment_id")
+                   .rowsBetween(Window.unboundedPreceding, 0)))
+               .groupBy("employee_id", "_island").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
+
+    def deltas(df, name):
+        return (df.select(F.explode(F.array(F.struct(F.col("lo").alias("m"), F.lit(1).alias("d")),
+                                            F.struct((F.col("hi") + 1).alias("m"),
+                                                     F.lit(-1).alias("d")))).alias("x"))
+                .groupBy(F.col("x.m").alias("m")).agg(F.sum("x.d").alias(name)))
+
+    spark = history.sparkSession
+    axis = (spark.range(1).select(F.explode(F.sequence(first_idx, last_idx)).alias("m")))
+    running = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
+    return (axis.join(deltas(ranges, "_da"), "m", "left").join(deltas(islands, "_de"), "m", "left")
+            .select(_month_end_of_index(F.col("m")).alias("month_end"),
+                    F.sum(F.coalesce("_da", F.lit(0))).over(running).cast("long")
+                    .alias("active_assignments"),
+                    F.sum(F.coalesce("_de", F.lit(0))).over(running).cast("long")
+                    .alias("active_employees")))
+
+
+def assignment_gaps(history: DataFrame) -> DataFrame:
+    """Periods between assignments during which the employee held no job."""
+    earlier = _dated_order().rowsBetween(Window.unboundedPreceding, -1)
+    a = distinct_assignments(history).where(F.col("start_day").isNotNull())
+    return (a.select("employee_id", "start_day",
+                     F.max("end_day").over(earlier).alias("_prev_end"),
+                     F.sum(F.col("end_day").isNull().cast("int")).over(earlier).alias("_open"),
+                     F.count(F.lit(1)).over(earlier).alias("_rows"))
+            .where((F.col("_rows") > 0) & (F.col("_open") == 0)
+                   & (F.datediff(F.col("start_day"), F.col("_prev_end")) > 1))
+            .select("employee_id", F.date_add("_prev_end", 1).alias("gap_start"),
+                    F.date_sub("start_day", 1).alias("gap_end"),
+                    (F.datediff(F.col("start_day"), F.col("_prev_end")) - 1).alias("gap_days")))
+
+
+def job_spells(history: DataFrame) -> DataFrame:
+    """Consecutive assignments in the same job merged into continuous spells.
+
+    Within a run of same-job rows a new spell starts when no earlier row of
+    the run is open and the row starts more than one day after the run's
+    latest end so far; spells are gaps-and-islands over that flag.
+    """
+    order = _dated_order()
+    a = (distinct_assignments(history)
+         .where(F.col("start_day").isNotNull() & F.col("job_id").isNotNull())
+         .select("employee_id", "assignment_id", "job_id", "start_day", "end_day"))
+    runs = (a.withColumn("_new_run", (~F.col("job_id").eqNullSafe(F.lag("job_id").over(order)))
+                         .cast("int"))
+            .withColumn("_run", F.sum("_new_run").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+    in_run = (Window.partitionBy("employee_id", "_run").orderBy("start_day", "assignment_id")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    flagged = (runs.withColumn("_prev_end", F.max("end_day").over(in_run))
+               .withColumn("_open", F.sum(F.col("end_day").isNull().cast("int")).over(in_run))
+               .withColumn("_rows", F.count(F.lit(1)).over(in_run))
+               .withColumn("_new_spell",
+                           F.when(F.col("_rows") == 0, 1).when(F.col("_open") > 0, 0)
+                           .when(F.col("start_day") <= F.date_add("_prev_end", 1), 0).otherwise(1))
+               .withColumn("_spell", F.sum("_new_spell").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+    return (flagged.groupBy("employee_id", "_spell")
+            .agg(F.first("job_id").alias("job_id"), F.min("start_day").alias("spell_start"),
+                 F.when(F.count("end_day") < F.count(F.lit(1)), F.lit(None).cast("date"))
+                 .otherwise(F.max("end_day")).alias("spell_end"),
+                 F.count(F.lit(1)).alias("assignments"))
+            .drop("_spell"))
+
+
+def leavers_by_month(history: DataFrame, as_of=None) -> DataFrame:
+    """Employees whose every assignment has ended by ``as_of``, by month of their last end."""
+    per_employee = (assignment_periods(history).groupBy("employee_id")
+                    .agg(F.count(F.lit(1)).alias("_n"), F.count("end_day").alias("_ended"),
+                         F.max("end_day").alias("_leave")))
+    return (per_employee.where((F.col("_n") == F.col("_ended"))
+                               & (F.col("_leave") <= as_of_column(as_of)))
+            .groupBy(F.trunc("_leave", "month").alias("leave_month"))
+            .agg(F.count(F.lit(1)).alias("leavers")))
+
+
+def current_assignment(history: DataFrame, as_of=None) -> DataFrame:
+    """The assignment covering ``as_of`` for each employee: latest start, then highest number."""
+    as_of_c = as_of_column(as_of)
+    covering = (assignment_periods(history)
+                .where(F.col("start_day").isNotNull() & (F.col("start_day") <= as_of_c)
+                       & (F.col("end_day").isNull() | (F.col("end_day") >= as_of_c))))
+    pick = F.max(F.struct("start_day", "assignment_id", "job_id", "end_day"))
+    return (covering.groupBy("employee_id").agg(pick.alias("_a"))
+            .select("employee_id", F.col("_a.assignment_id").alias("assignment_id"),
+                    F.col("_a.job_id").alias("job_id"), F.col("_a.start_day").alias("start_date"),
+                    F.col("_a.end_day").alias("end_date")))

@@ -2,19 +2,30 @@
 
 Every function takes ``(spark, root)`` plus optional parameters and returns
 a lazy DataFrame over the whole tables.  ``as_of`` defaults to the run date.
+Functions that must persist a table (quarantine splits, deduplicated
+feeds) write under a fresh folder in the shared checkpoint location unless
+given explicit paths, and return the written tables read back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from talentflow.operators import bonuses as bon
 from talentflow.operators import compensation as comp
+from talentflow.operators import hierarchy as org
 from talentflow.operators import history as hist
 from talentflow.operators import performance as perf
+from talentflow.operators import quality as qc
+from talentflow.operators import reports as rep
 from talentflow.operators import retention as ret
+from talentflow.operators import training as trn
 from talentflow.sources.tables import Warehouse
+from talentflow.sources.workspace import scratch_path
 
 
+# --- the five core analyses -------------------------------------------------
+
 def compensation_analysis(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return comp.compensation_analysis(w.employees, w.departments, w.jobs, w.locations,
@@ -40,5 +51,248 @@ def overlapping_jobs(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return hist.overlapping_jobs(Warehouse(spark, root).job_history, as_of=as_of)
 
 
+# --- data quality -----------------------------------------------------------
+
+def reference_validation(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return qc.reference_validation(w.bonuses, w.training_scores, w.employees, w.departments, w.jobs)
+
+
+def bonus_quarantine(spark: SparkSession, root: str, accepted_path: str | None = None,
+                     quarantine_path: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root)
+    accepted_path = accepted_path or scratch_path(spark, "bonuses_accepted")
+    quarantine_path = quarantine_path or scratch_path(spark, "bonuses_quarantine")
+    qc.write_split(qc.bonus_quarantine(w.bonuses, w.employees), accepted_path, quarantine_path)
+    return qc.read_split(spark, accepted_path, quarantine_path, qc.BONUS_COLUMNS + ["reason"])
+
+
+def training_quarantine(spark: SparkSession, root: str, accepted_path: str | None = None,
+                        quarantine_path: str | None = None) -> DataFrame:
+    w = Warehouse(spark, root)
+    accepted_path = accepted_path or scratch_path(spark, "training_accepted")
+    quarantine_path = quarantine_path or scratch_path(spark, "training_quarantine")
+    qc.write_split(qc.training_quarantine(w.training_scores, w.employees), accepted_path,
+                   quarantine_path)
+    return qc.read_split(spark, accepted_path, quarantine_path,
+                         qc.TRAINING_COLUMNS + ["training_day", "reason"])
+
+
+def employee_record_checks(spark: SparkSession, root: str) -> DataFrame:
+    return qc.employee_record_checks(Warehouse(spark, root).employees)
+
+
+def job_history_checks(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return qc.job_history_checks(w.job_history, w.jobs)
+
+
+def date_parse_audit(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return qc.date_parse_audit(w.employees, w.training_scores, w.job_history)
+
+
+def dedup_bonuses(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    path = path or scratch_path(spark, "bonuses_dedup")
+    qc.dedup_bonuses(Warehouse(spark, root).bonuses).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def dedup_training(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    path = path or scratch_path(spark, "training_dedup")
+    qc.dedup_training(Warehouse(spark, root).training_scores).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# --- compensation -----------------------------------------------------------
+
 def top_earners_per_department(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     return comp.top_earners_per_department(Warehouse(spark, root).employees, k=k)
+
+
+def department_pay_stats(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return comp.department_pay_stats(w.employees, w.departments)
+
+
+def salary_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    return comp.salary_quantiles_approx(Warehouse(spark, root).employees)
+
+
+def compa_ratio(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return comp.compa_ratio(w.employees, w.jobs)
+
+
+def salary_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return comp.salary_outliers(Warehouse(spark, root).employees)
+
+
+def commission_by_region(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return comp.commission_by_region(w.employees, w.departments, w.locations, w.countries, w.regions)
+
+
+def pay_rollup_by_geography(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return comp.pay_rollup_by_geography(w.employees, w.departments, w.locations, w.countries,
+                                        w.regions)
+
+
+# --- bonuses ----------------------------------------------------------------
+
+def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return bon.rating_distribution(Warehouse(spark, root).bonuses)
+
+
+def bonus_by_year(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return bon.bonus_by_year(w.bonuses, w.employees)
+
+
+def bonus_running_total(spark: SparkSession, root: str) -> DataFrame:
+    return bon.bonus_running_total(Warehouse(spark, root).bonuses)
+
+
+def rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    return bon.rating_trend(Warehouse(spark, root).bonuses)
+
+
+def bonus_to_salary(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return bon.bonus_to_salary(w.bonuses, w.employees)
+
+
+def late_bonus_rows(spark: SparkSession, root: str) -> DataFrame:
+    return bon.late_bonus_rows(Warehouse(spark, root).bonuses)
+
+
+def bonus_audit_sample(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    return bon.bonus_audit_sample(Warehouse(spark, root).bonuses, seed=seed)
+
+
+# --- training ---------------------------------------------------------------
+
+def course_stats(spark: SparkSession, root: str) -> DataFrame:
+    return trn.course_stats(Warehouse(spark, root).training_scores)
+
+
+def department_training(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return trn.department_training(w.training_scores, w.employees)
+
+
+def latest_attempt(spark: SparkSession, root: str) -> DataFrame:
+    return trn.latest_attempt(Warehouse(spark, root).training_scores)
+
+
+def training_gap(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    w = Warehouse(spark, root)
+    return trn.training_gap(w.training_scores, w.employees, as_of=as_of)
+
+
+def distinct_learners_approx(spark: SparkSession, root: str) -> DataFrame:
+    return trn.distinct_learners_approx(Warehouse(spark, root).training_scores)
+
+
+def monthly_training_activity(spark: SparkSession, root: str) -> DataFrame:
+    return trn.monthly_training_activity(Warehouse(spark, root).training_scores)
+
+
+def top_courses_approx(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return trn.top_courses(Warehouse(spark, root).training_scores, k=k)
+
+
+def conduct_course_compliance(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return trn.conduct_course_compliance(w.training_scores, w.employees)
+
+
+# --- assignment history -----------------------------------------------------
+
+def assignment_durations(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return hist.assignment_durations(Warehouse(spark, root).job_history, as_of=as_of)
+
+
+def transition_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return hist.transition_matrix(Warehouse(spark, root).job_history)
+
+
+def overlaps_any_earlier(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return hist.overlaps_any_earlier(Warehouse(spark, root).job_history, as_of=as_of)
+
+
+def headcount_by_month(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return hist.headcount_by_month(Warehouse(spark, root).job_history, as_of=as_of)
+
+
+def assignment_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return hist.assignment_gaps(Warehouse(spark, root).job_history)
+
+
+def job_spells(spark: SparkSession, root: str) -> DataFrame:
+    return hist.job_spells(Warehouse(spark, root).job_history)
+
+
+def leavers_by_month(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return hist.leavers_by_month(Warehouse(spark, root).job_history, as_of=as_of)
+
+
+def current_assignment(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return hist.current_assignment(Warehouse(spark, root).job_history, as_of=as_of)
+
+
+# --- organisation -----------------------------------------------------------
+
+def hires_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return org.hires_by_year(Warehouse(spark, root).employees)
+
+
+def manager_span(spark: SparkSession, root: str) -> DataFrame:
+    return org.manager_span(Warehouse(spark, root).employees)
+
+
+def manager_pay_inversion(spark: SparkSession, root: str) -> DataFrame:
+    return org.manager_pay_inversion(Warehouse(spark, root).employees)
+
+
+def reporting_levels(spark: SparkSession, root: str) -> DataFrame:
+    return org.reporting_levels(Warehouse(spark, root).employees)
+
+
+def subtree_headcount(spark: SparkSession, root: str) -> DataFrame:
+    return org.subtree_headcount(Warehouse(spark, root).employees)
+
+
+def reporting_cycles(spark: SparkSession, root: str) -> DataFrame:
+    return org.reporting_cycles(Warehouse(spark, root).employees)
+
+
+# --- combined reports -------------------------------------------------------
+
+def top_performers_per_department(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return rep.top_performers_per_department(top_performers(spark, root), k=k)
+
+
+def composite_deciles(spark: SparkSession, root: str) -> DataFrame:
+    return rep.composite_deciles(top_performers(spark, root))
+
+
+def pay_performance_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return rep.pay_performance_correlation(Warehouse(spark, root).employees, top_performers(spark, root))
+
+
+def flight_risk(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return rep.flight_risk(retention_metrics(spark, root, as_of=as_of), top_performers(spark, root))
+
+
+def department_scorecard(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    w = Warehouse(spark, root)
+    return rep.department_scorecard(w.employees, w.bonuses, w.training_scores, w.job_history,
+                                    as_of=as_of)
+
+
+def employee_profile(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    w = Warehouse(spark, root)
+    return rep.employee_profile(w.employees, w.departments, w.jobs, w.locations, w.countries,
+                                w.regions, w.bonuses, w.training_scores, w.job_history, as_of=as_of)
