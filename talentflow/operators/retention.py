@@ -45,7 +45,8 @@ def tenure_months(hire_date: str = "hire_date", as_of=None):
 def retention_metrics(employees: DataFrame, bonuses: DataFrame, training: DataFrame,
                       history: DataFrame | None = None, switches: DataFrame | None = None,
                       as_of=None, weights=(0.3, 0.3, 0.2, 0.2),
-                      zero_max_ratio: float | None = None) -> DataFrame:
+                      zero_max_ratio: float | None = None,
+                      performers: DataFrame | None = None) -> DataFrame:
     """Retention score for every top performer.
 
     ``retention_score`` =
@@ -54,7 +55,8 @@ def retention_metrics(employees: DataFrame, bonuses: DataFrame, training: DataFr
     ``switches`` (a :func:`job_switches` result) or are computed from
     ``history``; an employee without history has 0.  A NULL term or a zero
     maximum gives a NULL score unless ``zero_max_ratio`` supplies the
-    ratio to use for a zero maximum.  Both maxima come from one scalar
+    ratio to use for a zero maximum.  ``performers`` may pass an already
+    computed :func:`top_performers` result.  Both maxima come from one scalar
     subquery: a single partial/final aggregate whose one row is inlined into
     the plan, so no unpartitioned window gathers the rows in one task, and
     Spark reuses the subquery's shuffles for the main plan.
@@ -63,7 +65,10 @@ def retention_metrics(employees: DataFrame, bonuses: DataFrame, training: DataFr
         if history is None:
             raise ValueError("pass the assignment history or a job_switches result")
         switches = job_switches_of(history)
-    perf = top_performers(employees, bonuses, training, extra_columns=("hire_date",))
+    if performers is None:
+        perf = top_performers(employees, bonuses, training, extra_columns=("hire_date",))
+    else:
+        perf = performers.join(employees.select("employee_id", "hire_date"), "employee_id")
     rows = (perf.select("employee_id", "avg_training_score", "performance_score",
                         tenure_months("hire_date", as_of).alias("tenure_months"))
             .join(switches.select("employee_id", "job_switches"), "employee_id", "left")
