@@ -1,0 +1,57 @@
+"""Keyed tables updated after every micro-batch.
+
+A snapshot table lives in a folder with one complete version per applied
+micro-batch (``version=<batch id>``).  Applying a batch writes the next
+version as the previous one with the batch's keys replaced; a replayed
+batch finds its version already complete and does nothing, which makes the
+update idempotent under the at-least-once delivery of ``foreachBatch``.
+Readers take the newest complete version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers under ``root`` whose write finished (have a _SUCCESS marker)."""
+    fs, p, jvm = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def read_snapshot(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """The newest complete version, or None (or an empty frame of ``schema``) when there is none."""
+    versions = complete_versions(spark, root)
+    if not versions:
+        return None if schema is None else spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{root}/version={versions[-1]}")
+
+
+def upsert(batch: DataFrame, root: str, keys, version: int) -> None:
+    """Write version ``version``: the newest earlier version with ``batch``'s keys replaced."""
+    spark = batch.sparkSession
+    versions = complete_versions(spark, root)
+    if version in versions:
+        return
+    earlier = [v for v in versions if v < version]
+    if earlier:
+        current = spark.read.parquet(f"{root}/version={earlier[-1]}")
+        merged = (current.join(batch.select(*keys), list(keys), "left_anti")
+                  .unionByName(batch.select(*current.columns)))
+    else:
+        merged = batch
+    merged.write.mode("overwrite").parquet(f"{root}/version={version}")
