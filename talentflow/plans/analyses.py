@@ -296,3 +296,27 @@ def employee_profile(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     w = Warehouse(spark, root)
     return rep.employee_profile(w.employees, w.departments, w.jobs, w.locations, w.countries,
                                 w.regions, w.bonuses, w.training_scores, w.job_history, as_of=as_of)
+
+
+# --- models -----------------------------------------------------------------
+
+def salary_model(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    from talentflow.operators import models
+    scores, _ = models.salary_model(Warehouse(spark, root).employees, as_of=as_of)
+    return scores
+
+
+def attrition_model(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    from talentflow.operators import models
+    w = Warehouse(spark, root)
+    scores, _, _ = models.attrition_model(w.employees, w.bonuses, w.training_scores,
+                                          w.job_history, as_of=as_of)
+    return scores
+
+
+def employee_segments(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    from talentflow.operators import models
+    w = Warehouse(spark, root)
+    segments, _ = models.employee_segments(w.employees, w.bonuses, w.training_scores,
+                                           w.job_history, as_of=as_of)
+    return segments
