@@ -22,6 +22,13 @@ from talentflow.functions.dates import as_of_column, iso_date
 from talentflow.functions.pay import total_comp
 from talentflow.operators.history import assignment_periods, job_switches, overlap_groups
 from talentflow.operators.performance import bonus_summary, training_summary
+from talentflow.sources.workspace import checkpoint_root
+
+
+def _materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint a feature table: every fitting pass then reads it instead of recomputing joins."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _tenure_years(as_of):
@@ -52,7 +59,7 @@ def salary_model(employees: DataFrame, as_of=None, reg_param: float = 0.001):
     """
     job_stages, job_col = _categorical("job_id")
     dept_stages, dept_col = _categorical("department_id")
-    feats = salary_features(employees, as_of).select("*", job_col, dept_col)
+    feats = _materialise(salary_features(employees, as_of).select("*", job_col, dept_col))
     assembler = VectorAssembler(inputCols=["_job_id_v", "_department_id_v", "tenure_years",
                                            "tenure_missing"], outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="salary", regParam=reg_param,
@@ -118,11 +125,11 @@ def attrition_model(employees: DataFrame, bonuses: DataFrame, training: DataFram
     the row was held out; ``holdout_auc`` is the area under the ROC curve
     on the held-out employees.
     """
-    data = (employee_features(employees, bonuses, training, history, as_of)
-            .join(leaver_labels(history, as_of), "employee_id")
-            .withColumn("held_out",
-                        F.pmod(F.xxhash64("employee_id", F.lit(seed)), F.lit(1000))
-                        < int(holdout_share * 1000)))
+    data = _materialise(employee_features(employees, bonuses, training, history, as_of)
+                        .join(leaver_labels(history, as_of), "employee_id")
+                        .withColumn("held_out",
+                                    F.pmod(F.xxhash64("employee_id", F.lit(seed)), F.lit(1000))
+                                    < int(holdout_share * 1000)))
     assembler = VectorAssembler(inputCols=ATTRITION_FEATURES, outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="left", maxIter=50, regParam=0.01)
@@ -147,8 +154,8 @@ def employee_segments(employees: DataFrame, bonuses: DataFrame, training: DataFr
     Returns ``(segments, model)``; ``segments`` has one row per employee with
     the segment number and the raw features.
     """
-    feats = employee_features(employees, bonuses, training, history, as_of) \
-        .select("employee_id", *SEGMENT_FEATURES)
+    feats = _materialise(employee_features(employees, bonuses, training, history, as_of)
+                         .select("employee_id", *SEGMENT_FEATURES))
     assembler = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     km = KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=50)
