@@ -11,6 +11,7 @@ from talentflow.operators.history import JOB_SWITCHES_SQL
 from talentflow.operators.performance import TOP_PERFORMERS_SQL
 from talentflow.operators.history import job_switches as job_switches_of
 from talentflow.operators.performance import top_performers
+from talentflow.sources.workspace import checkpoint_root
 
 _RETENTION_SCORE_SQL = round_half_up_sql(
     "(performance_score / 5.0) * 0.3 + (avg_training_score / 100.0) * 0.3"
@@ -56,10 +57,11 @@ def retention_metrics(employees: DataFrame, bonuses: DataFrame, training: DataFr
     ``history``; an employee without history has 0.  A NULL term or a zero
     maximum gives a NULL score unless ``zero_max_ratio`` supplies the
     ratio to use for a zero maximum.  ``performers`` may pass an already
-    computed :func:`top_performers` result.  Both maxima come from one scalar
-    subquery: a single partial/final aggregate whose one row is inlined into
-    the plan, so no unpartitioned window gathers the rows in one task, and
-    Spark reuses the subquery's shuffles for the main plan.
+    computed :func:`top_performers` result.  The per-employee rows are
+    checkpointed once, so the feeds are read a single time; both maxima then
+    come from one scalar subquery over those rows, a partial/final aggregate
+    whose one row is inlined into the plan, so no unpartitioned window
+    gathers the rows in one task.
     """
     if switches is None:
         if history is None:
@@ -73,6 +75,10 @@ def retention_metrics(employees: DataFrame, bonuses: DataFrame, training: DataFr
                         tenure_months("hire_date", as_of).alias("tenure_months"))
             .join(switches.select("employee_id", "job_switches"), "employee_id", "left")
             .withColumn("job_switches", F.coalesce(F.col("job_switches"), F.lit(0).cast("long"))))
+    # One row per qualifying employee, read twice (maxima, scores): materialise it so the
+    # feeds are scanned once.
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
     maxima = rows.select(F.struct(F.max("tenure_months").alias("tenure"),
                                   F.max("job_switches").alias("switches"))).scalar()
     max_tenure, max_switches = maxima["tenure"], maxima["switches"]
