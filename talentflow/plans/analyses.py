@@ -320,3 +320,9 @@ def employee_segments(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     segments, _ = models.employee_segments(w.employees, w.bonuses, w.training_scores,
                                            w.job_history, as_of=as_of)
     return segments
+
+
+def team_scores_by_manager(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    w = Warehouse(spark, root)
+    return rep.team_scores_by_manager(w.employees, w.bonuses, w.training_scores, w.job_history,
+                                      as_of=as_of)

@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, dict):
@@ -45,8 +45,24 @@ def spark_rows(df):
     return df.columns, [tuple(_norm(x) for x in r) for r in df.collect()]
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return round(x, 6)
+    if isinstance(x, tuple):
+        return repr(tuple(_sortable(y) for y in x))
+    return x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else repr(x)) for x in row)
+    return tuple((x is None, str(type(x)), _sortable(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(df, root: str, sql: str, ordered: bool = False):
@@ -59,4 +75,4 @@ def assert_same(df, root: str, sql: str, ordered: bool = False):
         d_rows = sorted(d_rows, key=_key)
     assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
     for a, b in zip(s_rows, d_rows):
-        assert a == b, (a, b)
+        assert _close(a, b), (a, b)

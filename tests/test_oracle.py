@@ -71,6 +71,7 @@ CASES = {
     "flight_risk": (A.flight_risk, reports.FLIGHT_RISK_SQL),
     "department_scorecard": (A.department_scorecard, reports.DEPARTMENT_SCORECARD_SQL),
     "employee_profile": (A.employee_profile, reports.EMPLOYEE_PROFILE_SQL),
+    "team_scores_by_manager": (A.team_scores_by_manager, reports.TEAM_SCORES_BY_MANAGER_SQL),
 }
 
 
