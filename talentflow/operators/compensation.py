@@ -254,3 +254,32 @@ def pay_rollup_by_geography(employees: DataFrame, departments: DataFrame, locati
             .agg(level.alias("grouping_level"), F.count(F.lit(1)).alias("headcount"),
                  F.sum("salary").alias("total_salary"),
                  F.avg(total_comp("salary", "commission_pct")).alias("avg_total_comp")))
+
+
+def salary_rank(employees: DataFrame) -> DataFrame:
+    """(employee_id, department_id, salary, salary_rank): the in-department salary rank step."""
+    emp = employees.select("employee_id", "department_id", "salary")
+    return rank_by_value(emp, ["department_id"], "salary", "salary_rank")
+
+
+def join_department(employees: DataFrame, departments: DataFrame) -> DataFrame:
+    """Every employee with its department name (NULL for a NULL or unknown department)."""
+    return (employees.select("employee_id", "department_id")
+            .join(departments.select("department_id", "department_name"), "department_id", "left")
+            .select("employee_id", "department_id", "department_name"))
+
+
+def join_job(employees: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Every employee with its job title (NULL for a NULL or unknown job)."""
+    return (employees.select("employee_id", "job_id")
+            .join(jobs.select("job_id", "job_title"), "job_id", "left")
+            .select("employee_id", "job_id", "job_title"))
+
+
+def join_geography(employees: DataFrame, departments: DataFrame, locations: DataFrame,
+                   countries: DataFrame, regions: DataFrame) -> DataFrame:
+    """Every employee with the country and region reached through department and location."""
+    return (with_department_geography(employees.select("employee_id", "department_id"), departments,
+                                      locations, countries, regions,
+                                      columns=("country_id", "region_name"))
+            .select("employee_id", "department_id", "country_id", "region_name"))

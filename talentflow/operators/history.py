@@ -38,15 +38,20 @@ SELECT employee_id,
 FROM f GROUP BY employee_id
 """
 
-# Reference SQL: overlapping assignments per employee and name (as_of = run date).
-OVERLAPPING_JOBS_SQL = f"""
+# Reference SQL: assignments overlapping the previous one, with days and partner job.
+OVERLAP_ROWS_SQL = f"""
 WITH a AS (SELECT * REPLACE (COALESCE(end_day, current_date) AS end_day)
            FROM ({ASSIGNMENTS_SQL})),
 o AS (SELECT *, LAG(end_day) OVER w AS prev_end, ROW_NUMBER() OVER w AS pos
       FROM a WINDOW w AS ({EMPLOYEE_ORDER_SQL})),
 f AS (SELECT *, CAST(datediff('day', start_day, LEAST(end_day, prev_end)) AS INTEGER) AS days
-      FROM o WHERE prev_end IS NOT NULL AND start_day IS NOT NULL AND start_day < prev_end),
-g AS (SELECT *, LAG(job_id) OVER ({EMPLOYEE_ORDER_SQL}) AS overlapping_job_id FROM f)
+      FROM o WHERE prev_end IS NOT NULL AND start_day IS NOT NULL AND start_day < prev_end)
+SELECT *, LAG(job_id) OVER ({EMPLOYEE_ORDER_SQL}) AS overlapping_job_id FROM f
+"""
+
+# Reference SQL: overlapping assignments per employee and name (as_of = run date).
+OVERLAPPING_JOBS_SQL = f"""
+WITH g AS ({OVERLAP_ROWS_SQL})
 SELECT employee_id, first_name, last_name, CAST(COUNT(*) AS BIGINT) AS total_overlaps,
        CAST(SUM(days) AS BIGINT) AS total_overlap_days,
        LIST({{'current_job_id': job_id, 'overlapping_job_id': overlapping_job_id,
@@ -458,3 +463,42 @@ def current_assignment(history: DataFrame, as_of=None) -> DataFrame:
             .select("employee_id", F.col("_a.assignment_id").alias("assignment_id"),
                     F.col("_a.job_id").alias("job_id"), F.col("_a.start_day").alias("start_date"),
                     F.col("_a.end_day").alias("end_date")))
+
+
+def job_switch_count(history: DataFrame) -> DataFrame:
+    """(employee_id, job_switches) for every employee in the history."""
+    return job_switches(history).select("employee_id", "job_switches")
+
+
+def job_switch_history(history: DataFrame) -> DataFrame:
+    """(employee_id, switch_history) for every employee in the history."""
+    return job_switches(history).select("employee_id", "switch_history")
+
+
+def closed_assignments(history: DataFrame, as_of=None) -> DataFrame:
+    """Distinct assignments with open (or unusable) ends closed at ``as_of``."""
+    return (assignment_periods(history)
+            .select("assignment_id", "employee_id", "job_id", F.col("start_day").alias("start_date"),
+                    F.coalesce(F.col("end_day"), as_of_column(as_of)).alias("end_date")))
+
+
+def previous_end_dates(history: DataFrame, as_of=None) -> DataFrame:
+    """Every assignment with the closed end of the employee's previous assignment."""
+    w = employee_order()
+    return (distinct_assignments(history)
+            .withColumn("end_day", F.coalesce(F.col("end_day"), as_of_column(as_of)))
+            .select("employee_id", "assignment_id", F.col("start_day").alias("start_date"),
+                    F.col("end_day").alias("end_date"),
+                    F.lag("end_day").over(w).alias("prev_end_date")))
+
+
+def overlap_totals(history: DataFrame, as_of=None) -> DataFrame:
+    """Overlap count and summed days per (employee, first name, last name)."""
+    return overlap_groups(history, as_of=as_of).select(
+        "employee_id", "first_name", "last_name", "total_overlaps", "total_overlap_days")
+
+
+def overlap_details(history: DataFrame, as_of=None) -> DataFrame:
+    """The ordered list of overlap records per (employee, first name, last name)."""
+    return overlap_groups(history, as_of=as_of).select(
+        "employee_id", "first_name", "last_name", "overlap_details")

@@ -70,3 +70,29 @@ def top_performers(employees: DataFrame, bonuses: DataFrame, training: DataFrame
             .join(training_summary(training), "employee_id")
             .withColumn("composite_score", composite_score(weights=weights))
             .select(*TOP_PERFORMER_COLUMNS, *extra_columns))
+
+
+def rating_rows(bonuses: DataFrame) -> DataFrame:
+    """Every bonus row (repeats kept) with its rating points."""
+    return bonuses.select("employee_id", "performance_rating",
+                          rating_points("performance_rating").alias("points"))
+
+
+def completed_training(training: DataFrame) -> DataFrame:
+    """Training rows whose status is exactly ``Completed``."""
+    return training.where(is_completed_exact("completion_status"))
+
+
+def performance_inputs(employees: DataFrame, bonuses: DataFrame, training: DataFrame) -> DataFrame:
+    """Employees with both summaries (inner joins): bonus total, rating mean, training mean."""
+    return (employees.select("employee_id")
+            .join(bonus_summary(bonuses), "employee_id")
+            .join(training_summary(training), "employee_id")
+            .select("employee_id", "total_bonus", "performance_score", "avg_training_score"))
+
+
+def composite_scores(bonuses: DataFrame, training: DataFrame, weights=(0.4, 0.6)) -> DataFrame:
+    """Composite score of every employee number present in both summaries."""
+    return (bonus_summary(bonuses).join(training_summary(training), "employee_id")
+            .select("employee_id", "performance_score", "avg_training_score",
+                    composite_score(weights=weights).alias("composite_score")))

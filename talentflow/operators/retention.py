@@ -14,24 +14,38 @@ from talentflow.operators.performance import top_performers
 from talentflow.sources.workspace import checkpoint_root
 
 _RETENTION_SCORE_SQL = round_half_up_sql(
-    "(performance_score / 5.0) * 0.3 + (avg_training_score / 100.0) * 0.3"
-    " + (CASE WHEN m.mt <> 0 THEN tenure_months / m.mt END) * 0.2"
-    " + (1.0 - CASE WHEN m.ms <> 0 THEN CAST(job_switches AS DOUBLE) / m.ms END) * 0.2", 2)
+    "normalized_performance * 0.3 + normalized_training * 0.3"
+    " + normalized_tenure * 0.2 + (1.0 - normalized_job_switches) * 0.2", 2)
+
+# Reference SQL: tenure, switch count and performance of every top performer (as_of = run date).
+RETENTION_INPUTS_SQL = f"""
+WITH tp AS ({TOP_PERFORMERS_SQL}),
+js AS ({JOB_SWITCHES_SQL})
+SELECT tp.employee_id, tp.avg_training_score, tp.performance_score,
+       {months_between_sql('current_date', iso_date_sql('e.hire_date'))} AS tenure_months,
+       CAST(COALESCE(js.job_switches, 0) AS BIGINT) AS job_switches
+FROM tp JOIN employees e ON tp.employee_id = e.employee_id
+LEFT JOIN js ON tp.employee_id = js.employee_id
+"""
+
+# Reference SQL: the four normalized retention terms and the score.
+RETENTION_COMPONENTS_SQL = f"""
+WITH r AS ({RETENTION_INPUTS_SQL}),
+m AS (SELECT MAX(tenure_months) AS mt, MAX(job_switches) AS ms FROM r),
+n AS (SELECT r.*, performance_score / 5.0 AS normalized_performance,
+             avg_training_score / 100.0 AS normalized_training,
+             CASE WHEN m.mt <> 0 THEN tenure_months / m.mt END AS normalized_tenure,
+             CASE WHEN m.ms <> 0 THEN CAST(job_switches AS DOUBLE) / m.ms END
+               AS normalized_job_switches
+      FROM r CROSS JOIN m)
+SELECT *, {_RETENTION_SCORE_SQL} AS retention_score FROM n
+"""
 
 # Reference SQL: retention score of every top performer (as_of = run date).
 RETENTION_METRICS_SQL = f"""
-WITH tp AS ({TOP_PERFORMERS_SQL}),
-js AS ({JOB_SWITCHES_SQL}),
-r AS (
-  SELECT tp.employee_id, tp.avg_training_score, tp.performance_score,
-         CAST(COALESCE(js.job_switches, 0) AS BIGINT) AS job_switches,
-         {months_between_sql('current_date', iso_date_sql('e.hire_date'))} AS tenure_months
-  FROM tp JOIN employees e ON tp.employee_id = e.employee_id
-  LEFT JOIN js ON tp.employee_id = js.employee_id),
-m AS (SELECT MAX(tenure_months) AS mt, MAX(job_switches) AS ms FROM r)
 SELECT employee_id, avg_training_score, performance_score, job_switches, tenure_months,
-       {_RETENTION_SCORE_SQL} AS retention_score
-FROM r CROSS JOIN m
+       retention_score
+FROM ({RETENTION_COMPONENTS_SQL})
 """
 
 RETENTION_COLUMNS = ["employee_id", "avg_training_score", "performance_score", "job_switches",
@@ -43,12 +57,26 @@ def tenure_months(hire_date: str = "hire_date", as_of=None):
     return F.months_between(as_of_column(as_of), iso_date(hire_date), True)
 
 
-def retention_metrics(employees: DataFrame, bonuses: DataFrame, training: DataFrame,
-                      history: DataFrame | None = None, switches: DataFrame | None = None,
-                      as_of=None, weights=(0.3, 0.3, 0.2, 0.2),
-                      zero_max_ratio: float | None = None,
-                      performers: DataFrame | None = None) -> DataFrame:
-    """Retention score for every top performer.
+def retention_inputs(employees: DataFrame, bonuses: DataFrame, training: DataFrame,
+                     switches: DataFrame, as_of=None,
+                     performers: DataFrame | None = None) -> DataFrame:
+    """Tenure, switch count and performance of every top performer (switches default to 0)."""
+    if performers is None:
+        perf = top_performers(employees, bonuses, training, extra_columns=("hire_date",))
+    else:
+        perf = performers.join(employees.select("employee_id", "hire_date"), "employee_id")
+    return (perf.select("employee_id", "avg_training_score", "performance_score",
+                        tenure_months("hire_date", as_of).alias("tenure_months"))
+            .join(switches.select("employee_id", "job_switches"), "employee_id", "left")
+            .withColumn("job_switches", F.coalesce(F.col("job_switches"), F.lit(0).cast("long"))))
+
+
+def retention_components(employees: DataFrame, bonuses: DataFrame, training: DataFrame,
+                         history: DataFrame | None = None, switches: DataFrame | None = None,
+                         as_of=None, weights=(0.3, 0.3, 0.2, 0.2),
+                         zero_max_ratio: float | None = None,
+                         performers: DataFrame | None = None) -> DataFrame:
+    """Retention inputs, their four normalized terms and the score, per top performer.
 
     ``retention_score`` =
     ``round(w0*perf/5 + w1*training/100 + w2*tenure/max(tenure) + w3*(1 - switches/max(switches)), 2)``,
@@ -67,14 +95,7 @@ def retention_metrics(employees: DataFrame, bonuses: DataFrame, training: DataFr
         if history is None:
             raise ValueError("pass the assignment history or a job_switches result")
         switches = job_switches_of(history)
-    if performers is None:
-        perf = top_performers(employees, bonuses, training, extra_columns=("hire_date",))
-    else:
-        perf = performers.join(employees.select("employee_id", "hire_date"), "employee_id")
-    rows = (perf.select("employee_id", "avg_training_score", "performance_score",
-                        tenure_months("hire_date", as_of).alias("tenure_months"))
-            .join(switches.select("employee_id", "job_switches"), "employee_id", "left")
-            .withColumn("job_switches", F.coalesce(F.col("job_switches"), F.lit(0).cast("long"))))
+    rows = retention_inputs(employees, bonuses, training, switches, as_of, performers)
     # One row per qualifying employee, read twice (maxima, scores): materialise it so the
     # feeds are scanned once.
     checkpoint_root(rows.sparkSession)
@@ -89,8 +110,24 @@ def retention_metrics(employees: DataFrame, bonuses: DataFrame, training: DataFr
             r = F.when(den == 0, F.lit(zero_max_ratio)).otherwise(r)
         return r
 
-    score = ((F.col("performance_score") / F.lit(5.0)) * weights[0]
-             + (F.col("avg_training_score") / F.lit(100.0)) * weights[1]
-             + ratio("tenure_months", max_tenure) * weights[2]
-             + (F.lit(1.0) - ratio("job_switches", max_switches)) * weights[3])
-    return rows.withColumn("retention_score", F.round(score, 2)).select(*RETENTION_COLUMNS)
+    parts = rows.select(
+        "*",
+        (F.col("performance_score") / F.lit(5.0)).alias("normalized_performance"),
+        (F.col("avg_training_score") / F.lit(100.0)).alias("normalized_training"),
+        ratio("tenure_months", max_tenure).alias("normalized_tenure"),
+        ratio("job_switches", max_switches).alias("normalized_job_switches"))
+    score = (F.col("normalized_performance") * weights[0]
+             + F.col("normalized_training") * weights[1]
+             + F.col("normalized_tenure") * weights[2]
+             + (F.lit(1.0) - F.col("normalized_job_switches")) * weights[3])
+    return parts.withColumn("retention_score", F.round(score, 2))
+
+
+def retention_metrics(employees: DataFrame, bonuses: DataFrame, training: DataFrame,
+                      history: DataFrame | None = None, switches: DataFrame | None = None,
+                      as_of=None, weights=(0.3, 0.3, 0.2, 0.2),
+                      zero_max_ratio: float | None = None,
+                      performers: DataFrame | None = None) -> DataFrame:
+    """Retention score for every top performer; see :func:`retention_components`."""
+    return retention_components(employees, bonuses, training, history, switches, as_of, weights,
+                                zero_max_ratio, performers).select(*RETENTION_COLUMNS)
