@@ -1,9 +1,10 @@
 """Assignment-history analyses: job switches, overlapping assignments and periods.
 
 All of them start from :func:`distinct_assignments`, which collapses exact
-copies (copies share their ``assignment_id``) and hash-partitions by
-``employee_id``.  The per-employee windows and groupings that follow reuse
-that one partitioning, so each analysis shuffles the history once.
+copies (copies share their ``assignment_id``) with a map-side-combined
+aggregate, so even an assignment copied into a large share of all rows
+never reaches one task whole.  The per-employee windows and groupings that
+follow share one partitioning by ``employee_id``.
 """
 
 from __future__ import annotations
@@ -64,16 +65,24 @@ ORDER BY total_overlaps DESC, employee_id, first_name, last_name
 SWITCH_STRUCT = "struct<old_job_id:string,new_job_id:string,switch_date:date>"
 
 
-def distinct_assignments(history: DataFrame) -> DataFrame:
-    """One row per assignment, clustered by employee, with dates parsed.
+HISTORY_COLUMNS = ("first_name", "last_name", "job_id", "start_date", "end_date")
 
-    Adds ``start_day`` and ``end_day``: the period's text dates read as
-    ``yyyy-MM-dd`` dates, NULL when absent or unusable.
+
+def distinct_assignments(history: DataFrame, columns=HISTORY_COLUMNS) -> DataFrame:
+    """One row per assignment with dates parsed, keeping ``columns`` besides the keys.
+
+    Copies repeat the whole row and ``assignment_id`` identifies a row, so
+    a keys-only hash aggregate over (employee, assignment, ``columns``)
+    collapses them map-side while the scan still reads only those columns.
+    Adds ``start_day`` and ``end_day`` (when the text columns are kept):
+    the period's dates read as ``yyyy-MM-dd``, NULL when absent or unusable.
     """
-    return (history.repartition("employee_id")
-            .dropDuplicates(["employee_id", "assignment_id"])
-            .withColumn("start_day", iso_date("start_date"))
-            .withColumn("end_day", iso_date("end_date")))
+    rows = history.select("employee_id", "assignment_id", *columns).distinct()
+    if "start_date" in columns:
+        rows = rows.withColumn("start_day", iso_date("start_date"))
+    if "end_date" in columns:
+        rows = rows.withColumn("end_day", iso_date("end_date"))
+    return rows
 
 
 def employee_order() -> Window:
@@ -101,7 +110,7 @@ def switch_rows(history: DataFrame) -> DataFrame:
     and differ; a NULL job breaks the chain.
     """
     w = employee_order()
-    rows = distinct_assignments(history)
+    rows = distinct_assignments(history, ("job_id", "start_date"))
     prev_job = F.lag("job_id").over(w)
     return (rows.select("employee_id", "assignment_id", "job_id", "start_day",
                         prev_job.alias("prev_job_id"),
@@ -193,10 +202,8 @@ def overlap_groups(history: DataFrame, as_of=None, inclusive_days: bool = False,
 
 
 def assignment_periods(history: DataFrame) -> DataFrame:
-    """One row per assignment with parsed dates, copies collapsed, no particular clustering."""
-    return (history.dropDuplicates(["assignment_id"])
-            .withColumn("start_day", iso_date("start_date"))
-            .withColumn("end_day", iso_date("end_date")))
+    """One row per assignment with job and parsed dates, copies collapsed."""
+    return distinct_assignments(history, ("job_id", "start_date", "end_date"))
 
 
 # Reference SQL: start, end, open flag and length of every assignment (as_of = run date).
@@ -330,7 +337,7 @@ def _dated_order() -> Window:
 def overlaps_any_earlier(history: DataFrame, as_of=None) -> DataFrame:
     """Assignments starting before the latest end among all earlier assignments of the employee."""
     earlier = _dated_order().rowsBetween(Window.unboundedPreceding, -1)
-    a = (distinct_assignments(history).where(F.col("start_day").isNotNull())
+    a = (distinct_assignments(history, ("start_date", "end_date")).where(F.col("start_day").isNotNull())
          .select("employee_id", "assignment_id", F.col("start_day").alias("start_date"),
                  F.coalesce(F.col("end_day"), as_of_column(as_of)).alias("end_date"),
                  "start_day"))
@@ -365,7 +372,7 @@ def headcount_by_month(history: DataFrame, as_of=None, first_month: str = "2016-
     end_idx = F.when(F.col("end_day").isNull(), last_idx) \
         .when(F.col("end_day") == F.last_day("end_day"), _month_index(F.col("end_day"))) \
         .otherwise(_month_index(F.col("end_day")) - 1)
-    ranges = (distinct_assignments(history).where(F.col("start_day").isNotNull())
+    ranges = (distinct_assignments(history, ("start_date", "end_date")).where(F.col("start_day").isNotNull())
               .select("employee_id", "assignment_id",
                       F.greatest(_month_index(F.col("start_day")), first_idx).alias("lo"),
                       F.least(end_idx, last_idx).alias("hi"))
@@ -398,7 +405,7 @@ def headcount_by_month(history: DataFrame, as_of=None, first_month: str = "2016-
 def assignment_gaps(history: DataFrame) -> DataFrame:
     """Periods between assignments during which the employee held no job."""
     earlier = _dated_order().rowsBetween(Window.unboundedPreceding, -1)
-    a = distinct_assignments(history).where(F.col("start_day").isNotNull())
+    a = distinct_assignments(history, ("start_date", "end_date")).where(F.col("start_day").isNotNull())
     return (a.select("employee_id", "start_day",
                      F.max("end_day").over(earlier).alias("_prev_end"),
                      F.sum(F.col("end_day").isNull().cast("int")).over(earlier).alias("_open"),
@@ -418,7 +425,7 @@ def job_spells(history: DataFrame) -> DataFrame:
     latest end so far; spells are gaps-and-islands over that flag.
     """
     order = _dated_order()
-    a = (distinct_assignments(history)
+    a = (distinct_assignments(history, ("job_id", "start_date", "end_date"))
          .where(F.col("start_day").isNotNull() & F.col("job_id").isNotNull())
          .select("employee_id", "assignment_id", "job_id", "start_day", "end_day"))
     runs = (a.withColumn("_new_run", (~F.col("job_id").eqNullSafe(F.lag("job_id").over(order)))
@@ -485,7 +492,7 @@ def closed_assignments(history: DataFrame, as_of=None) -> DataFrame:
 def previous_end_dates(history: DataFrame, as_of=None) -> DataFrame:
     """Every assignment with the closed end of the employee's previous assignment."""
     w = employee_order()
-    return (distinct_assignments(history)
+    return (distinct_assignments(history, ("start_date", "end_date"))
             .withColumn("end_day", F.coalesce(F.col("end_day"), as_of_column(as_of)))
             .select("employee_id", "assignment_id", F.col("start_day").alias("start_date"),
                     F.col("end_day").alias("end_date"),

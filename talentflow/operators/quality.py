@@ -276,8 +276,7 @@ def employee_record_checks(employees: DataFrame) -> DataFrame:
 
 def job_history_checks(history: DataFrame, jobs: DataFrame) -> DataFrame:
     """Assignments with unusable dates, reversed periods, copies, same-day starts or unknown jobs."""
-    per_assignment = (history.repartition("employee_id")
-                      .groupBy("employee_id", "assignment_id")
+    per_assignment = (history.groupBy("employee_id", "assignment_id")
                       .agg(F.count(F.lit(1)).alias("_rows"), F.first("job_id").alias("job_id"),
                            F.first("start_date").alias("start_date"),
                            F.first("end_date").alias("end_date"))
