@@ -1,4 +1,4 @@
-"""Portable SQL fragments used by the reference SQL that checks the analyses.
+"""Portable SQL fragments used by the check SQL that verifies the analyses.
 
 The fragments spell out, in plain SQL, the same rules the column functions
 implement, so an independent engine can recompute a result from the raw

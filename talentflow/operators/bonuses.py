@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from talentflow.functions.ratings import rating_points
 from talentflow.functions.sqltext import rating_points_sql
 
-# Reference SQL: rating points per award year with their share of the year's rows.
+# Check SQL: rating points per award year with their share of the year's rows.
 RATING_DISTRIBUTION_SQL = f"""
 WITH r AS (SELECT CAST(year(bonus_date) AS INTEGER) AS bonus_year,
                   {rating_points_sql()} AS points FROM bonuses)
@@ -22,7 +22,7 @@ SELECT bonus_year, points, CAST(COUNT(*) AS BIGINT) AS row_count,
 FROM r GROUP BY bonus_year, points
 """
 
-# Reference SQL: bonus totals per department and award year.
+# Check SQL: bonus totals per department and award year.
 BONUS_BY_YEAR_SQL = """
 SELECT e.department_id, CAST(year(b.bonus_date) AS INTEGER) AS bonus_year,
        CAST(COUNT(*) AS BIGINT) AS awards, CAST(COUNT(DISTINCT b.employee_id) AS BIGINT) AS recipients,
@@ -31,7 +31,7 @@ FROM bonuses b JOIN employees e ON b.employee_id = e.employee_id
 GROUP BY e.department_id, year(b.bonus_date)
 """
 
-# Reference SQL: cumulative bonus per employee on every bonus row.
+# Check SQL: cumulative bonus per employee on every bonus row.
 BONUS_RUNNING_TOTAL_SQL = """
 SELECT employee_id, bonus_date, ingested_at, bonus_amount,
        SUM(bonus_amount) OVER (PARTITION BY employee_id
@@ -40,7 +40,7 @@ SELECT employee_id, bonus_date, ingested_at, bonus_amount,
 FROM bonuses WHERE employee_id IS NOT NULL
 """
 
-# Reference SQL: mean rating points per employee and year with change from the prior award year.
+# Check SQL: mean rating points per employee and year with change from the prior award year.
 RATING_TREND_SQL = f"""
 WITH y AS (
   SELECT employee_id, CAST(year(bonus_date) AS INTEGER) AS bonus_year,
@@ -53,7 +53,7 @@ SELECT employee_id, bonus_year, mean_points,
 FROM y WINDOW w AS (PARTITION BY employee_id ORDER BY bonus_year)
 """
 
-# Reference SQL: yearly bonus total relative to base salary.
+# Check SQL: yearly bonus total relative to base salary.
 BONUS_TO_SALARY_SQL = """
 SELECT b.employee_id, CAST(year(b.bonus_date) AS INTEGER) AS bonus_year,
        SUM(b.bonus_amount) AS bonus_total, ANY_VALUE(e.salary) AS salary,
@@ -63,7 +63,7 @@ WHERE e.salary > 0 AND b.bonus_date IS NOT NULL
 GROUP BY b.employee_id, year(b.bonus_date)
 """
 
-# Reference SQL: on-time and late bonus rows per award month.
+# Check SQL: on-time and late bonus rows per award month.
 LATE_BONUS_ROWS_SQL = """
 WITH d AS (
   SELECT date_trunc('month', bonus_date)::DATE AS award_month,

@@ -10,7 +10,7 @@ from talentflow.functions.sqltext import total_comp_sql
 from talentflow.operators.joins import bounded_broadcast
 from talentflow.operators.ranking import rank_by_value, top_k_by_value
 
-# Reference SQL: department -> location -> country -> region, as one flat table.
+# Check SQL: department -> location -> country -> region, as one flat table.
 DEPARTMENT_GEOGRAPHY_SQL = """
 SELECT d.department_id, d.department_name, l.country_id, r.region_name
 FROM departments d
@@ -19,7 +19,7 @@ LEFT JOIN countries c ON l.country_id = c.country_id
 LEFT JOIN regions r ON c.region_id = r.region_id
 """
 
-# Reference SQL: compensation analysis recomputed from the raw tables.
+# Check SQL: compensation analysis recomputed from the raw tables.
 COMPENSATION_ANALYSIS_SQL = f"""
 WITH geo AS ({DEPARTMENT_GEOGRAPHY_SQL})
 SELECT e.employee_id, e.first_name, e.last_name, e.email, g.department_name, j.job_title,
@@ -31,7 +31,7 @@ LEFT JOIN geo g ON e.department_id = g.department_id
 LEFT JOIN jobs j ON e.job_id = j.job_id
 """
 
-# Reference SQL: top earners by total pay per department, ties at the cut kept (k = 3).
+# Check SQL: top earners by total pay per department, ties at the cut kept (k = 3).
 TOP_EARNERS_PER_DEPARTMENT_SQL = f"""
 WITH t AS (
   SELECT department_id, employee_id, {total_comp_sql()} AS total_comp
@@ -108,7 +108,7 @@ def top_earners_per_department(employees: DataFrame, k: int = 3) -> DataFrame:
             .select("department_id", "employee_id", "total_comp", "comp_rank"))
 
 
-# Reference SQL: salary statistics per department.
+# Check SQL: salary statistics per department.
 DEPARTMENT_PAY_STATS_SQL = f"""
 SELECT e.department_id, ANY_VALUE(d.department_name) AS department_name,
        CAST(COUNT(*) AS BIGINT) AS headcount, CAST(COUNT(e.salary) AS BIGINT) AS salaried,
@@ -120,7 +120,7 @@ FROM employees e LEFT JOIN departments d ON e.department_id = d.department_id
 GROUP BY e.department_id
 """
 
-# Reference SQL: each salary against its job's pay band.
+# Check SQL: each salary against its job's pay band.
 COMPA_RATIO_SQL = """
 SELECT e.employee_id, e.job_id, e.salary, j.min_salary, j.max_salary,
        e.salary / ((j.min_salary + j.max_salary) / 2) AS compa_ratio,
@@ -130,7 +130,7 @@ SELECT e.employee_id, e.job_id, e.salary, j.min_salary, j.max_salary,
 FROM employees e LEFT JOIN jobs j ON e.job_id = j.job_id
 """
 
-# Reference SQL: salaries more than three population standard deviations from their job mean.
+# Check SQL: salaries more than three population standard deviations from their job mean.
 SALARY_OUTLIERS_SQL = """
 WITH s AS (
   SELECT job_id, AVG(salary) AS job_mean, STDDEV_POP(salary) AS job_stddev
@@ -143,7 +143,7 @@ WHERE e.salary IS NOT NULL AND s.job_stddev > 0
   AND abs((e.salary - s.job_mean) / s.job_stddev) > 3
 """
 
-# Reference SQL: commission earners and commission share of total pay per region.
+# Check SQL: commission earners and commission share of total pay per region.
 COMMISSION_BY_REGION_SQL = f"""
 WITH geo AS ({DEPARTMENT_GEOGRAPHY_SQL})
 SELECT g.region_name,
@@ -156,7 +156,7 @@ WHERE e.salary IS NOT NULL
 GROUP BY g.region_name
 """
 
-# Reference SQL: headcount and pay rolled up department -> country -> region -> total.
+# Check SQL: headcount and pay rolled up department -> country -> region -> total.
 PAY_ROLLUP_BY_GEOGRAPHY_SQL = f"""
 WITH geo AS ({DEPARTMENT_GEOGRAPHY_SQL}),
 e AS (SELECT e.*, g.country_id, g.region_name

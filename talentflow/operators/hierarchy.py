@@ -26,7 +26,7 @@ from talentflow.functions.dates import iso_date
 from talentflow.functions.sqltext import iso_date_sql
 from talentflow.sources.workspace import checkpoint_root
 
-# Reference SQL: hires per department and year with a running total.
+# Check SQL: hires per department and year with a running total.
 HIRES_BY_YEAR_SQL = f"""
 WITH h AS (
   SELECT department_id, CAST(year({iso_date_sql('hire_date')}) AS INTEGER) AS hire_year,
@@ -39,7 +39,7 @@ SELECT department_id, hire_year, hires,
 FROM h
 """
 
-# Reference SQL: direct reports per manager id.
+# Check SQL: direct reports per manager id.
 MANAGER_SPAN_SQL = """
 SELECT r.manager_id, CAST(COUNT(*) AS BIGINT) AS direct_reports,
        COALESCE(BOOL_OR(m.employee_id IS NOT NULL), FALSE) AS manager_known,
@@ -49,7 +49,7 @@ WHERE r.manager_id IS NOT NULL
 GROUP BY r.manager_id
 """
 
-# Reference SQL: employees paid more than their manager.
+# Check SQL: employees paid more than their manager.
 MANAGER_PAY_INVERSION_SQL = """
 SELECT e.employee_id, e.manager_id, e.salary, m.salary AS manager_salary,
        e.salary - m.salary AS gap
@@ -57,7 +57,7 @@ FROM employees e JOIN employees m ON e.manager_id = m.employee_id
 WHERE e.salary IS NOT NULL AND m.salary IS NOT NULL AND e.salary > m.salary
 """
 
-# Reference SQL: depth and top of every employee's management chain (cycles give NULL).
+# Check SQL: depth and top of every employee's management chain (cycles give NULL).
 REPORTING_LEVELS_SQL = """
 WITH RECURSIVE edges AS (
   SELECT e.employee_id, CASE WHEN m.employee_id IS NULL THEN NULL ELSE e.manager_id END AS next_id
@@ -78,7 +78,7 @@ SELECT start_id AS employee_id,
 FROM last
 """
 
-# Reference SQL: employees on a management cycle.
+# Check SQL: employees on a management cycle.
 REPORTING_CYCLES_SQL = """
 WITH RECURSIVE edges AS (
   SELECT e.employee_id, e.manager_id AS next_id
@@ -97,7 +97,7 @@ SELECT employee_id, list_min(path) AS cycle_id, CAST(len(path) - 1 AS INTEGER) A
 FROM cyc
 """
 
-# Reference SQL: direct and total reports per manager, cycles allowed.
+# Check SQL: direct and total reports per manager, cycles allowed.
 SUBTREE_HEADCOUNT_SQL = """
 WITH RECURSIVE edges AS (
   SELECT e.employee_id, e.manager_id AS next_id

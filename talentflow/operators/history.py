@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 from talentflow.functions.dates import as_of_column, iso_date
 from talentflow.functions.sqltext import iso_date_sql
 
-# Reference SQL: distinct assignments with parsed periods.
+# Check SQL: distinct assignments with parsed periods.
 ASSIGNMENTS_SQL = f"""
 SELECT employee_id, first_name, last_name, assignment_id, job_id,
        {iso_date_sql('start_date')} AS start_day, {iso_date_sql('end_date')} AS end_day
 FROM (SELECT DISTINCT * FROM job_history)
 """
-# Per-employee row order in the reference SQL.
+# Per-employee row order in the check SQL.
 EMPLOYEE_ORDER_SQL = "PARTITION BY employee_id ORDER BY start_day ASC NULLS FIRST, assignment_id"
 
-# Reference SQL: job switches per employee with the ordered switch list.
+# Check SQL: job switches per employee with the ordered switch list.
 JOB_SWITCHES_SQL = f"""
 WITH a AS ({ASSIGNMENTS_SQL}),
 o AS (SELECT *, LAG(job_id) OVER w AS prev_job_id, ROW_NUMBER() OVER w AS pos
@@ -39,7 +39,7 @@ SELECT employee_id,
 FROM f GROUP BY employee_id
 """
 
-# Reference SQL: assignments overlapping the previous one, with days and partner job.
+# Check SQL: assignments overlapping the previous one, with days and partner job.
 OVERLAP_ROWS_SQL = f"""
 WITH a AS (SELECT * REPLACE (COALESCE(end_day, current_date) AS end_day)
            FROM ({ASSIGNMENTS_SQL})),
@@ -50,7 +50,7 @@ f AS (SELECT *, CAST(datediff('day', start_day, LEAST(end_day, prev_end)) AS INT
 SELECT *, LAG(job_id) OVER ({EMPLOYEE_ORDER_SQL}) AS overlapping_job_id FROM f
 """
 
-# Reference SQL: overlapping assignments per employee and name (as_of = run date).
+# Check SQL: overlapping assignments per employee and name (as_of = run date).
 OVERLAPPING_JOBS_SQL = f"""
 WITH g AS ({OVERLAP_ROWS_SQL})
 SELECT employee_id, first_name, last_name, CAST(COUNT(*) AS BIGINT) AS total_overlaps,
@@ -62,7 +62,6 @@ FROM g GROUP BY employee_id, first_name, last_name
 ORDER BY total_overlaps DESC, employee_id, first_name, last_name
 """
 
-SWITCH_STRUCT = "struct<old_job_id:string,new_job_id:string,switch_date:date>"
 
 
 HISTORY_COLUMNS = ("first_name", "last_name", "job_id", "start_date", "end_date")
@@ -206,14 +205,14 @@ def assignment_periods(history: DataFrame) -> DataFrame:
     return distinct_assignments(history, ("job_id", "start_date", "end_date"))
 
 
-# Reference SQL: start, end, open flag and length of every assignment (as_of = run date).
+# Check SQL: start, end, open flag and length of every assignment (as_of = run date).
 ASSIGNMENT_DURATIONS_SQL = f"""
 SELECT assignment_id, employee_id, job_id, start_day, end_day, end_day IS NULL AS is_open,
        CAST(datediff('day', start_day, COALESCE(end_day, current_date)) AS INTEGER) AS duration_days
 FROM ({ASSIGNMENTS_SQL})
 """
 
-# Reference SQL: job-to-job moves with the number of distinct employees making each.
+# Check SQL: job-to-job moves with the number of distinct employees making each.
 TRANSITION_MATRIX_SQL = f"""
 WITH a AS ({ASSIGNMENTS_SQL}),
 o AS (SELECT *, LAG(job_id) OVER (PARTITION BY employee_id ORDER BY start_day ASC NULLS FIRST,
@@ -224,7 +223,7 @@ FROM o WHERE prev_job_id IS NOT NULL AND job_id IS NOT NULL AND job_id <> prev_j
 GROUP BY prev_job_id, job_id
 """
 
-# Reference SQL: assignments starting before any earlier assignment has ended (as_of = run date).
+# Check SQL: assignments starting before any earlier assignment has ended (as_of = run date).
 OVERLAPS_ANY_EARLIER_SQL = f"""
 WITH a AS (SELECT employee_id, assignment_id, start_day AS start_date,
                   COALESCE(end_day, current_date) AS end_date
@@ -237,7 +236,7 @@ SELECT employee_id, assignment_id, start_date, end_date, covering_end,
 FROM o WHERE covering_end IS NOT NULL AND start_date < covering_end
 """
 
-# Reference SQL: active assignments and employees on every month end (as_of = run date).
+# Check SQL: active assignments and employees on every month end (as_of = run date).
 HEADCOUNT_BY_MONTH_SQL = f"""
 WITH m AS (
   SELECT CAST(last_day(d) AS DATE) AS month_end
@@ -250,7 +249,7 @@ FROM m LEFT JOIN a ON a.start_day <= m.month_end AND (a.end_day IS NULL OR a.end
 GROUP BY m.month_end
 """
 
-# Reference SQL: periods between assignments when an employee held no job.
+# Check SQL: periods between assignments when an employee held no job.
 ASSIGNMENT_GAPS_SQL = f"""
 WITH a AS (SELECT * FROM ({ASSIGNMENTS_SQL}) WHERE start_day IS NOT NULL),
 o AS (SELECT *,
@@ -265,7 +264,7 @@ SELECT employee_id, CAST(prev_max_end + INTERVAL 1 DAY AS DATE) AS gap_start,
 FROM o WHERE prev_rows > 0 AND prev_open = 0 AND datediff('day', prev_max_end, start_day) > 1
 """
 
-# Reference SQL: employees who left, by month of their last assignment end (as_of = run date).
+# Check SQL: employees who left, by month of their last assignment end (as_of = run date).
 LEAVERS_BY_MONTH_SQL = f"""
 WITH e AS (SELECT employee_id, COUNT(*) AS n, COUNT(end_day) AS ended, MAX(end_day) AS leave_date
            FROM ({ASSIGNMENTS_SQL}) GROUP BY employee_id)
@@ -274,7 +273,7 @@ FROM e WHERE n = ended AND leave_date <= current_date
 GROUP BY date_trunc('month', leave_date)
 """
 
-# Reference SQL: the assignment each employee holds on the run date.
+# Check SQL: the assignment each employee holds on the run date.
 CURRENT_ASSIGNMENT_SQL = f"""
 WITH a AS (SELECT * FROM ({ASSIGNMENTS_SQL})
            WHERE start_day IS NOT NULL AND start_day <= current_date
@@ -285,7 +284,7 @@ SELECT employee_id, assignment_id, job_id, start_day AS start_date, end_day AS e
 FROM r WHERE rn = 1
 """
 
-# Reference SQL: consecutive same-job assignments merged into continuous spells.
+# Check SQL: consecutive same-job assignments merged into continuous spells.
 JOB_SPELLS_SQL = f"""
 WITH a AS (SELECT * FROM ({ASSIGNMENTS_SQL}) WHERE start_day IS NOT NULL AND job_id IS NOT NULL),
 r AS (SELECT *, CASE WHEN job_id IS DISTINCT FROM LAG(job_id) OVER w THEN 1 ELSE 0 END AS new_run

@@ -9,7 +9,7 @@ from talentflow.functions.ratings import rating_points
 from talentflow.functions.sqltext import rating_points_sql
 from talentflow.functions.text import is_completed_exact
 
-# Reference SQL: top performers recomputed from the raw tables.
+# Check SQL: top performers recomputed from the raw tables.
 TOP_PERFORMERS_SQL = f"""
 WITH b AS (
   SELECT employee_id, SUM(bonus_amount) AS total_bonus,

@@ -19,7 +19,7 @@ from talentflow.functions.dates import iso_date
 from talentflow.functions.sqltext import iso_date_sql
 from talentflow.sources.workspace import checkpoint_root
 
-# Reference SQL: unknown or missing references in the feeds and the employee master.
+# Check SQL: unknown or missing references in the feeds and the employee master.
 REFERENCE_VALIDATION_SQL = """
 WITH feed AS (
   SELECT 'bonuses' AS source, employee_id FROM bonuses
@@ -43,7 +43,7 @@ FROM (SELECT * FROM f UNION ALL SELECT * FROM d UNION ALL SELECT * FROM j)
 GROUP BY source, problem, bad_value
 """
 
-# Reference SQL: every bonus row with the first failing check as reason.
+# Check SQL: every bonus row with the first failing check as reason.
 BONUS_QUARANTINE_SQL = """
 SELECT b.employee_id, b.bonus_amount, b.bonus_date, b.performance_rating, b.ingested_at,
        CASE WHEN b.employee_id IS NULL THEN 'null_employee'
@@ -54,7 +54,7 @@ SELECT b.employee_id, b.bonus_amount, b.bonus_date, b.performance_rating, b.inge
 FROM bonuses b LEFT JOIN (SELECT employee_id FROM employees) e ON b.employee_id = e.employee_id
 """
 
-# Reference SQL: every training row with its parsed date and the first failing check.
+# Check SQL: every training row with its parsed date and the first failing check.
 TRAINING_QUARANTINE_SQL = f"""
 SELECT t.employee_id, t.training_score, t.training_date, t.course_name, t.completion_status,
        t.ingested_at, {iso_date_sql('t.training_date')} AS training_day,
@@ -68,7 +68,7 @@ FROM training_scores t
 LEFT JOIN (SELECT employee_id FROM employees) e ON t.employee_id = e.employee_id
 """
 
-# Reference SQL: employee master records failing at least one check.
+# Check SQL: employee master records failing at least one check.
 EMPLOYEE_RECORD_CHECKS_SQL = f"""
 WITH e AS (
   SELECT *, lower(trim(email)) AS norm_email FROM employees),
@@ -88,7 +88,7 @@ c AS (
 SELECT * FROM c WHERE bad_hire_date OR null_salary OR bad_email OR shared_email OR bad_manager
 """
 
-# Reference SQL: assignments failing at least one check.
+# Check SQL: assignments failing at least one check.
 JOB_HISTORY_CHECKS_SQL = f"""
 WITH r AS (
   SELECT assignment_id, ANY_VALUE(employee_id) AS employee_id, ANY_VALUE(job_id) AS job_id,
@@ -123,7 +123,7 @@ def _audit_sql(table: str, column: str) -> str:
             f"MIN({parsed}) AS min_date, MAX({parsed}) AS max_date FROM {table}")
 
 
-# Reference SQL: null, valid and unusable values of every text date column.
+# Check SQL: null, valid and unusable values of every text date column.
 DATE_PARSE_AUDIT_SQL = " UNION ALL ".join([
     _audit_sql("employees", "hire_date"),
     _audit_sql("training_scores", "training_date"),
@@ -131,7 +131,7 @@ DATE_PARSE_AUDIT_SQL = " UNION ALL ".join([
     _audit_sql("job_history", "end_date"),
 ])
 
-# Reference SQL: distinct bonus rows with their number of copies.
+# Check SQL: distinct bonus rows with their number of copies.
 DEDUP_BONUSES_SQL = """
 SELECT employee_id, bonus_amount, bonus_date, performance_rating, ingested_at,
        CAST(COUNT(*) AS BIGINT) AS copies
@@ -139,7 +139,7 @@ FROM bonuses
 GROUP BY employee_id, bonus_amount, bonus_date, performance_rating, ingested_at
 """
 
-# Reference SQL: distinct training rows with their number of copies.
+# Check SQL: distinct training rows with their number of copies.
 DEDUP_TRAINING_SQL = """
 SELECT employee_id, training_score, training_date, course_name, completion_status, ingested_at,
        CAST(COUNT(*) AS BIGINT) AS copies

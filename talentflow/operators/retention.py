@@ -17,7 +17,7 @@ _RETENTION_SCORE_SQL = round_half_up_sql(
     "normalized_performance * 0.3 + normalized_training * 0.3"
     " + normalized_tenure * 0.2 + (1.0 - normalized_job_switches) * 0.2", 2)
 
-# Reference SQL: tenure, switch count and performance of every top performer (as_of = run date).
+# Check SQL: tenure, switch count and performance of every top performer (as_of = run date).
 RETENTION_INPUTS_SQL = f"""
 WITH tp AS ({TOP_PERFORMERS_SQL}),
 js AS ({JOB_SWITCHES_SQL})
@@ -28,7 +28,7 @@ FROM tp JOIN employees e ON tp.employee_id = e.employee_id
 LEFT JOIN js ON tp.employee_id = js.employee_id
 """
 
-# Reference SQL: the four normalized retention terms and the score.
+# Check SQL: the four normalized retention terms and the score.
 RETENTION_COMPONENTS_SQL = f"""
 WITH r AS ({RETENTION_INPUTS_SQL}),
 m AS (SELECT MAX(tenure_months) AS mt, MAX(job_switches) AS ms FROM r),
@@ -41,7 +41,7 @@ n AS (SELECT r.*, performance_score / 5.0 AS normalized_performance,
 SELECT *, {_RETENTION_SCORE_SQL} AS retention_score FROM n
 """
 
-# Reference SQL: retention score of every top performer (as_of = run date).
+# Check SQL: retention score of every top performer (as_of = run date).
 RETENTION_METRICS_SQL = f"""
 SELECT employee_id, avg_training_score, performance_score, job_switches, tenure_months,
        retention_score

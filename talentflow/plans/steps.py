@@ -3,7 +3,7 @@
 Each runner returns the intermediate result of one step — a projection,
 predicate, join, aggregate, window or sort — computed by the same function
 the analyses use, over the whole warehouse tables under ``root``.  Each
-has reference SQL beside it.
+has check SQL beside it.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ WHERE completion_status = 'Completed' AND employee_id IS NOT NULL GROUP BY emplo
 """
 _TENURE = months_between_sql("current_date", iso_date_sql("hire_date"))
 
-# Reference SQL for every step, keyed as the runners below.
+# Check SQL for every step, keyed as the runners below.
 TOTAL_COMPENSATION_SQL = f"""
 SELECT employee_id, salary, commission_pct, {total_comp_sql()} AS total_comp FROM employees
 """

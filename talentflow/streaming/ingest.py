@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentflow.functions.dates import iso_date
 from talentflow.functions.ratings import rating_points
 from talentflow.functions.text import is_completed_exact
 from talentflow.operators.performance import TOP_PERFORMER_COLUMNS, composite_score

@@ -1,4 +1,4 @@
-"""Every analysis against its reference SQL, run by DuckDB over the same Parquet tables.
+"""Every analysis against its check SQL, run by DuckDB over the same Parquet tables.
 
 Runs on the smallest scale and on the odd-rows copy (NULLs, repeated rows,
 repeated keys).
@@ -110,7 +110,7 @@ STEPS = {
 
 
 @pytest.mark.parametrize("name", sorted(STEPS))
-def test_step_matches_reference_sql(spark, name):
+def test_step_matches_check_sql(spark, name):
     runner, sql = STEPS[name]
     root = os.path.join(data_root(), "odd")
     assert_same(runner(spark, root), root, sql)
@@ -118,7 +118,7 @@ def test_step_matches_reference_sql(spark, name):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_check_sql(spark, name, folder):
     runner, sql = CASES[name]
     root = os.path.join(data_root(), folder)
     assert_same(runner(spark, root), root, sql)
