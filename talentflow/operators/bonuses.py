@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from talentflow.functions.ratings import rating_points
 from talentflow.functions.sqltext import rating_points_sql
+from talentflow.operators.scans import keyed_running
 
 # Check SQL: rating points per award year with their share of the year's rows.
 RATING_DISTRIBUTION_SQL = f"""
@@ -103,13 +104,16 @@ def bonus_by_year(bonuses: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def bonus_running_total(bonuses: DataFrame) -> DataFrame:
-    """Cumulative bonus per employee on every award row, exact repeats sharing one value."""
-    w = (Window.partitionBy("employee_id")
-         .orderBy(F.col("bonus_date").asc_nulls_first(), F.col("ingested_at").asc())
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    return (bonuses.where(F.col("employee_id").isNotNull())
-            .select("employee_id", "bonus_date", "ingested_at", "bonus_amount",
-                    F.sum("bonus_amount").over(w).alias("cumulative_bonus")))
+    """Cumulative bonus per employee on every award row, exact repeats sharing one value.
+
+    Rows are ordered by award date (NULL first), then load time; rows equal
+    on both share the cumulative value.  Uses the skew-safe keyed scan, so
+    an employee with a large share of all awards is spread over many tasks.
+    """
+    rows = (bonuses.where(F.col("employee_id").isNotNull())
+            .select("employee_id", "bonus_date", "ingested_at", "bonus_amount"))
+    return keyed_running(rows, "employee_id", ["bonus_date", "ingested_at"],
+                         {"cumulative_bonus": ("sum", "bonus_amount")}, frame="peers")
 
 
 def rating_trend(bonuses: DataFrame) -> DataFrame:

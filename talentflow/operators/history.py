@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from talentflow.functions.dates import as_of_column, iso_date
 from talentflow.functions.sqltext import iso_date_sql
+from talentflow.operators.scans import keyed_running
 
 # Check SQL: distinct assignments with parsed periods.
 ASSIGNMENTS_SQL = f"""
@@ -335,12 +336,11 @@ def _dated_order() -> Window:
 
 def overlaps_any_earlier(history: DataFrame, as_of=None) -> DataFrame:
     """Assignments starting before the latest end among all earlier assignments of the employee."""
-    earlier = _dated_order().rowsBetween(Window.unboundedPreceding, -1)
     a = (distinct_assignments(history, ("start_date", "end_date")).where(F.col("start_day").isNotNull())
          .select("employee_id", "assignment_id", F.col("start_day").alias("start_date"),
-                 F.coalesce(F.col("end_day"), as_of_column(as_of)).alias("end_date"),
-                 "start_day"))
-    return (a.withColumn("covering_end", F.max("end_date").over(earlier))
+                 F.coalesce(F.col("end_day"), as_of_column(as_of)).alias("end_date")))
+    return (keyed_running(a, "employee_id", ["start_date", "assignment_id"],
+                          {"covering_end": ("max", "end_date")}, frame="before")
             .where(F.col("covering_end").isNotNull() & (F.col("start_date") < F.col("covering_end")))
             .select("employee_id", "assignment_id", "start_date", "end_date", "covering_end",
                     F.datediff(F.least("end_date", "covering_end"), F.col("start_date"))
@@ -403,12 +403,13 @@ def headcount_by_month(history: DataFrame, as_of=None, first_month: str = "2016-
 
 def assignment_gaps(history: DataFrame) -> DataFrame:
     """Periods between assignments during which the employee held no job."""
-    earlier = _dated_order().rowsBetween(Window.unboundedPreceding, -1)
-    a = distinct_assignments(history, ("start_date", "end_date")).where(F.col("start_day").isNotNull())
-    return (a.select("employee_id", "start_day",
-                     F.max("end_day").over(earlier).alias("_prev_end"),
-                     F.sum(F.col("end_day").isNull().cast("int")).over(earlier).alias("_open"),
-                     F.count(F.lit(1)).over(earlier).alias("_rows"))
+    a = (distinct_assignments(history, ("start_date", "end_date"))
+         .where(F.col("start_day").isNotNull())
+         .select("employee_id", "assignment_id", "start_day", "end_day",
+                 F.col("end_day").isNull().cast("int").alias("_is_open"), F.lit(1).alias("_one")))
+    return (keyed_running(a, "employee_id", ["start_day", "assignment_id"],
+                          {"_prev_end": ("max", "end_day"), "_open": ("sum", "_is_open"),
+                           "_rows": ("count", "_one")}, frame="before")
             .where((F.col("_rows") > 0) & (F.col("_open") == 0)
                    & (F.datediff(F.col("start_day"), F.col("_prev_end")) > 1))
             .select("employee_id", F.date_add("_prev_end", 1).alias("gap_start"),
