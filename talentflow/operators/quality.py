@@ -229,9 +229,12 @@ def training_quarantine(training: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def write_split(checked: DataFrame, accepted_path: str, quarantine_path: str,
-                mode: str = "overwrite") -> None:
+                mode: str = "errorifexists") -> None:
     """Write accepted rows (NULL reason, reason column dropped) and quarantined rows to two tables.
 
+    By default an existing table at either path is an error; pass
+    ``mode="overwrite"`` to replace it.
+
     The checked rows are materialised once (checkpoint to the shared
     folder) so both writes see the same rows even if a task is retried.
     """

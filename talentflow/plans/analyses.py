@@ -4,7 +4,8 @@ Every function takes ``(spark, root)`` plus optional parameters and returns
 a lazy DataFrame over the whole tables.  ``as_of`` defaults to the run date.
 Functions that must persist a table (quarantine splits, deduplicated
 feeds) write under a fresh folder in the shared checkpoint location unless
-given explicit paths, and return the written tables read back.
+given explicit paths (which must not hold a table yet), and return the
+written tables read back.
 """
 
 from __future__ import annotations
@@ -94,13 +95,13 @@ def date_parse_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_bonuses(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     path = path or scratch_path(spark, "bonuses_dedup")
-    qc.dedup_bonuses(Warehouse(spark, root).bonuses).write.mode("overwrite").parquet(path)
+    qc.dedup_bonuses(Warehouse(spark, root).bonuses).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def dedup_training(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     path = path or scratch_path(spark, "training_dedup")
-    qc.dedup_training(Warehouse(spark, root).training_scores).write.mode("overwrite").parquet(path)
+    qc.dedup_training(Warehouse(spark, root).training_scores).write.parquet(path)
     return spark.read.parquet(path)
 
 
