@@ -103,31 +103,58 @@ def _sorted_structs(position: str, fields: dict) -> F.Column:
                        lambda x: F.struct(*[x[n].alias(n) for n in fields]))
 
 
-def switch_rows(history: DataFrame) -> DataFrame:
+def previous_row_value(rows: DataFrame, value: str, out: str) -> DataFrame:
+    """Skew-safe ``lag(value)`` in employee order, without a per-employee window.
+
+    The previous row is the greatest (start day, assignment) among earlier
+    rows, so the lag is a running maximum of that struct — which the keyed
+    scan spreads over many tasks even for an employee with a large share of
+    all rows.  Also adds ``position``, the 1-based row number.
+    """
+    me = F.struct(F.col("start_day").alias("s"), F.col("assignment_id").alias("a"),
+                  F.col(value).alias("v"))
+    scanned = keyed_running(rows.withColumn("_prev_me", me).withColumn("_one", F.lit(1)),
+                            "employee_id", ["start_day", "assignment_id"],
+                            {"_prev": ("max", "_prev_me"), "_before": ("count", "_one")},
+                            frame="before")
+    return (scanned.withColumn(out, F.col("_prev.v"))
+            .withColumn("position", F.col("_before") + 1)
+            .drop("_prev_me", "_one", "_prev", "_before"))
+
+
+def switch_rows(history: DataFrame, skew_safe: bool = False) -> DataFrame:
     """Every assignment with its predecessor's job and a switch flag.
 
     A switch is a row whose job and the previous row's job are both known
-    and differ; a NULL job breaks the chain.
+    and differ; a NULL job breaks the chain.  With ``skew_safe`` the
+    predecessor comes from :func:`previous_row_value` instead of a
+    per-employee window, for histories where one employee may hold a large
+    share of all rows.
     """
     w = employee_order()
     rows = distinct_assignments(history, ("job_id", "start_date"))
-    prev_job = F.lag("job_id").over(w)
-    return (rows.select("employee_id", "assignment_id", "job_id", "start_day",
-                        prev_job.alias("prev_job_id"),
-                        F.row_number().over(w).alias("position"))
+    if skew_safe:
+        rows = previous_row_value(rows.select("employee_id", "assignment_id", "job_id", "start_day"),
+                                  "job_id", "prev_job_id")
+    else:
+        rows = rows.select("employee_id", "assignment_id", "job_id", "start_day",
+                           F.lag("job_id").over(w).alias("prev_job_id"),
+                           F.row_number().over(w).alias("position"))
+    return (rows.select("employee_id", "assignment_id", "job_id", "start_day", "prev_job_id",
+                        "position")
             .withColumn("is_switch",
                         F.col("prev_job_id").isNotNull() & F.col("job_id").isNotNull()
                         & (F.col("job_id") != F.col("prev_job_id"))))
 
 
-def job_switches(history: DataFrame) -> DataFrame:
+def job_switches(history: DataFrame, skew_safe: bool = False) -> DataFrame:
     """Number and ordered list of job changes per employee in the history.
 
     ``switch_history`` holds (old job, new job, date of the later row) in
     history order and is an empty list, never NULL, for an employee
-    without switches.
+    without switches.  ``skew_safe`` as in :func:`switch_rows`.
     """
-    rows = switch_rows(history)
+    rows = switch_rows(history, skew_safe)
     record = F.when(F.col("is_switch"), F.struct(
         F.col("position").alias("_pos"), F.col("prev_job_id").alias("old_job_id"),
         F.col("job_id").alias("new_job_id"), F.col("start_day").alias("switch_date")))
@@ -143,7 +170,7 @@ def job_switches(history: DataFrame) -> DataFrame:
 
 
 def overlap_rows(history: DataFrame, as_of=None, inclusive_days: bool = False,
-                 partner: str = "previous_overlap") -> DataFrame:
+                 partner: str = "previous_overlap", skew_safe: bool = False) -> DataFrame:
     """Assignments that start strictly before the previous assignment ends.
 
     Open ends are closed at ``as_of``.  ``overlap_duration_days`` runs from
@@ -156,38 +183,46 @@ def overlap_rows(history: DataFrame, as_of=None, inclusive_days: bool = False,
         raise ValueError(f"unknown partner rule {partner!r}")
     w = employee_order()
     rows = (distinct_assignments(history)
-            .withColumn("end_day", F.coalesce(F.col("end_day"), as_of_column(as_of)))
-            .withColumn("prev_end", F.lag("end_day").over(w))
-            .withColumn("prev_job", F.lag("job_id").over(w))
-            .withColumn("position", F.row_number().over(w)))
+            .withColumn("end_day", F.coalesce(F.col("end_day"), as_of_column(as_of))))
+    if skew_safe:
+        rows = previous_row_value(
+            rows.withColumn("_end_job", F.struct(F.col("end_day").alias("e"), F.col("job_id").alias("j"))),
+            "_end_job", "_prev_end_job")
+        rows = (rows.withColumn("prev_end", F.col("_prev_end_job.e"))
+                .withColumn("prev_job", F.col("_prev_end_job.j")).drop("_end_job", "_prev_end_job"))
+    else:
+        rows = (rows.withColumn("prev_end", F.lag("end_day").over(w))
+                .withColumn("prev_job", F.lag("job_id").over(w))
+                .withColumn("position", F.row_number().over(w)))
     days = F.datediff(F.least("end_day", "prev_end"), F.col("start_day"))
     if inclusive_days:
         days = days + 1
     overlaps = (rows.where(F.col("prev_end").isNotNull() & F.col("start_day").isNotNull()
                            & (F.col("start_day") < F.col("prev_end")))
                 .withColumn("overlap_duration_days", days))
-    if partner == "previous_overlap":
-        partner_job = F.lag("job_id").over(employee_order())
-    else:
-        partner_job = F.col("prev_job")
-    return overlaps.withColumn("overlapping_job_id", partner_job)
+    if partner == "previous_assignment":
+        return overlaps.withColumn("overlapping_job_id", F.col("prev_job"))
+    if skew_safe:
+        # Positions among the overlapping rows keep the employee order of the lists.
+        return previous_row_value(overlaps.drop("position"), "job_id", "overlapping_job_id")
+    return overlaps.withColumn("overlapping_job_id", F.lag("job_id").over(employee_order()))
 
 
 def overlapping_jobs(history: DataFrame, as_of=None, inclusive_days: bool = False,
-                     partner: str = "previous_overlap") -> DataFrame:
+                     partner: str = "previous_overlap", skew_safe: bool = False) -> DataFrame:
     """Employees with overlapping assignments: count, total days and details.
 
     One row per (employee, first name, last name) of the overlapping rows,
     sorted by overlap count descending, then employee.
     """
-    return (overlap_groups(history, as_of, inclusive_days, partner)
+    return (overlap_groups(history, as_of, inclusive_days, partner, skew_safe)
             .orderBy(F.col("total_overlaps").desc(), "employee_id", "first_name", "last_name"))
 
 
 def overlap_groups(history: DataFrame, as_of=None, inclusive_days: bool = False,
-                   partner: str = "previous_overlap") -> DataFrame:
+                   partner: str = "previous_overlap", skew_safe: bool = False) -> DataFrame:
     """:func:`overlapping_jobs` without the final sort, for use inside other plans."""
-    rows = overlap_rows(history, as_of, inclusive_days, partner)
+    rows = overlap_rows(history, as_of, inclusive_days, partner, skew_safe)
     details = _sorted_structs("position", {
         "current_job_id": F.col("job_id"),
         "overlapping_job_id": F.col("overlapping_job_id"),

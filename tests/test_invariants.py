@@ -59,3 +59,11 @@ def test_results_ignore_partitioning_and_order(w, parts):
     c = hist.overlapping_jobs(w.job_history, as_of="2026-12-31")
     d = hist.overlapping_jobs(_scrambled(w.job_history, parts), as_of="2026-12-31")
     _same(c, d)
+
+
+def test_skew_safe_history_matches_windows(w):
+    _same(hist.job_switches(w.job_history), hist.job_switches(w.job_history, skew_safe=True))
+    for partner in ("previous_overlap", "previous_assignment"):
+        _same(hist.overlapping_jobs(w.job_history, as_of="2026-12-31", partner=partner),
+              hist.overlapping_jobs(w.job_history, as_of="2026-12-31", partner=partner,
+                                    skew_safe=True))
