@@ -544,3 +544,58 @@ def overlap_details(history: DataFrame, as_of=None) -> DataFrame:
     """The ordered list of overlap records per (employee, first name, last name)."""
     return overlap_groups(history, as_of=as_of).select(
         "employee_id", "first_name", "last_name", "overlap_details")
+
+
+# Check SQL: share of each hire-year cohort holding an assignment at each anniversary.
+HIRE_COHORT_SURVIVAL_SQL = f"""
+WITH e AS (
+  SELECT employee_id, {iso_date_sql('hire_date')} AS hired FROM employees
+  WHERE {iso_date_sql('hire_date')} IS NOT NULL),
+a AS (
+  SELECT employee_id, start_day, end_day FROM ({ASSIGNMENTS_SQL}) WHERE start_day IS NOT NULL),
+k AS (
+  SELECT e.employee_id, year(e.hired) AS hire_year, y.k AS years_since_hire,
+         CAST(e.hired + y.k * INTERVAL 1 YEAR AS DATE) AS d
+  FROM e JOIN (SELECT range AS k FROM range(1, 200)) y
+    ON CAST(e.hired + y.k * INTERVAL 1 YEAR AS DATE) <= current_date)
+SELECT CAST(hire_year AS INTEGER) AS hire_year, CAST(years_since_hire AS INTEGER) AS years_since_hire,
+       CAST(COUNT(*) AS BIGINT) AS cohort_size,
+       CAST(COUNT(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM a WHERE a.employee_id = k.employee_id AND a.start_day <= k.d
+           AND (a.end_day IS NULL OR a.end_day >= k.d))) AS BIGINT) AS still_active,
+       COUNT(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM a WHERE a.employee_id = k.employee_id AND a.start_day <= k.d
+           AND (a.end_day IS NULL OR a.end_day >= k.d))) / COUNT(*) AS survival_share
+FROM k GROUP BY hire_year, years_since_hire
+"""
+
+
+def hire_cohort_survival(employees: DataFrame, history: DataFrame, as_of=None) -> DataFrame:
+    """Share of each hire-year cohort that holds an assignment on each hire anniversary.
+
+    Employees with a valid hire date expand into one row per anniversary
+    reached by ``as_of`` (so at most one row per elapsed year); a semi-join
+    on the employee with a period condition marks the anniversaries covered
+    by an assignment (start on or before, end NULL or on or after).
+    """
+    as_of_c = as_of_column(as_of)
+    hired = iso_date("hire_date")
+    years = F.floor(F.months_between(as_of_c, hired) / 12).cast("int")
+    marks = (employees.select("employee_id", hired.alias("_hired"), years.alias("_years"))
+             .where(F.col("_hired").isNotNull() & (F.col("_years") >= 1))
+             .select("employee_id", F.year("_hired").alias("hire_year"), "_hired",
+                     F.explode(F.sequence(F.lit(1), F.col("_years"))).alias("years_since_hire"))
+             .withColumn("_d", F.add_months("_hired", F.col("years_since_hire") * 12))
+             .where(F.col("_d") <= as_of_c))
+    periods = (distinct_assignments(history, ("start_date", "end_date"))
+               .where(F.col("start_day").isNotNull())
+               .select(F.col("employee_id").alias("_e"), "start_day", "end_day"))
+    covered = (marks.join(periods, (F.col("employee_id") == F.col("_e"))
+                          & (F.col("start_day") <= F.col("_d"))
+                          & (F.col("end_day").isNull() | (F.col("end_day") >= F.col("_d"))),
+                          "left_semi")
+               .select("employee_id", "years_since_hire", F.lit(1).alias("_active")))
+    return (marks.join(covered, ["employee_id", "years_since_hire"], "left")
+            .groupBy("hire_year", "years_since_hire")
+            .agg(F.count(F.lit(1)).alias("cohort_size"), F.count("_active").alias("still_active"))
+            .withColumn("survival_share", F.col("still_active") / F.col("cohort_size")))

@@ -327,3 +327,8 @@ def team_scores_by_manager(spark: SparkSession, root: str, as_of=None) -> DataFr
     w = Warehouse(spark, root)
     return rep.team_scores_by_manager(w.employees, w.bonuses, w.training_scores, w.job_history,
                                       as_of=as_of)
+
+
+def hire_cohort_survival(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    w = Warehouse(spark, root)
+    return hist.hire_cohort_survival(w.employees, w.job_history, as_of=as_of)

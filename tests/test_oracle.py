@@ -73,6 +73,7 @@ CASES = {
     "department_scorecard": (A.department_scorecard, reports.DEPARTMENT_SCORECARD_SQL),
     "employee_profile": (A.employee_profile, reports.EMPLOYEE_PROFILE_SQL),
     "team_scores_by_manager": (A.team_scores_by_manager, reports.TEAM_SCORES_BY_MANAGER_SQL),
+    "hire_cohort_survival": (A.hire_cohort_survival, history.HIRE_COHORT_SURVIVAL_SQL),
 }
 
 STEPS = {
