@@ -117,3 +117,20 @@ def test_sink_checks_types_before_dropping(spark, tmp_path):
     with pytest.raises(TypeError):
         jdbc.write_table_overwrite(bad, url, "t", DERBY)
     assert jdbc.read_table(spark, url, "t", DERBY).count() == 1
+
+
+def test_strict_reader_required_columns(spark, tmp_path):
+    p = str(tmp_path / "nulls")
+    _write_text(p, "employee_id,bonus_amount,bonus_date,performance_rating\n1,25.0,2020-01-01,Good\n,5.0,,\n")
+    assert len(csv_source.read_csv_strict(spark, p).collect()) == 2
+    with pytest.raises(ValueError):
+        csv_source.read_csv_strict(spark, p, require_non_null=("employee_id",))
+
+
+def test_command_line_writes_analysis(spark, tmp_path):
+    from talentflow.plans import cli
+    out = str(tmp_path / "out")
+    cli.main(["top_performers", os.path.join(data_root(), "sf0.001"), out])
+    assert spark.read.parquet(out).count() > 0
+    with pytest.raises(Exception):
+        cli.main(["top_performers", os.path.join(data_root(), "sf0.001"), out])
