@@ -244,16 +244,24 @@ def pay_rollup_by_geography(employees: DataFrame, departments: DataFrame, locati
     """Headcount, salary total and mean total pay from department up to a grand total.
 
     ``grouping_level`` tells subtotals (1 country, 2 region, 3 grand total)
-    apart from real NULL keys at level 0.
+    apart from real NULL keys at level 0.  Employees are first reduced to
+    one row per (region, country, department) with sums and counts, so the
+    rollup's expansion works on at most one row per department instead of
+    one per employee.
     """
+    keys = ["region_name", "country_id", "department_id"]
     e = with_department_geography(employees, departments, locations, countries, regions,
                                   columns=("country_id", "region_name"))
+    tc = total_comp("salary", "commission_pct")
+    finest = (e.groupBy(*keys)
+              .agg(F.count(F.lit(1)).alias("_n"), F.sum("salary").alias("_salary"),
+                   F.sum(tc).alias("_tc_sum"), F.count(tc).alias("_tc_n")))
     level = (F.grouping("region_name") + F.grouping("country_id")
              + F.grouping("department_id")).cast("int")
-    return (e.rollup("region_name", "country_id", "department_id")
-            .agg(level.alias("grouping_level"), F.count(F.lit(1)).alias("headcount"),
-                 F.sum("salary").alias("total_salary"),
-                 F.avg(total_comp("salary", "commission_pct")).alias("avg_total_comp")))
+    return (finest.rollup(*keys)
+            .agg(level.alias("grouping_level"), F.sum("_n").alias("headcount"),
+                 F.sum("_salary").alias("total_salary"),
+                 F.try_divide(F.sum("_tc_sum"), F.sum("_tc_n")).alias("avg_total_comp")))
 
 
 def salary_rank(employees: DataFrame) -> DataFrame:
