@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentflow.functions.dates import as_of_column, iso_date
-from talentflow.functions.sqltext import iso_date_sql
+from talentflow.functions.sqltext import iso_date_sql, months_between_sql
 from talentflow.operators.scans import keyed_running
 
 # Check SQL: distinct assignments with parsed periods.
@@ -599,3 +599,53 @@ def hire_cohort_survival(employees: DataFrame, history: DataFrame, as_of=None) -
             .groupBy("hire_year", "years_since_hire")
             .agg(F.count(F.lit(1)).alias("cohort_size"), F.count("_active").alias("still_active"))
             .withColumn("survival_share", F.col("still_active") / F.col("cohort_size")))
+
+
+# Check SQL: moves up a job level with the time spent in the previous role.
+LEVEL_PROGRESSION_SQL = f"""
+WITH a AS (
+  SELECT employee_id, assignment_id, job_id, start_day,
+         TRY_CAST(regexp_extract(job_id, '_([0-9]+)$', 1) AS INTEGER) AS lvl,
+         regexp_extract(job_id, '^([^_]+)_', 1) AS fam
+  FROM ({ASSIGNMENTS_SQL}) WHERE start_day IS NOT NULL AND job_id IS NOT NULL),
+o AS (SELECT *, LAG(lvl) OVER w AS prev_lvl, LAG(start_day) OVER w AS prev_start
+      FROM a WINDOW w AS (PARTITION BY employee_id ORDER BY start_day, assignment_id))
+SELECT fam AS job_family, prev_lvl AS from_level, lvl AS to_level,
+       CAST(COUNT(*) AS BIGINT) AS promotions, CAST(COUNT(DISTINCT employee_id) AS BIGINT) AS employees,
+       AVG({months_between_sql('start_day', 'prev_start')}) AS avg_months_in_previous
+FROM o WHERE lvl IS NOT NULL AND prev_lvl IS NOT NULL AND lvl > prev_lvl
+GROUP BY fam, prev_lvl, lvl
+"""
+
+# Job ids are FAMILY_ROLE_LEVEL; the level is the trailing number, the family the first part.
+_LEVEL_PATTERN = r"_([0-9]+)$"
+_FAMILY_PATTERN = r"^([^_]+)_"
+
+
+def level_progression(history: DataFrame) -> DataFrame:
+    """Moves up a job level, per job family of the new job and (from, to) level.
+
+    Rows without a start date or job are left out; among the rest, in
+    employee order, a row whose level is higher than the previous row's is
+    a promotion.  ``avg_months_in_previous`` is the mean time, in months
+    (31-day fractions, month ends whole), from the previous assignment's
+    start to the promotion.
+    """
+    rows = (distinct_assignments(history, ("job_id", "start_date"))
+            .where(F.col("start_day").isNotNull() & F.col("job_id").isNotNull())
+            .select("employee_id", "assignment_id", "start_day",
+                    F.regexp_extract("job_id", _LEVEL_PATTERN, 1).alias("_lvl_text"),
+                    F.regexp_extract("job_id", _FAMILY_PATTERN, 1).alias("job_family"))
+            .withColumn("level", F.when(F.col("_lvl_text") != "", F.col("_lvl_text").cast("int"))))
+    w = Window.partitionBy("employee_id").orderBy("start_day", "assignment_id")
+    moves = (rows.withColumn("from_level", F.lag("level").over(w))
+             .withColumn("_prev_start", F.lag("start_day").over(w))
+             .where(F.col("level").isNotNull() & F.col("from_level").isNotNull()
+                    & (F.col("level") > F.col("from_level"))))
+    months = F.months_between("start_day", "_prev_start", True)
+    per_employee = (moves.groupBy("job_family", "from_level", F.col("level").alias("to_level"),
+                                  "employee_id")
+                    .agg(F.count(F.lit(1)).alias("_n"), F.sum(months).alias("_months")))
+    return (per_employee.groupBy("job_family", "from_level", "to_level")
+            .agg(F.sum("_n").alias("promotions"), F.count(F.lit(1)).alias("employees"),
+                 (F.sum("_months") / F.sum("_n")).alias("avg_months_in_previous")))

@@ -332,3 +332,7 @@ def team_scores_by_manager(spark: SparkSession, root: str, as_of=None) -> DataFr
 def hire_cohort_survival(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     w = Warehouse(spark, root)
     return hist.hire_cohort_survival(w.employees, w.job_history, as_of=as_of)
+
+
+def level_progression(spark: SparkSession, root: str) -> DataFrame:
+    return hist.level_progression(Warehouse(spark, root).job_history)

@@ -74,6 +74,7 @@ CASES = {
     "employee_profile": (A.employee_profile, reports.EMPLOYEE_PROFILE_SQL),
     "team_scores_by_manager": (A.team_scores_by_manager, reports.TEAM_SCORES_BY_MANAGER_SQL),
     "hire_cohort_survival": (A.hire_cohort_survival, history.HIRE_COHORT_SURVIVAL_SQL),
+    "level_progression": (A.level_progression, history.LEVEL_PROGRESSION_SQL),
 }
 
 STEPS = {
