@@ -96,3 +96,35 @@ def test_incremental_top_performers_equals_batch(spark, tmp_path):
                               spark.createDataFrame([r for b in bonus for r in b], BONUSES),
                               spark.createDataFrame([r for b in train for r in b], TRAINING_SCORES))
     _same(snapshots.read_snapshot(spark, target).select(*expected.columns), expected)
+
+
+def test_training_ingest_replays_a_failed_batch_once(spark, tmp_path, monkeypatch):
+    """A batch that dies after writing its accepted rows is replayed on restart without doubles."""
+    employees = spark.createDataFrame([(1,), (2,)], "employee_id long")
+    rows = [(1, 90.0, "2024-01-01", "Course A", "Completed", _ts(1)),
+            (9, 80.0, "2024-01-02", "Course A", "Completed", _ts(2))]
+    landing, ok, bad, ckpt = (str(tmp_path / x) for x in ("landing", "ok", "bad", "ckpt"))
+    _drop(spark, landing, 0, rows, TRAINING_SCORES)
+
+    real = ingest.training_quarantine
+    calls = {"n": 0}
+
+    def failing_once(batch, emps):
+        calls["n"] += 1
+        checked = real(batch, emps)
+        if calls["n"] == 1:
+            # Simulated crash: the accepted rows are written, the quarantine write never happens.
+            checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite") \
+                .parquet(f"{ok}/batch_id=0")
+            raise RuntimeError("simulated failure")
+        return checked
+
+    monkeypatch.setattr(ingest, "training_quarantine", failing_once)
+    try:
+        ingest.ingest_training_stream(spark, landing + "/*", employees, ok, bad, ckpt)
+    except Exception:
+        pass
+    ingest.ingest_training_stream(spark, landing + "/*", employees, ok, bad, ckpt)
+    assert calls["n"] == 2
+    assert ingest.read_batches(spark, ok).count() == 1
+    assert ingest.read_batches(spark, bad).count() == 1
