@@ -1,57 +1,65 @@
 """Keyed tables updated after every micro-batch.
 
 A snapshot table lives in a folder with one complete version per applied
-micro-batch (``version=<batch id>``).  Applying a batch writes the next
-version as the previous one with the batch's keys replaced; a replayed
-batch finds its version already complete and does nothing, which makes the
-update idempotent under the at-least-once delivery of ``foreachBatch``.
-Readers take the newest complete version.
+micro-batch (``version=<batch id>``) and a small commit log (``_commits``)
+that gains one row per version once that version is fully written.
+Applying a batch writes the next version as the newest committed one with
+the batch's keys replaced, then appends the commit row; a replayed batch
+finds its version committed and does nothing, which makes the update
+idempotent under the at-least-once delivery of ``foreachBatch``.  A version
+left half-written by a crash is never committed, never read, and is
+rewritten by the replay.  Readers take the newest committed version.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{root}/_commits")
+    except AnalysisException:
+        return None
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write finished (have a _SUCCESS marker)."""
-    fs, p, jvm = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
+    """Newest committed version (optionally only those below ``below``), or None."""
+    log = _commits(spark, root)
+    if log is None:
+        return None
+    if below is not None:
+        log = log.where(F.col("version") < below)
+    return log.agg(F.max("version")).first()[0]
+
+
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    log = _commits(spark, root)
+    return log is not None and log.where(F.col("version") == version).limit(1).count() > 0
 
 
 def read_snapshot(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """The newest complete version, or None (or an empty frame of ``schema``) when there is none."""
-    versions = complete_versions(spark, root)
-    if not versions:
+    """The newest committed version, or None (or an empty frame of ``schema``) when there is none."""
+    version = latest_version(spark, root)
+    if version is None:
         return None if schema is None else spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{root}/version={versions[-1]}")
+    return spark.read.parquet(f"{root}/version={version}")
 
 
 def upsert(batch: DataFrame, root: str, keys, version: int) -> None:
-    """Write version ``version``: the newest earlier version with ``batch``'s keys replaced."""
+    """Write and commit version ``version``: the newest earlier version with ``batch``'s keys replaced."""
     spark = batch.sparkSession
-    versions = complete_versions(spark, root)
-    if version in versions:
+    if is_committed(spark, root, version):
         return
-    earlier = [v for v in versions if v < version]
-    if earlier:
-        current = spark.read.parquet(f"{root}/version={earlier[-1]}")
+    earlier = latest_version(spark, root, below=version)
+    if earlier is not None:
+        current = spark.read.parquet(f"{root}/version={earlier}")
         merged = (current.join(batch.select(*keys), list(keys), "left_anti")
                   .unionByName(batch.select(*current.columns)))
     else:
         merged = batch
+    # The version folder belongs to this table; a half-written earlier attempt is replaced.
     merged.write.mode("overwrite").parquet(f"{root}/version={version}")
+    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{root}/_commits")
