@@ -33,3 +33,24 @@ def test_retention_has_no_unpartitioned_window(spark):
     for line in plan.splitlines():
         if "Window [" in line:
             assert "windowspecdefinition(employee_id" in line or "windowspecdefinition(_rk" in line
+
+
+def test_running_totals_do_not_window_by_employee_alone(spark):
+    plan = _plan(A.bonus_running_total(spark, _root()))
+    windows = [line for line in plan.splitlines() if "windowspecdefinition(" in line]
+    assert windows
+    assert all("_kr_part" in line for line in windows)
+
+
+def test_retention_scans_feeds_once(spark):
+    # The per-employee rows are checkpointed, so the final plan reads no feed at all.
+    plan = _plan(A.retention_metrics(spark, _root()))
+    assert "bonuses.parquet" not in plan and "training_scores.parquet" not in plan
+
+
+def test_deciles_use_the_distributed_prefix_sum(spark):
+    # Every window is either inside one range partition or over the one-row-per-partition
+    # offsets table; none numbers all rows in a single task.
+    plan = _plan(A.composite_deciles(spark, _root()))
+    windows = [line for line in plan.splitlines() if "windowspecdefinition(" in line]
+    assert windows and all("_gp_part" in line for line in windows)
