@@ -255,8 +255,14 @@ def subtree_headcount(employees: DataFrame, max_rounds: int = 10_000) -> DataFra
     edges = manager_edges(employees)
     pointers = chain_pointers(employees)
     members = _cycle_members(employees, pointers).withColumn("_on_cycle", F.lit(True))
-    # Depth below the anchor: chain tops and cycle members are anchors at depth 0.
-    anchored = _pin(_anchor_depths(edges, members))
+    # Depth below the anchor (chain tops and cycle members are anchors at depth 0).  Chains that
+    # end at a top already have it from the first pass; only chains running into a cycle (usually
+    # a handful of employees) need a second doubling pass to find their first cycle member.
+    to_top = pointers.where(F.col("terminal")).select("employee_id", F.col("dist").alias("depth"))
+    cycle_bound = edges.join(pointers.where(~F.col("terminal")).select("employee_id"), "employee_id")
+    to_cycle = _anchor_depths(cycle_bound, members).select("employee_id", "depth")
+    anchored = _pin(edges.join(to_top.unionByName(to_cycle), "employee_id")
+                    .select("employee_id", "next_id", "depth"))
     max_depth = anchored.agg(F.max("depth")).first()[0] or 0
     below = None  # (employee_id, size) of employees at the current depth
     totals = []
