@@ -284,7 +284,12 @@ def pay_performance_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flight_risk(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return rep.flight_risk(retention_metrics(spark, root, as_of=as_of), top_performers(spark, root))
+    w = Warehouse(spark, root)
+    performers, switches = rep.shared_parts(w.employees, w.bonuses, w.training_scores,
+                                             w.job_history)
+    retention = ret.retention_metrics(w.employees, w.bonuses, w.training_scores, switches=switches,
+                                      as_of=as_of, performers=performers)
+    return rep.flight_risk(retention, performers)
 
 
 def department_scorecard(spark: SparkSession, root: str, as_of=None) -> DataFrame:
