@@ -12,7 +12,12 @@ TABLES = ("regions", "countries", "locations", "departments", "jobs", "employees
           "training_scores", "job_history")
 
 
-def duck(root: str, sql: str):
+# Spark type names of the SQL result types that have a one-to-one counterpart.
+SCALAR_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DOUBLE": "double",
+                "DATE": "date", "BOOLEAN": "boolean", "TIMESTAMP WITH TIME ZONE": "timestamp"}
+
+
+def duck(root: str, sql: str, with_types: bool = False):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
@@ -20,7 +25,10 @@ def duck(root: str, sql: str):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    return cols, [tuple(r) for r in cur.fetchall()]
+    rows = [tuple(r) for r in cur.fetchall()]
+    if with_types:
+        return cols, rows, [str(d[1]) for d in cur.description]
+    return cols, rows
 
 
 def _norm(v):
@@ -67,9 +75,12 @@ def _close(a, b) -> bool:
 
 def assert_same(df, root: str, sql: str, ordered: bool = False):
     s_cols, s_rows = spark_rows(df)
-    d_cols, d_rows = duck(root, sql)
+    d_cols, d_rows, d_types = duck(root, sql, with_types=True)
     d_rows = [tuple(_norm(x) for x in r) for r in d_rows]
     assert s_cols == d_cols, (s_cols, d_cols)
+    for (name, s_type), d_type in zip(df.dtypes, d_types):
+        if d_type in SCALAR_TYPES:
+            assert s_type == SCALAR_TYPES[d_type], (name, s_type, d_type)
     if not ordered:
         s_rows = sorted(s_rows, key=_key)
         d_rows = sorted(d_rows, key=_key)
