@@ -649,3 +649,44 @@ def level_progression(history: DataFrame) -> DataFrame:
     return (per_employee.groupBy("job_family", "from_level", "to_level")
             .agg(F.sum("_n").alias("promotions"), F.count(F.lit(1)).alias("employees"),
                  (F.sum("_months") / F.sum("_n")).alias("avg_months_in_previous")))
+
+
+# Check SQL: employees per department who changed job family within the year up to the run date.
+INTERNAL_MOBILITY_BY_DEPARTMENT_SQL = f"""
+WITH a AS ({ASSIGNMENTS_SQL}),
+o AS (SELECT employee_id, start_day, job_id,
+             LAG(job_id) OVER ({EMPLOYEE_ORDER_SQL}) AS prev_job_id FROM a),
+m AS (SELECT DISTINCT employee_id FROM o
+      WHERE prev_job_id IS NOT NULL AND job_id IS NOT NULL AND job_id <> prev_job_id
+        AND regexp_extract(job_id, '^([^_]+)_', 1) <> regexp_extract(prev_job_id, '^([^_]+)_', 1)
+        AND start_day > current_date - INTERVAL 365 DAY AND start_day <= current_date)
+SELECT e.department_id, CAST(COUNT(*) AS BIGINT) AS employees,
+       CAST(COUNT(m.employee_id) AS BIGINT) AS movers,
+       COUNT(m.employee_id) / COUNT(*) AS mover_share
+FROM employees e LEFT JOIN m ON e.employee_id = m.employee_id
+GROUP BY e.department_id
+"""
+
+
+def internal_mobility_by_department(employees: DataFrame, history: DataFrame, as_of=None,
+                                    window_days: int = 365) -> DataFrame:
+    """Share of each department's employees who moved to another job family in the last year.
+
+    A move is a job switch (as in :func:`job_switches`) whose new job is in
+    a different family (the first part of a FAMILY_ROLE_LEVEL job id),
+    dated within the ``window_days`` ending on ``as_of``.  Departments come
+    from the employee master; NULL departments form one group.
+    """
+    as_of_c = as_of_column(as_of)
+    family_new = F.regexp_extract("job_id", _FAMILY_PATTERN, 1)
+    family_old = F.regexp_extract("prev_job_id", _FAMILY_PATTERN, 1)
+    movers = (switch_rows(history)
+              .where(F.col("is_switch") & (family_new != family_old)
+                     & (F.col("start_day") > F.date_sub(as_of_c, window_days))
+                     & (F.col("start_day") <= as_of_c))
+              .select("employee_id").distinct().withColumn("_mover", F.lit(1)))
+    return (employees.select("employee_id", "department_id")
+            .join(movers, "employee_id", "left")
+            .groupBy("department_id")
+            .agg(F.count(F.lit(1)).alias("employees"), F.count("_mover").alias("movers"))
+            .withColumn("mover_share", F.col("movers") / F.col("employees")))

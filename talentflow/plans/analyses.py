@@ -341,3 +341,8 @@ def hire_cohort_survival(spark: SparkSession, root: str, as_of=None) -> DataFram
 
 def level_progression(spark: SparkSession, root: str) -> DataFrame:
     return hist.level_progression(Warehouse(spark, root).job_history)
+
+
+def internal_mobility_by_department(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    w = Warehouse(spark, root)
+    return hist.internal_mobility_by_department(w.employees, w.job_history, as_of=as_of)

@@ -75,6 +75,8 @@ CASES = {
     "team_scores_by_manager": (A.team_scores_by_manager, reports.TEAM_SCORES_BY_MANAGER_SQL),
     "hire_cohort_survival": (A.hire_cohort_survival, history.HIRE_COHORT_SURVIVAL_SQL),
     "level_progression": (A.level_progression, history.LEVEL_PROGRESSION_SQL),
+    "internal_mobility_by_department": (A.internal_mobility_by_department,
+                                        history.INTERNAL_MOBILITY_BY_DEPARTMENT_SQL),
 }
 
 STEPS = {
