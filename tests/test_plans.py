@@ -54,3 +54,20 @@ def test_deciles_use_the_distributed_prefix_sum(spark):
     plan = _plan(A.composite_deciles(spark, _root()))
     windows = [line for line in plan.splitlines() if "windowspecdefinition(" in line]
     assert windows and all("_gp_part" in line for line in windows)
+
+
+def test_bounded_broadcast_falls_back_above_the_bound(spark):
+    from talentflow.operators.joins import bounded_broadcast
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    side = spark.range(50).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        small_plan = _plan(big.join(bounded_broadcast(side, max_rows=100), "k"))
+        large_plan = _plan(big.join(bounded_broadcast(side, max_rows=10), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "BroadcastHashJoin" in small_plan
+    assert "BroadcastHashJoin" not in large_plan and "SortMergeJoin" in large_plan
