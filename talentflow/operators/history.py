@@ -452,17 +452,21 @@ def assignment_gaps(history: DataFrame) -> DataFrame:
                     (F.datediff(F.col("start_day"), F.col("_prev_end")) - 1).alias("gap_days")))
 
 
-def job_spells(history: DataFrame) -> DataFrame:
+def job_spells(history: DataFrame, skew_safe: bool = False) -> DataFrame:
     """Consecutive assignments in the same job merged into continuous spells.
 
     Within a run of same-job rows a new spell starts when no earlier row of
     the run is open and the row starts more than one day after the run's
-    latest end so far; spells are gaps-and-islands over that flag.
+    latest end so far; spells are gaps-and-islands over that flag.  With
+    ``skew_safe`` every step is a keyed scan instead of a per-employee
+    window.
     """
     order = _dated_order()
     a = (distinct_assignments(history, ("job_id", "start_date", "end_date"))
          .where(F.col("start_day").isNotNull() & F.col("job_id").isNotNull())
          .select("employee_id", "assignment_id", "job_id", "start_day", "end_day"))
+    if skew_safe:
+        return _job_spells_scanned(a)
     runs = (a.withColumn("_new_run", (~F.col("job_id").eqNullSafe(F.lag("job_id").over(order)))
                          .cast("int"))
             .withColumn("_run", F.sum("_new_run").over(order.rowsBetween(Window.unboundedPreceding, 0))))
@@ -483,6 +487,29 @@ def job_spells(history: DataFrame) -> DataFrame:
             .drop("_spell"))
 
 
+def _job_spells_scanned(a: DataFrame) -> DataFrame:
+    order_cols = ["start_day", "assignment_id"]
+    runs = previous_row_value(a, "job_id", "_prev_job").drop("position")
+    runs = runs.withColumn("_new_run", (~F.col("job_id").eqNullSafe(F.col("_prev_job"))).cast("int"))
+    runs = keyed_running(runs, "employee_id", order_cols, {"_run": ("sum", "_new_run")}, "peers")
+    in_run = runs.withColumn("_er", F.struct("employee_id", "_run")).withColumn(
+        "_is_open", F.col("end_day").isNull().cast("int")).withColumn("_one", F.lit(1))
+    flagged = keyed_running(in_run, "_er", order_cols,
+                            {"_prev_end": ("max", "end_day"), "_open": ("sum", "_is_open"),
+                             "_rows": ("count", "_one")}, "before")
+    flagged = flagged.withColumn(
+        "_new_spell", F.when(F.col("_rows") == 0, 1).when(F.col("_open") > 0, 0)
+        .when(F.col("start_day") <= F.date_add("_prev_end", 1), 0).otherwise(1))
+    spells = keyed_running(flagged, "employee_id", order_cols, {"_spell": ("sum", "_new_spell")},
+                           "peers")
+    return (spells.groupBy("employee_id", "_spell")
+            .agg(F.first("job_id").alias("job_id"), F.min("start_day").alias("spell_start"),
+                 F.when(F.count("end_day") < F.count(F.lit(1)), F.lit(None).cast("date"))
+                 .otherwise(F.max("end_day")).alias("spell_end"),
+                 F.count(F.lit(1)).alias("assignments"))
+            .drop("_spell"))
+
+
 def leavers_by_month(history: DataFrame, as_of=None) -> DataFrame:
     """Employees whose every assignment has ended by ``as_of``, by month of their last end."""
     per_employee = (assignment_periods(history).groupBy("employee_id")

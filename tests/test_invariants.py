@@ -67,3 +67,7 @@ def test_skew_safe_history_matches_windows(w):
         _same(hist.overlapping_jobs(w.job_history, as_of="2026-12-31", partner=partner),
               hist.overlapping_jobs(w.job_history, as_of="2026-12-31", partner=partner,
                                     skew_safe=True))
+
+
+def test_skew_safe_spells_match_windows(w):
+    _same(hist.job_spells(w.job_history), hist.job_spells(w.job_history, skew_safe=True))
