@@ -38,8 +38,8 @@ def top_performers(spark: SparkSession, root: str) -> DataFrame:
     return perf.top_performers(w.employees, w.bonuses, w.training_scores)
 
 
-def job_switches(spark: SparkSession, root: str) -> DataFrame:
-    return hist.job_switches(Warehouse(spark, root).job_history)
+def job_switches(spark: SparkSession, root: str, skew_safe: bool = False) -> DataFrame:
+    return hist.job_switches(Warehouse(spark, root).job_history, skew_safe=skew_safe)
 
 
 def retention_metrics(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -48,8 +48,10 @@ def retention_metrics(spark: SparkSession, root: str, as_of=None) -> DataFrame:
                                  history=w.job_history, as_of=as_of)
 
 
-def overlapping_jobs(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return hist.overlapping_jobs(Warehouse(spark, root).job_history, as_of=as_of)
+def overlapping_jobs(spark: SparkSession, root: str, as_of=None,
+                     skew_safe: bool = False) -> DataFrame:
+    return hist.overlapping_jobs(Warehouse(spark, root).job_history, as_of=as_of,
+                                 skew_safe=skew_safe)
 
 
 # --- data quality -----------------------------------------------------------
@@ -231,8 +233,8 @@ def assignment_gaps(spark: SparkSession, root: str) -> DataFrame:
     return hist.assignment_gaps(Warehouse(spark, root).job_history)
 
 
-def job_spells(spark: SparkSession, root: str) -> DataFrame:
-    return hist.job_spells(Warehouse(spark, root).job_history)
+def job_spells(spark: SparkSession, root: str, skew_safe: bool = False) -> DataFrame:
+    return hist.job_spells(Warehouse(spark, root).job_history, skew_safe=skew_safe)
 
 
 def leavers_by_month(spark: SparkSession, root: str, as_of=None) -> DataFrame:

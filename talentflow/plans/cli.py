@@ -32,6 +32,8 @@ def main(argv=None) -> None:
     parser.add_argument("output", help="Parquet folder to write")
     parser.add_argument("--as-of", default=None, help="reporting date, yyyy-MM-dd (default: today)")
     parser.add_argument("--overwrite", action="store_true")
+    parser.add_argument("--skew-safe", action="store_true",
+                        help="use keyed scans instead of per-employee windows where offered")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
@@ -39,8 +41,11 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"talentflow-{args.analysis}").getOrCreate()
     fn = _runner(args.analysis)
     kwargs = {}
-    if args.as_of and "as_of" in inspect.signature(fn).parameters:
+    params = inspect.signature(fn).parameters
+    if args.as_of and "as_of" in params:
         kwargs["as_of"] = args.as_of
+    if args.skew_safe and "skew_safe" in params:
+        kwargs["skew_safe"] = True
     result = fn(spark, args.warehouse, **kwargs)
     result.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.output)
 

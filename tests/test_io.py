@@ -134,3 +134,12 @@ def test_command_line_writes_analysis(spark, tmp_path):
     assert spark.read.parquet(out).count() > 0
     with pytest.raises(Exception):
         cli.main(["top_performers", os.path.join(data_root(), "sf0.001"), out])
+
+
+def test_command_line_skew_safe_flag(spark, tmp_path):
+    from talentflow.plans import cli
+    root = os.path.join(data_root(), "sf0.001")
+    a, b = str(tmp_path / "a"), str(tmp_path / "b")
+    cli.main(["job_switches", root, a])
+    cli.main(["job_switches", root, b, "--skew-safe"])
+    _same_multiset(spark.read.parquet(a), spark.read.parquet(b))
