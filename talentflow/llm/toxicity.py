@@ -20,6 +20,7 @@ from talentflow.llm.shared import settled, share_of_rows
 
 FOLDS = 3
 FLAGGED = 0.5
+FIT_TASKS = 4
 STEM = 4  # first letters that inflected forms of a word share
 
 
@@ -65,16 +66,32 @@ def _fit(rows: DataFrame, n: int) -> LogisticRegressionModel:
                               elasticNetParam=1.0, maxIter=30, family="binomial").fit(weighted)
 
 
+def _telling_words(sample: DataFrame, categories: int, words: int, least_docs: int) -> list[str]:
+    """Per category, the ``words`` words whose presence correlates most with its label."""
+    marks = [f"y{n}" for n in range(categories)]
+    rows, *labelled = sample.agg(F.count("*"), *[F.avg(y) for y in marks]).first()
+    counted = (sample.select(F.explode(F.array_distinct("words")).alias("word"), *marks).where("word <> ''")
+               .groupBy("word").agg(F.count("*").alias("docs"), *[F.sum(y).alias(y) for y in marks])
+               .where(F.col("docs") >= least_docs))
+    chosen: set[str] = set()
+    for y, share in zip(marks, labelled):
+        expected = F.col("docs") * F.lit(share or 0.0)
+        strength = F.pow(F.coalesce(y, F.lit(0.0)) - expected, F.lit(2)) / (
+            F.col("docs") * (rows + 1 - F.col("docs")))
+        chosen |= {r.word for r in counted.orderBy(F.desc(strength), "word").limit(words).collect()}
+    return sorted(chosen)
+
+
 def fit_category_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], id_col: str = "doc_id",
-                       text_col: str = "text", sample_rows: int = 20_000, words: int = 1 << 15,
+                       text_col: str = "text", sample_rows: int = 20_000, words: int = 1_000,
                        least_docs: int = 5) -> CategoryChain | None:
     """Train the chain on labelled documents; null if none has text and labels.
 
     ``categories`` maps names, in the order of the chain, to 0/1 columns of
     ``labels``; nulls are left out of that category's training.  About
-    ``sample_rows`` labelled rows are used, chosen by a hash of the id.  Only
-    the ``words`` most frequent words that occur in ``least_docs`` documents
-    count.
+    ``sample_rows`` labelled rows are used, chosen by a hash of the id.  Of the
+    words in at least ``least_docs`` documents, each category adds the
+    ``words`` that tell most about it.
     """
     number = labels.count()
     chosen = labels.where(share_of_rows(F.col(id_col), min(1.0, sample_rows / max(1, number)), seed=9))
@@ -85,14 +102,13 @@ def fit_category_chain(docs: DataFrame, labels: DataFrame, categories: dict[str,
     if sample.isEmpty():
         return None
     sample = sample.withColumn("words", _words("text")).drop("text")
-    frequent = (sample.select(F.explode(F.array_distinct("words")).alias("word")).where("word <> ''")
-                .groupBy("word").count().where(F.col("count") >= least_docs)
-                .orderBy(F.desc("count"), "word").limit(words).toPandas()["word"].tolist())
-    vocabulary = CountVectorizerModel.from_vocabulary(frequent or [" "], "words", "features")
+    vocabulary = CountVectorizerModel.from_vocabulary(_telling_words(sample, len(categories), words, least_docs)
+                                                      or [" "], "words", "features")
     vocabulary.setBinary(True)
     rows = vocabulary.transform(sample).drop("words").withColumn(
         "fold", F.pmod(F.xxhash64(F.lit(3), "id"), F.lit(FOLDS)))
-    rows, models = settled(rows), []
+    # A few thousand short vectors: few tasks keep the many passes over them quick.
+    rows, models = settled(rows.coalesce(FIT_TASKS)), []
     for n in range(len(categories)):
         models.append(_fit(rows, n))
         if n + 1 < len(categories):
