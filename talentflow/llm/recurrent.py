@@ -78,8 +78,12 @@ class RecurrentNetwork:
     def class_of(self, symbols: np.ndarray) -> np.ndarray:
         return np.where(symbols < self.words, symbols // CLASS_WORDS, symbols - self.words + self.classes)
 
-    def log_probabilities(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Natural log probability of each next symbol, given the state before it."""
+    def log_probabilities(self, states: np.ndarray, symbols: np.ndarray, slice_rows: int = 1 << 15) -> np.ndarray:
+        """Natural log probability of each next symbol, given the state before it; some thousand rows at a time."""
+        return np.concatenate([self._log_probabilities(states[i:i + slice_rows], symbols[i:i + slice_rows])
+                               for i in range(0, max(1, len(symbols)), slice_rows)])
+
+    def _log_probabilities(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         w, kinds = self.weights, self.class_of(symbols)
         out = _log_softmax(states @ w["class"] + w["class_bias"])[np.arange(len(symbols)), kinds]
         order = np.argsort(kinds, kind="stable")
