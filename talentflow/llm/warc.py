@@ -221,7 +221,8 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES, payloads:
                             rows, held = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.repartition(F.col("path"), F.col("start")).mapInArrow(read, RECORD)
+    # With a fixed number of partitions, small range lists are not merged into one task.
+    return ranges.repartition(max(1, ranges.count()), "path", "start").mapInArrow(read, RECORD)
 
 
 def record_key(column: str) -> F.Column:
