@@ -46,24 +46,25 @@ class LanguageModel:
     """Log frequencies per language of known words and n-grams."""
 
     languages: list[str]
-    scores: dict[str, np.ndarray]
+    places: dict[str, int]
+    scores: np.ndarray  # place, language
 
     def word(self, word: str) -> np.ndarray:
         """Per language, the log frequency of a word or of what it falls back to."""
-        known = self.scores.get(word)
+        known = self.places.get(word)
         if known is not None:
-            return known
+            return self.scores[known]
         for n in range(LONGEST, 0, -1):
-            found = [s for g in _ngrams(word, n) if (s := self.scores.get(g)) is not None]
+            found = [at for g in _ngrams(word, n) if (at := self.places.get(g)) is not None]
             if found:
-                return np.mean(found, axis=0)
+                return self.scores[found].mean(axis=0)
         return np.zeros(len(self.languages))
 
 
 class _WordTable(dict):
     """Word to row of a matrix of scores; rows of unseen words are added when met."""
 
-    def __init__(self, model: LanguageModel, limit: int = 300_000):
+    def __init__(self, model: LanguageModel, limit: int = 100_000):
         super().__init__()
         self.model, self.limit = model, limit
         self.rows = np.zeros((1024, len(model.languages)))
@@ -84,7 +85,7 @@ class _WordTable(dict):
 
 def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                        key_col: str = "doc_id", sample_rows: int = 10_000,
-                       entries: int = 300_000) -> LanguageModel:
+                       entries: int = 100_000) -> LanguageModel:
     """Learn word and n-gram frequencies per language from labelled rows.
 
     About ``sample_rows`` rows are used, chosen by a hash of ``key_col``
@@ -93,7 +94,10 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
     or language are ignored.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    rows = labelled.count()
+    per_lang = dict(labelled.groupBy(lang_col).count().collect())
+    languages, rows = sorted(per_lang), sum(per_lang.values())
+    if not languages:
+        return LanguageModel([], {}, np.zeros((0, 0), np.float32))
     if rows > sample_rows:
         labelled = labelled.where(share_of_rows(F.col(key_col), sample_rows / rows, seed=2))
 
@@ -104,7 +108,8 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
                 seen = by_lang.setdefault(lang, Counter())
                 for words in _words(text):
                     seen.update(words)
-        for lang, seen in by_lang.items():
+        for lang in list(by_lang):
+            seen = by_lang.pop(lang)
             grams: Counter = Counter()
             for word, count in seen.items():
                 for n in range(1, LONGEST + 1):
@@ -117,21 +122,18 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
 
     counts = (labelled.select(lang_col, F.col(text_col).cast("binary"))
               .mapInArrow(batches, "lang string, entry string, count long"))
-    by_entry = (counts.groupBy("entry", "lang").agg(F.sum("count").alias("count"))
-                .groupBy("entry").agg(F.sum("count").alias("total"),
-                                      F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by_lang"))
-                .where("total > 1").orderBy(F.desc("total"), "entry").limit(entries).toPandas())
-    languages = sorted({lang for found in by_entry["by_lang"] for lang in found})
-    table = np.zeros((len(by_entry), len(languages)))
-    for i, found in enumerate(by_entry["by_lang"]):
-        for lang, count in found.items():
-            table[i, languages.index(lang)] = count
+    of_lang = [F.coalesce(F.sum(F.when(F.col("lang") == lang, F.col("count"))), F.lit(0)).alias(f"n{i}")
+               for i, lang in enumerate(languages)]
+    found = (counts.groupBy("entry").agg(F.sum("count").alias("total"), *of_lang).where("total > 1")
+             .orderBy(F.desc("total"), "entry").limit(entries).toArrow())
+    names = found["entry"].to_pylist()
+    table = np.stack([found[f"n{i}"].to_numpy() for i in range(len(languages))], axis=1).astype(np.float32)
     # Words and n-grams of each length are distributions of their own.
-    kind = np.array([int(e[0]) if e[0] in "1234" else 0 for e in by_entry["entry"]], dtype=int)
+    kind = np.array([int(e[0]) if e[0] in "1234" else 0 for e in names], np.int8)
     for k in range(LONGEST + 1):
         if (own := kind == k).any():
             table[own] = np.log((table[own] + 0.5) / (table[own].sum(axis=0) + 0.5 * own.sum()))
-    return LanguageModel(languages, dict(zip(by_entry["entry"], table.astype(np.float32))))
+    return LanguageModel(languages, {name: i for i, name in enumerate(names)}, table)
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",

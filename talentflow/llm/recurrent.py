@@ -29,7 +29,7 @@ from talentflow.llm.shared import ids_and_bytes, settled, share_of_rows, word_ru
 END = b" "  # closes each document; no word holds a blank
 GROUPS = 32  # of words outside the network's vocabulary, by last letter
 CLASS_WORDS = 32
-FLUSH = 1_000_000
+FLUSH = 400_000
 HALF = math.log10(0.5)
 
 
@@ -262,7 +262,8 @@ def fit_scorer(training: DataFrame, counts: DataFrame, text_col: str = "text", k
     those of the whole training text.
     """
     known, others = _most_frequent(counts, common_words)
-    top = sorted(((bytes(w), c) for w, c in known.toPandas().itertuples(index=False)),
+    known = known.toArrow()
+    top = sorted(zip(known["word"].to_pylist(), known["count"].to_pylist()),
                  key=lambda x: (x[0] != END, -x[1], x[0]))
     own = max(CLASS_WORDS, min(network_words, len(top) // CLASS_WORDS * CLASS_WORDS))
     # With very few words, unused places keep the class full.

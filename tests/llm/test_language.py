@@ -19,7 +19,7 @@ def test_known_words_and_unseen_words(spark):
                                  "doc_id long, text string")
     predicted = language.predict_language(docs, found, keep=["doc_id"]).select("row.doc_id", "lang_pred").collect()
     assert dict(predicted) == {0: "en", 1: "de", 2: "de", 3: "en"}
-    assert "strassen" not in found.scores and found.word("strassen")[0] > found.word("strassen")[1]
+    assert "strassen" not in found.places and found.word("strassen")[0] > found.word("strassen")[1]
 
 
 def test_odd_texts(spark, odd_docs, no_docs):
