@@ -12,7 +12,7 @@ from talentflow.operators.ranking import rank_by_value, top_k_by_value
 
 # Check SQL: department -> location -> country -> region, as one flat table.
 DEPARTMENT_GEOGRAPHY_SQL = """
-SELECT d.department_id, d.department_name, l.country_id, r.region_name
+SELECT d.department_id, d.department_name, c.country_id, r.region_name
 FROM departments d
 LEFT JOIN locations l ON d.location_id = l.location_id
 LEFT JOIN countries c ON l.country_id = c.country_id
@@ -60,10 +60,11 @@ def department_geography(departments: DataFrame, locations: DataFrame, countries
     """
     return (departments.select("department_id", "department_name", "location_id")
             .join(locations.select("location_id", "country_id"), "location_id", "left")
-            .join(countries.select("country_id", "region_id"), "country_id", "left")
+            .join(countries.select("country_id", "region_id", F.col("country_id").alias("_known_country")),
+                  "country_id", "left")
             .join(regions.select("region_id", "region_name"), "region_id", "left")
-            .select("department_id", "department_name", "location_id", "country_id",
-                    "region_id", "region_name"))
+            .select("department_id", "department_name", "location_id",
+                    F.col("_known_country").alias("country_id"), "region_id", "region_name"))
 
 
 def with_department_geography(employees: DataFrame, departments: DataFrame, locations: DataFrame,

@@ -426,7 +426,8 @@ def headcount_by_month(history: DataFrame, as_of=None, first_month: str = "2016-
                 .groupBy(F.col("x.m").alias("m")).agg(F.sum("x.d").alias(name)))
 
     spark = history.sparkSession
-    axis = (spark.range(1).select(F.explode(F.sequence(first_idx, last_idx)).alias("m")))
+    axis = (spark.range(1).select(F.explode(F.sequence(first_idx, F.greatest(first_idx, last_idx))).alias("m"))
+            .where(F.col("m") <= last_idx))
     running = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
     return (axis.join(deltas(ranges, "_da"), "m", "left").join(deltas(islands, "_de"), "m", "left")
             .select(_month_end_of_index(F.col("m")).alias("month_end"),
@@ -635,12 +636,12 @@ WITH a AS (
          TRY_CAST(regexp_extract(job_id, '_([0-9]+)$', 1) AS INTEGER) AS lvl,
          regexp_extract(job_id, '^([^_]+)_', 1) AS fam
   FROM ({ASSIGNMENTS_SQL}) WHERE start_day IS NOT NULL AND job_id IS NOT NULL),
-o AS (SELECT *, LAG(lvl) OVER w AS prev_lvl, LAG(start_day) OVER w AS prev_start
+o AS (SELECT *, LAG(lvl) OVER w AS prev_lvl, LAG(fam) OVER w AS prev_fam, LAG(start_day) OVER w AS prev_start
       FROM a WINDOW w AS (PARTITION BY employee_id ORDER BY start_day, assignment_id))
 SELECT fam AS job_family, prev_lvl AS from_level, lvl AS to_level,
        CAST(COUNT(*) AS BIGINT) AS promotions, CAST(COUNT(DISTINCT employee_id) AS BIGINT) AS employees,
        AVG({months_between_sql('start_day', 'prev_start')}) AS avg_months_in_previous
-FROM o WHERE lvl IS NOT NULL AND prev_lvl IS NOT NULL AND lvl > prev_lvl
+FROM o WHERE fam = prev_fam AND lvl > prev_lvl
 GROUP BY fam, prev_lvl, lvl
 """
 
@@ -650,11 +651,11 @@ _FAMILY_PATTERN = r"^([^_]+)_"
 
 
 def level_progression(history: DataFrame) -> DataFrame:
-    """Moves up a job level, per job family of the new job and (from, to) level.
+    """Moves up a job level within a job family, per family and (from, to) level.
 
     Rows without a start date or job are left out; among the rest, in
-    employee order, a row whose level is higher than the previous row's is
-    a promotion.  ``avg_months_in_previous`` is the mean time, in months
+    employee order, a row of the same family as the previous one and with
+    a higher level is a promotion.  ``avg_months_in_previous`` is the mean time, in months
     (31-day fractions, month ends whole), from the previous assignment's
     start to the promotion.
     """
@@ -667,7 +668,8 @@ def level_progression(history: DataFrame) -> DataFrame:
     w = Window.partitionBy("employee_id").orderBy("start_day", "assignment_id")
     moves = (rows.withColumn("from_level", F.lag("level").over(w))
              .withColumn("_prev_start", F.lag("start_day").over(w))
-             .where(F.col("level").isNotNull() & F.col("from_level").isNotNull()
+             .withColumn("_prev_family", F.lag("job_family").over(w))
+             .where((F.col("job_family") == F.col("_prev_family"))
                     & (F.col("level") > F.col("from_level"))))
     months = F.months_between("start_day", "_prev_start", True)
     per_employee = (moves.groupBy("job_family", "from_level", F.col("level").alias("to_level"),

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from talentflow.sources.workspace import checkpoint_root
+
 _WRITABLE = (T.StringType, T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType,
              T.FloatType, T.DoubleType, T.DecimalType, T.DateType, T.TimestampType, T.BinaryType)
 _NESTED = (T.ArrayType, T.StructType, T.MapType)
@@ -81,7 +83,8 @@ def write_table_overwrite(df: DataFrame, url: str, table: str, properties: dict
                           truncate: bool = False) -> None:
     """Replace ``table`` with ``df``; nested columns become JSON text.
 
-    Types are checked before anything is sent to the database.  The
+    Types are checked and the rows computed and stored before the old table
+    is dropped, so a result that cannot be computed leaves it as it was.  The
     replacement itself is not atomic: a failure while rows are inserted
     leaves a partial table and raises.
     """
@@ -94,4 +97,5 @@ def write_table_overwrite(df: DataFrame, url: str, table: str, properties: dict
         props["numPartitions"] = str(num_partitions)
     if truncate:
         props["truncate"] = "true"
-    out.write.jdbc(url, table, mode="overwrite", properties=props)
+    checkpoint_root(df.sparkSession)
+    out.checkpoint().write.jdbc(url, table, mode="overwrite", properties=props)

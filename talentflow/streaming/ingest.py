@@ -1,10 +1,8 @@
 """Streaming ingestion jobs for the bonus and training feeds.
 
 * :func:`ingest_bonus_stream` appends every distinct bonus row once to a
-  Parquet table.  Deduplication is stateful; because the feed arrives in
-  ``ingested_at`` order and exact repeats share ``ingested_at``, a
-  watermark on it lets Spark drop the state of old keys.  The file sink
-  commits each micro-batch atomically through its metadata log.
+  Parquet table.  Deduplication is stateful and accepts rows in any
+  order.  The file sink commits each micro-batch atomically through its metadata log.
 * :func:`ingest_training_stream` deduplicates, classifies rows exactly as
   the batch quarantine does and appends accepted and quarantined rows to
   two tables; each micro-batch writes its own folder with overwrite, so a
@@ -51,13 +49,13 @@ def _deduplicated(stream: DataFrame, columns, watermark_delay: str | None) -> Da
 
 
 def ingest_bonus_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                        watermark_delay: str | None = "1 hour",
+                        watermark_delay: str | None = None,
                         max_files_per_trigger: int | None = None, available_now: bool = True):
     """Append each distinct bonus row once to the Parquet table at ``target``.
 
-    ``watermark_delay`` bounds how far out of ``ingested_at`` order a repeat
-    may arrive while still being recognised; ``None`` keeps every key
-    forever (exact for any order, state grows with the feed).
+    By default every key is kept, so rows may arrive in any order and none is
+    lost; the state grows with the feed.  With ``watermark_delay``, old keys
+    are dropped, and so are rows that arrive later than that.
     """
     rows = _deduplicated(_source(spark, landing, BONUSES, max_files_per_trigger),
                          BONUS_COLUMNS, watermark_delay)
@@ -69,7 +67,7 @@ def ingest_bonus_stream(spark: SparkSession, landing: str, target: str, checkpoi
 
 def ingest_training_stream(spark: SparkSession, landing: str, employees: DataFrame,
                            accepted: str, quarantine: str, checkpoint: str,
-                           watermark_delay: str | None = "1 hour",
+                           watermark_delay: str | None = None,
                            max_files_per_trigger: int | None = None, available_now: bool = True):
     """Deduplicate the training feed and append accepted and quarantined rows to two tables."""
     rows = _deduplicated(_source(spark, landing, TRAINING_SCORES, max_files_per_trigger),
@@ -94,7 +92,7 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def maintain_bonus_monthly_totals(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                                  watermark_delay: str | None = "1 hour",
+                                  watermark_delay: str | None = None,
                                   max_files_per_trigger: int | None = None,
                                   available_now: bool = True):
     """Per-employee monthly award counts and totals, updated after every micro-batch.

@@ -143,3 +143,20 @@ def test_command_line_skew_safe_flag(spark, tmp_path):
     cli.main(["job_switches", root, a])
     cli.main(["job_switches", root, b, "--skew-safe"])
     _same_multiset(spark.read.parquet(a), spark.read.parquet(b))
+
+
+# Files as other tools write them; the contents are made up for the test.
+def test_standard_quoting_is_read_whole(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(
+        'employee_id,course_name,completion_status\n1,"Say ""hi"", team",Completed\n'
+        '2,"two\nlines",Failed\n3,"back\\slash, comma",Completed\n')
+    found = {r.employee_id: (r.course_name, r.completion_status)
+             for r in csv_source.read_feed_csv(spark, str(tmp_path)).collect()}
+    assert found == {1: ('Say "hi", team', "Completed"), 2: ("two\nlines", "Failed"),
+                     3: ("back\\slash, comma", "Completed")}
+
+
+def test_strict_header_must_match_in_case(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("EMPLOYEE_ID,bonus_amount,bonus_date,performance_rating\n1,2.0,2020-01-01,Good\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        csv_source.read_csv_strict(spark, str(tmp_path))
