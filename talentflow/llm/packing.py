@@ -14,7 +14,7 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import cached_property, lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -44,11 +44,16 @@ class TokenIds:
     """
 
     def __init__(self, folder: str, name: str = "byte_bpe_50k"):
-        self.exact = Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
+        self.path = os.path.join(folder, f"{name}.json")
         with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.fast = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def exact(self) -> Tokenizer:
+        """The JSON tokenizer, loaded only where a text needs it."""
+        return Tokenizer.from_file(self.path)
+
     def __call__(self, text: str) -> np.ndarray:
         if SPECIAL in text or (len(text) > LONG_RUN and self._unbroken(text)):
             return np.array(self.exact.encode(text, add_special_tokens=False).ids, np.uint32)
