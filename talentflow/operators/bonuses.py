@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentflow.functions.ratings import rating_points
-from talentflow.functions.sqltext import rating_points_sql
+from talentflow.functions.sqltext import iso_date_sql, rating_points_sql
+from talentflow.operators.history import assignment_periods
 from talentflow.operators.scans import keyed_running
 
 # Check SQL: rating points per award year with their share of the year's rows.
@@ -158,8 +159,75 @@ def bonus_audit_sample(bonuses: DataFrame, seed: int = 42, rate: float = 0.01,
                        large_rate: float = 0.1, large_amount: float = 20000.0) -> DataFrame:
     """Random audit sample: each row kept independently, large awards at a higher rate.
 
-    The draw is seeded per partition, so the same seed over the same input
-    files returns the same rows, also when a task is retried.
+    ``bonuses`` must be read from Parquet files: the draw hashes the seed with
+    each row's file name and place in the file, so the same seed over the
+    same files returns the same rows however the scan is split.
     """
     keep_rate = F.when(F.col("bonus_amount") >= large_amount, F.lit(large_rate)).otherwise(F.lit(rate))
-    return bonuses.select(*bonuses.columns).where(F.rand(seed) < keep_rate)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1_000_000)) / 1_000_000
+    return bonuses.where(draw < keep_rate).select(*bonuses.columns)
+
+
+# Check SQL: records that follow one of the same employee and amount within 30 days.
+SUSPECTED_DOUBLE_PAYMENTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM bonuses
+           WHERE employee_id IS NOT NULL AND bonus_date IS NOT NULL AND bonus_amount > 0),
+o AS (SELECT employee_id, bonus_amount, LAG(bonus_date) OVER (PARTITION BY employee_id, bonus_amount
+                                                              ORDER BY bonus_date) AS previous_date, bonus_date
+      FROM r)
+SELECT *, CAST(bonus_date - previous_date AS INTEGER) AS days_between FROM o WHERE bonus_date - previous_date <= 30
+"""
+
+# Check SQL: bonus totals per job held on the award date.
+BONUS_BY_JOB_HELD_SQL = f"""
+WITH a AS (SELECT DISTINCT assignment_id, employee_id, job_id, {iso_date_sql('start_date')} AS s,
+                  {iso_date_sql('end_date')} AS e, end_date FROM job_history),
+b AS (SELECT ROW_NUMBER() OVER () AS n, employee_id, bonus_amount, bonus_date, {rating_points_sql()} AS points
+      FROM bonuses WHERE employee_id IS NOT NULL AND bonus_date IS NOT NULL),
+h AS (SELECT b.*, a.job_id, ROW_NUMBER() OVER (PARTITION BY n ORDER BY s DESC NULLS LAST, assignment_id DESC) AS k
+      FROM b LEFT JOIN a ON a.employee_id = b.employee_id AND s <= bonus_date AND (e IS NULL OR e >= bonus_date))
+SELECT job_id, CAST(COUNT(*) AS BIGINT) AS awards, CAST(COUNT(DISTINCT employee_id) AS BIGINT) AS recipients,
+       SUM(bonus_amount) AS total_bonus, CAST(AVG(points) AS DOUBLE) AS mean_points
+FROM h WHERE k = 1 GROUP BY job_id
+"""
+
+
+def suspected_double_payments(bonuses: DataFrame, max_days: int = 30) -> DataFrame:
+    """Awards that follow another of the same employee and amount within ``max_days`` days.
+
+    Exact repeats of a row are one record.  Each record but the first is
+    compared with the one just before it.
+    """
+    days = (bonuses.where(F.col("employee_id").isNotNull() & F.col("bonus_date").isNotNull()
+                          & (F.col("bonus_amount") > 0))
+            .distinct().groupBy("employee_id", "bonus_amount", "bonus_date").agg(F.count(F.lit(1)).alias("_records")))
+    earlier = F.lag("bonus_date").over(Window.partitionBy("employee_id", "bonus_amount").orderBy("bonus_date"))
+    # Further records of a day follow one of the same day.
+    previous = F.concat(F.array("_earlier"), F.array_repeat("bonus_date", (F.col("_records") - 1).cast("int")))
+    return (days.withColumn("_earlier", earlier)
+            .select("employee_id", "bonus_amount", F.explode(previous).alias("previous_date"), "bonus_date")
+            .withColumn("days_between", F.datediff("bonus_date", "previous_date"))
+            .where(F.col("days_between") <= max_days))
+
+
+def bonus_by_job_held(bonuses: DataFrame, history: DataFrame) -> DataFrame:
+    """Bonus totals and mean rating points per job, by the job held on the award date.
+
+    If several assignments cover the day, the one started last counts, then
+    the greater assignment id.  Awards without a job form the null group.
+    """
+    awards = (bonuses.where(F.col("employee_id").isNotNull() & F.col("bonus_date").isNotNull())
+              .groupBy("employee_id", "bonus_date")
+              .agg(F.count(F.lit(1)).alias("awards"), F.sum("bonus_amount").alias("amount"),
+                   F.sum(rating_points("performance_rating")).alias("points")))
+    held = (awards.select("employee_id", "bonus_date").join(assignment_periods(history), "employee_id")
+            .where((F.col("start_day") <= F.col("bonus_date"))
+                   & (F.col("end_day").isNull() | (F.col("end_day") >= F.col("bonus_date"))))
+            .groupBy("employee_id", "bonus_date")
+            .agg(F.max(F.struct("start_day", "assignment_id", "job_id"))["job_id"].alias("job_id")))
+    return (awards.join(held, ["employee_id", "bonus_date"], "left")
+            .groupBy("job_id", "employee_id")
+            .agg(F.sum("awards").alias("awards"), F.sum("amount").alias("amount"), F.sum("points").alias("points"))
+            .groupBy("job_id")
+            .agg(F.sum("awards").alias("awards"), F.count(F.lit(1)).alias("recipients"),
+                 F.sum("amount").alias("total_bonus"), (F.sum("points") / F.sum("awards")).alias("mean_points")))

@@ -292,3 +292,37 @@ def join_geography(employees: DataFrame, departments: DataFrame, locations: Data
                                       locations, countries, regions,
                                       columns=("country_id", "region_name"))
             .select("employee_id", "department_id", "country_id", "region_name"))
+
+
+# Check SQL: spread of total pay per job and between the job's departments.
+PAY_EQUITY_BY_JOB_SQL = f"""
+WITH p AS (SELECT job_id, department_id, {total_comp_sql()} AS pay FROM employees
+           WHERE job_id IS NOT NULL AND salary IS NOT NULL),
+d AS (SELECT job_id, MAX(m) - MIN(m) AS department_gap
+      FROM (SELECT job_id, department_id, AVG(pay) AS m FROM p WHERE department_id IS NOT NULL
+            GROUP BY job_id, department_id) GROUP BY job_id),
+j AS (SELECT job_id, CAST(COUNT(*) AS BIGINT) AS employees, quantile_cont(pay, 0.1) AS p10,
+             quantile_cont(pay, 0.9) AS p90 FROM p GROUP BY job_id)
+SELECT j.job_id, employees, p10, p90, CASE WHEN p10 > 0 THEN p90 / p10 END AS pay_ratio, department_gap
+FROM j LEFT JOIN d ON d.job_id = j.job_id
+"""
+
+
+def pay_equity_by_job(employees: DataFrame) -> DataFrame:
+    """Spread of total pay within each job and between its departments.
+
+    Percentiles are exact.  They are taken over (pay, number of employees)
+    pairs, so a job held by very many does not gather a row for each of them.
+    """
+    pay = (employees.where(F.col("job_id").isNotNull() & F.col("salary").isNotNull())
+           .select("job_id", "department_id", total_comp().alias("pay")))
+    spread = (pay.groupBy("job_id", "pay").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("job_id").agg(F.sum("n").alias("employees"),
+                                     F.percentile("pay", [0.1, 0.9], F.col("n")).alias("p")))
+    means = (pay.where(F.col("department_id").isNotNull())
+             .groupBy("job_id", "department_id").agg(F.avg("pay").alias("mean"))
+             .groupBy("job_id").agg((F.max("mean") - F.min("mean")).alias("department_gap")))
+    p10, p90 = F.col("p")[0], F.col("p")[1]
+    return (spread.join(means, "job_id", "left")
+            .select("job_id", "employees", p10.alias("p10"), p90.alias("p90"),
+                    F.when(p10 > 0, p90 / p10).alias("pay_ratio"), "department_gap"))

@@ -4,27 +4,30 @@
 manager) that may contain unknown managers and cycles.  Chain questions
 are answered with iterative DataFrame joins:
 
-* :func:`chain_pointers` uses pointer doubling: every round replaces each
-  employee's pointer by its pointer's pointer, so a chain of length L is
-  resolved in about log2(L) join rounds.  Rounds stop when the set of
-  pointed-to employees stops shrinking, which happens exactly when every
-  pointer has reached a chain top or a cycle.
-* :func:`subtree_headcount` adds subtree sizes level by level from the
-  deepest employees upwards, one join round per level.
-
-Each round's result is checkpointed to the cluster's shared checkpoint
+* :func:`climb` uses pointer doubling: every round replaces each employee's
+  pointer by its pointer's pointer and adds up the employees below, so a
+  chain of length L is resolved in about log2(L) join rounds.  Employees
+  whose chain has reached its top leave the loop.
+* Employees on cycles are what remains when no chain reaches a top any more
+  and everyone left is pointed at by someone left.
+
+Each round's result is written to the cluster's shared checkpoint
 folder, which keeps the lineage short and lets a lost executor's work be
 recovered from the last round instead of from the start.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentflow.functions.dates import iso_date
 from talentflow.functions.sqltext import iso_date_sql
-from talentflow.sources.workspace import checkpoint_root
+from talentflow.sources.workspace import scratch_path
+
+SALTS = 16  # copies of a looked-up row, so that a row wanted by very many is not read by one task
 
 # Check SQL: hires per department and year with a running total.
 HIRES_BY_YEAR_SQL = f"""
@@ -152,175 +155,167 @@ def manager_pay_inversion(employees: DataFrame) -> DataFrame:
                     (F.col("salary") - F.col("manager_salary")).alias("gap")))
 
 
+def _look_up(rows: DataFrame, key: str, table: DataFrame) -> DataFrame:
+    """Left join of ``rows`` with the one row of ``table`` that has the same ``key``.
+
+    Very many employees may share a key (a chain top, a large team's
+    manager), so each row of ``table`` is copied SALTS times and the rows that
+    want it are spread over the copies.  ``table`` should hold wanted rows only.
+    """
+    copies = (table.withColumn("_salt", F.explode(F.array(*[F.lit(i).cast("long") for i in range(SALTS)]))))
+    return (rows.withColumn("_salt", F.pmod(F.xxhash64("employee_id"), F.lit(SALTS)))
+            .join(copies, [key, "_salt"], "left").drop("_salt"))
+
+
 def manager_edges(employees: DataFrame) -> DataFrame:
     """(employee_id, next_id): the manager when it is a known employee, else NULL (a chain top)."""
-    ids = employees.select(F.col("employee_id").alias("next_id"), F.lit(True).alias("_known"))
-    return (employees.select("employee_id", F.col("manager_id").alias("next_id"))
-            .join(ids, "next_id", "left")
-            .select("employee_id",
-                    F.when(F.col("_known"), F.col("next_id")).alias("next_id")))
+    managers = employees.select(F.col("manager_id").alias("next_id")).distinct()
+    ids = (employees.select(F.col("employee_id").alias("next_id"), F.lit(True).alias("_known"))
+           .join(managers, "next_id"))
+    return (_look_up(employees.select("employee_id", F.col("manager_id").alias("next_id")), "next_id", ids)
+            .select("employee_id", F.when(F.col("_known"), F.col("next_id")).alias("next_id")))
 
 
 def _pin(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written to the cluster's shared folder and read back.
+
+    A checkpoint would keep what the planner knows of the rows' order, which
+    grows with every round until planning takes longer than the work.
+    """
+    path = scratch_path(df.sparkSession, "chains")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+@dataclass
+class Chains:
+    """Resolved management chains: what pointer doubling leaves behind."""
 
+    levels: DataFrame  # employee_id, level, top_id of employees whose chain has a top
+    looping: DataFrame  # employee_id, ptr of employees whose chain runs into a cycle
+    loops: int  # number of looping employees
+    reports: list[DataFrame]  # employee_id, size: parts that add up to everyone below an employee
 
-def chain_pointers(employees: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Resolve every employee's management chain by pointer doubling.
 
-    Returns (employee_id, ptr, dist, terminal): ``ptr`` is where the chain
-    ends up after all rounds, ``dist`` the number of links to it and
-    ``terminal`` whether ``ptr`` is a chain top (an employee with a NULL or
-    unknown manager).  When ``terminal`` is false the chain runs into a
-    cycle and ``ptr`` lies on that cycle.
+def climb(edges: DataFrame) -> Chains:
+    """Follow all chains of (employee_id, next_id) at once, twice as far in every round.
+
+    In round k each remaining employee points 2^k links up and knows how many
+    employees are less than 2^k links below, itself included.  Adding that
+    number to the employee pointed at counts everyone below exactly once.
+    Employees whose pointer would pass the top leave the loop, so it ends
+    after log2(longest chain) rounds.  As long as a chain with a top remains,
+    every round finishes someone; when none does, only cycles are left.
     """
-    edges = manager_edges(employees)
-    # A chain top points to itself with distance 0; every other employee to its manager.
-    state = _pin(edges.select(
-        "employee_id",
-        F.coalesce(F.col("next_id"), F.col("employee_id")).alias("ptr"),
-        F.when(F.col("next_id").isNull(), 0).otherwise(1).cast("long").alias("dist"),
-        F.col("next_id").isNull().alias("top")))
-    tops = state.where("top").select(F.col("employee_id").alias("ptr"), F.lit(True).alias("terminal"))
-    images = state.select("ptr").distinct().count()
-    for _ in range(max_rounds):
-        hop = state.select(F.col("employee_id").alias("ptr"), F.col("ptr").alias("_ptr2"),
-                           F.col("dist").alias("_dist2"))
-        state = _pin(state.join(hop, "ptr")
-                     .select("employee_id", F.col("_ptr2").alias("ptr"),
-                             (F.col("dist") + F.col("_dist2")).alias("dist"), "top"))
-        now = state.select("ptr").distinct().count()
-        if now == images:
+    start = _pin(edges)
+    levels = start.where(F.col("next_id").isNull()).select(
+        "employee_id", F.lit(0).cast("long").alias("level"), F.col("employee_id").alias("top_id"))
+    going = start.where(F.col("next_id").isNotNull()).select(
+        "employee_id", F.col("next_id").alias("ptr"), F.lit(1).cast("long").alias("size"))
+    left, step, reports = going.count(), 1, []
+    while left:
+        gains = _pin(going.groupBy(F.col("ptr").alias("employee_id")).agg(F.sum("size").alias("size")))
+        reports.append(gains)
+        ahead = (going.select(F.col("employee_id").alias("ptr"), F.col("ptr").alias("_next"))
+                 .unionByName(levels.withColumnRenamed("employee_id", "ptr"), allowMissingColumns=True))
+        wanted = ahead.join(gains.select(F.col("employee_id").alias("ptr")), "ptr")
+        moved = _pin(_look_up(going, "ptr", wanted)
+                     .join(gains.withColumnRenamed("size", "_gain"), "employee_id", "left")
+                     .select("employee_id", F.col("_next").alias("ptr"),
+                             (F.col("size") + F.coalesce("_gain", F.lit(0))).alias("size"),
+                             (F.col("level") + step).alias("level"), "top_id"))
+        levels = levels.unionByName(moved.where(F.col("ptr").isNull()).select("employee_id", "level", "top_id"))
+        going = moved.where(F.col("ptr").isNotNull()).select("employee_id", "ptr", "size")
+        before, left, step = left, going.count(), step * 2
+        if left == before:
             break
-        images = now
-    return (state.join(tops, "ptr", "left")
-            .select("employee_id", "ptr", "dist",
-                    F.coalesce(F.col("terminal"), F.lit(False)).alias("terminal")))
+    return Chains(levels, going.select("employee_id", "ptr"), left, reports)
 
 
 def reporting_levels(employees: DataFrame) -> DataFrame:
     """Depth of every employee below the top of their chain, and that top; NULL on cycles."""
-    p = chain_pointers(employees)
-    return p.select("employee_id",
-                    F.when(F.col("terminal"), F.col("dist")).cast("int").alias("level"),
-                    F.when(F.col("terminal"), F.col("ptr")).alias("top_id"))
-
+    chains = climb(manager_edges(employees))
+    return (chains.levels.unionByName(chains.looping.select("employee_id"), allowMissingColumns=True)
+            .select("employee_id", F.col("level").cast("int").alias("level"), "top_id"))
 
-def _cycle_members(employees: DataFrame, pointers: DataFrame) -> DataFrame:
-    """Employees on a cycle: the pointer targets of non-terminal chains."""
-    return (pointers.where(~F.col("terminal")).select(F.col("ptr").alias("employee_id")).distinct())
 
+def _cycle_members(chains: Chains) -> DataFrame:
+    """Employees on a cycle.
 
-def reporting_cycles(employees: DataFrame, max_rounds: int = 64) -> DataFrame:
+    Only employees that someone points at can be on one.  The others are
+    dropped and the pointers doubled until everyone left is pointed at.
+    """
+    ring, size = chains.looping, chains.loops
+    while size:
+        kept = _pin(ring.join(ring.select(F.col("ptr").alias("employee_id")).distinct(), "employee_id", "left_semi"))
+        before, size = size, kept.count()
+        if size == before:
+            return kept.select("employee_id")
+        hop = kept.select(F.col("employee_id").alias("ptr"), F.col("ptr").alias("_next"))
+        ring = _pin(_look_up(kept, "ptr", hop).select("employee_id", F.col("_next").alias("ptr")))
+    return ring.select("employee_id")
+
+
+def reporting_cycles(employees: DataFrame) -> DataFrame:
     """Employees whose chain of managers returns to themselves, with cycle id and length.
 
     The cycle id (smallest member) is found by min-label doubling around
     the cycle: after k rounds each member knows the minimum of the next
     2^k members, which covers the cycle once 2^k reaches its length.
     """
-    return _cycles(employees, chain_pointers(employees, max_rounds), max_rounds)
+    edges = _pin(manager_edges(employees))
+    return _cycles(edges, _cycle_members(climb(edges)))
 
 
-def _cycles(employees: DataFrame, pointers: DataFrame, max_rounds: int = 64) -> DataFrame:
-    members = _cycle_members(employees, pointers)
-    edges = manager_edges(employees)
+def _cycles(edges: DataFrame, members: DataFrame) -> DataFrame:
     ring = _pin(members.join(edges, "employee_id")
                 .select("employee_id", F.col("next_id").alias("ptr"),
                         F.least("employee_id", "next_id").alias("label")))
-    for _ in range(max_rounds):
+    changed = ring.limit(1).count()
+    while changed:
         hop = ring.select(F.col("employee_id").alias("ptr"), F.col("ptr").alias("_ptr2"),
                           F.col("label").alias("_label2"))
-        nxt = _pin(ring.join(hop, "ptr")
-                   .select("employee_id", F.col("_ptr2").alias("ptr"),
-                           F.least("label", "_label2").alias("label")))
-        changed = (nxt.join(ring.select("employee_id", F.col("label").alias("_old")), "employee_id")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        ring = nxt
-        if changed == 0:
-            break
+        ring = _pin(ring.join(hop, "ptr")
+                    .select("employee_id", F.col("_ptr2").alias("ptr"), F.least("label", "_label2").alias("label"),
+                            (F.col("_label2") < F.col("label")).alias("_changed")))
+        changed = ring.where("_changed").limit(1).count()
     sizes = ring.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("cycle_length"))
     return (ring.join(sizes, "label")
             .select("employee_id", F.col("label").alias("cycle_id"), "cycle_length"))
 
 
-def subtree_headcount(employees: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def _added(parts: list[DataFrame], nobody: DataFrame) -> DataFrame:
+    """(employee_id, tree_size): the sum of all parts per employee."""
+    rows = nobody.select("employee_id", F.lit(0).cast("long").alias("size")).limit(0)
+    for part in parts:
+        rows = rows.unionByName(part)
+    return rows.groupBy("employee_id").agg(F.sum("size").alias("tree_size"))
+
+
+def subtree_headcount(employees: DataFrame) -> DataFrame:
     """Direct reports and everyone below at any depth, for every employee who manages someone.
 
-    Chains that end in a cycle are anchored at the cycle member they reach;
-    trees hanging below anchors are summed level by level from the deepest
-    employees upwards.  A cycle member counts all other members of its
+    Chains that run into a cycle are climbed a second time with the cycle's
+    members as their tops.  A cycle member counts all other members of its
     cycle plus everything hanging below any member.
     """
-    edges = manager_edges(employees)
-    pointers = chain_pointers(employees)
-    members = _cycle_members(employees, pointers).withColumn("_on_cycle", F.lit(True))
-    # Depth below the anchor (chain tops and cycle members are anchors at depth 0).  Chains that
-    # end at a top already have it from the first pass; only chains running into a cycle (usually
-    # a handful of employees) need a second doubling pass to find their first cycle member.
-    to_top = pointers.where(F.col("terminal")).select("employee_id", F.col("dist").alias("depth"))
-    cycle_bound = edges.join(pointers.where(~F.col("terminal")).select("employee_id"), "employee_id")
-    to_cycle = _anchor_depths(cycle_bound, members).select("employee_id", "depth")
-    anchored = _pin(edges.join(to_top.unionByName(to_cycle), "employee_id")
-                    .select("employee_id", "next_id", "depth"))
-    max_depth = anchored.agg(F.max("depth")).first()[0] or 0
-    below = None  # (employee_id, size) of employees at the current depth
-    totals = []
-    for depth in range(max_depth, 0, -1):
-        level = anchored.where(F.col("depth") == depth).select("employee_id", "next_id")
-        if below is not None:
-            level = level.join(below, "employee_id", "left")
-        else:
-            level = level.withColumn("size", F.lit(0).cast("long"))
-        up = _pin(level.groupBy(F.col("next_id").alias("employee_id"))
-                  .agg(F.sum(F.coalesce(F.col("size"), F.lit(0)) + 1).alias("size")))
-        totals.append(up)
-        below = up.select("employee_id", "size")
-        if max_depth - depth > max_rounds:
-            raise RuntimeError("management chain deeper than max_rounds")
-    tree = None
-    for t in totals:
-        tree = t if tree is None else tree.unionByName(t)
-    spark = employees.sparkSession
-    if tree is None:
-        tree = spark.createDataFrame([], "employee_id long, size long")
-    tree = tree.groupBy("employee_id").agg(F.sum("size").alias("tree_size"))
-    # Cycle members: all members of the cycle and all trees hanging from them, minus self.
-    cycles = _cycles(employees, pointers)
-    cycle_totals = (cycles.join(tree, "employee_id", "left")
-                    .groupBy("cycle_id")
-                    .agg(F.sum(F.coalesce(F.col("tree_size"), F.lit(0)) + 1).alias("_all")))
-    on_cycle = (cycles.join(cycle_totals, "cycle_id")
-                .select("employee_id", (F.col("_all") - 1).alias("_cycle_total")))
-    direct = (employees.select(F.col("manager_id").alias("employee_id"))
-              .join(edges.select("employee_id"), "employee_id")
-              .groupBy("employee_id").agg(F.count(F.lit(1)).alias("direct_reports")))
+    edges = _pin(manager_edges(employees))
+    chains = climb(edges)
+    tree = _added(chains.reports, edges)
+    direct = (employees.groupBy(F.col("manager_id").alias("employee_id")).agg(F.count(F.lit(1)).alias("direct_reports"))
+              .join(edges.select("employee_id"), "employee_id"))
+    if not chains.loops:
+        return (direct.join(tree, "employee_id")
+                .select(F.col("employee_id").alias("manager_id"), "direct_reports", F.col("tree_size").alias("total_reports")))
+    members = _pin(_cycle_members(chains))
+    cut = (edges.join(chains.looping.select("employee_id"), "employee_id")
+           .join(members.withColumn("_on_cycle", F.lit(True)), "employee_id", "left")
+           .select("employee_id", F.when(F.col("_on_cycle").isNull(), F.col("next_id")).alias("next_id")))
+    hanging = _added(climb(cut).reports, edges)
+    tree = tree.join(chains.looping, "employee_id", "left_anti").unionByName(hanging)
+    cycles = _cycles(edges, members).join(hanging, "employee_id", "left")
+    totals = cycles.groupBy("cycle_id").agg(F.sum(F.coalesce("tree_size", F.lit(0)) + 1).alias("_all"))
+    on_cycle = cycles.join(totals, "cycle_id").select("employee_id", (F.col("_all") - 1).alias("_others"))
     return (direct.join(tree, "employee_id", "left").join(on_cycle, "employee_id", "left")
             .select(F.col("employee_id").alias("manager_id"), "direct_reports",
-                    F.coalesce(F.col("_cycle_total"), F.col("tree_size"), F.lit(0))
-                    .cast("long").alias("total_reports")))
-
-
-def _anchor_depths(edges: DataFrame, members: DataFrame) -> DataFrame:
-    """(employee_id, next_id, depth): links and distance to the first anchor on the chain.
-
-    Anchors (chain tops and cycle members) have depth 0 and no link.
-    Computed by pointer doubling with anchors as fixed points.
-    """
-    e = (edges.join(members, "employee_id", "left")
-         .select("employee_id",
-                 F.when(F.col("_on_cycle").isNull(), F.col("next_id")).alias("next_id")))
-    state = _pin(e.select("employee_id", "next_id",
-                          F.coalesce("next_id", "employee_id").alias("ptr"),
-                          F.when(F.col("next_id").isNull(), 0).otherwise(1).cast("long").alias("depth")))
-    while True:
-        hop = state.select(F.col("employee_id").alias("ptr"), F.col("ptr").alias("_p2"),
-                           F.col("depth").alias("_d2"))
-        nxt = _pin(state.join(hop, "ptr")
-                   .select("employee_id", "next_id", F.col("_p2").alias("ptr"),
-                           (F.col("depth") + F.col("_d2")).alias("depth")))
-        moved = (nxt.join(state.select("employee_id", F.col("ptr").alias("_old")), "employee_id")
-                 .where(F.col("ptr") != F.col("_old")).limit(1).count())
-        state = nxt
-        if moved == 0:
-            return state.select("employee_id", "next_id", "depth")
+                    F.coalesce("_others", "tree_size", F.lit(0)).cast("long").alias("total_reports")))

@@ -174,12 +174,35 @@ def bonus_audit_sample(spark: SparkSession, root: str, seed: int = 42) -> DataFr
     return bon.bonus_audit_sample(Warehouse(spark, root).bonuses, seed=seed)
 
 
+def suspected_double_payments(spark: SparkSession, root: str, max_days: int = 30) -> DataFrame:
+    return bon.suspected_double_payments(Warehouse(spark, root).bonuses, max_days)
+
+
+def bonus_by_job_held(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return bon.bonus_by_job_held(w.bonuses, w.job_history)
+
+
+def pay_equity_by_job(spark: SparkSession, root: str) -> DataFrame:
+    return comp.pay_equity_by_job(Warehouse(spark, root).employees)
+
+
 # --- training ---------------------------------------------------------------
 
 def course_stats(spark: SparkSession, root: str) -> DataFrame:
     return trn.course_stats(Warehouse(spark, root).training_scores)
 
 
+def rating_around_training(spark: SparkSession, root: str) -> DataFrame:
+    w = Warehouse(spark, root)
+    return trn.rating_around_training(w.training_scores, w.bonuses)
+
+
+def course_recommendations(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    w = Warehouse(spark, root)
+    return trn.course_recommendations(w.employees, w.training_scores, k)
+
+
 def department_training(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     return trn.department_training(w.training_scores, w.employees)

@@ -17,6 +17,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,25 @@ def _source(spark: SparkSession, landing: str, schema, max_files_per_trigger: in
     return reader.parquet(landing)
 
 
+def _exists(read, path: str) -> bool:
+    try:
+        read(path)
+    except AnalysisException:
+        return False
+    return True
+
+
+def _refuse_lost_progress(spark: SparkSession, checkpoint: str, *targets: str) -> None:
+    """Raise if a target holds rows but the checkpoint knows nothing of them.
+
+    Batches would be numbered from 0 again and be taken for ones already applied.
+    """
+    if not _exists(spark.read.text, f"{checkpoint}/metadata"):
+        for target in targets:
+            if _exists(spark.read.parquet, target):
+                raise ValueError(f"{target} was filled with another checkpoint than {checkpoint}")
+
+
 def _run(writer, available_now: bool):
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
@@ -57,6 +77,7 @@ def ingest_bonus_stream(spark: SparkSession, landing: str, target: str, checkpoi
     lost; the state grows with the feed.  With ``watermark_delay``, old keys
     are dropped, and so are rows that arrive later than that.
     """
+    _refuse_lost_progress(spark, checkpoint, target)
     rows = _deduplicated(_source(spark, landing, BONUSES, max_files_per_trigger),
                          BONUS_COLUMNS, watermark_delay)
     writer = (rows.select(*BONUS_COLUMNS).writeStream.format("parquet")
@@ -70,6 +91,7 @@ def ingest_training_stream(spark: SparkSession, landing: str, employees: DataFra
                            watermark_delay: str | None = None,
                            max_files_per_trigger: int | None = None, available_now: bool = True):
     """Deduplicate the training feed and append accepted and quarantined rows to two tables."""
+    _refuse_lost_progress(spark, checkpoint, accepted, quarantine)
     rows = _deduplicated(_source(spark, landing, TRAINING_SCORES, max_files_per_trigger),
                          TRAINING_COLUMNS, watermark_delay)
 
@@ -102,6 +124,7 @@ def maintain_bonus_monthly_totals(spark: SparkSession, landing: str, target: str
     its month: the totals live in the state store keyed by (employee,
     month), and the changed keys are merged into the snapshot table.
     """
+    _refuse_lost_progress(spark, checkpoint, f"{target}/_commits")
     rows = _deduplicated(_source(spark, landing, BONUSES, max_files_per_trigger),
                          BONUS_COLUMNS, watermark_delay)
     totals = (rows.where(F.col("employee_id").isNotNull() & F.col("bonus_date").isNotNull())
@@ -127,6 +150,7 @@ def maintain_top_performers(spark: SparkSession, bonus_landing: str, training_la
     micro-batch only the employees whose sums changed are re-scored and
     merged into ``target`` by ``employee_id``.
     """
+    _refuse_lost_progress(spark, checkpoint, f"{target}/_commits")
     bonus = (_source(spark, bonus_landing, BONUSES, max_files_per_trigger)
              .where(F.col("employee_id").isNotNull())
              .select("employee_id", F.lit(1).alias("b_rows"),

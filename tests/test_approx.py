@@ -67,6 +67,13 @@ def test_audit_sample_rates_and_determinism(spark):
     s1 = bon.bonus_audit_sample(b, seed=7)
     s2 = bon.bonus_audit_sample(b, seed=7)
     assert sorted(map(tuple, s1.collect())) == sorted(map(tuple, s2.collect()))
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        other_splits = bon.bonus_audit_sample(read_table(spark, _root(), "bonuses"), seed=7)
+        assert sorted(map(repr, other_splits.collect())) == sorted(map(repr, s1.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     assert s1.exceptAll(b).count() == 0
     big = F.col("bonus_amount") >= 20000
     for cond, rate in [(big, 0.1), (~big | F.col("bonus_amount").isNull(), 0.01)]:

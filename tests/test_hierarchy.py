@@ -59,3 +59,27 @@ def test_subtree_headcount(spark):
                 below.add(e)
         expected[m] = (direct, len(below))
     assert got == expected
+
+
+def test_chains_of_any_depth(spark):
+    """A chain of 20,000 employees with 100 more under its last member."""
+    people = spark.range(1, 20_101).selectExpr(
+        "id as employee_id", "case when id = 1 then null when id <= 20000 then id - 1 else 20000 end as manager_id")
+    chains = org.climb(org.manager_edges(people))
+    levels = {r.employee_id: (r.level, r.top_id) for r in chains.levels.where(
+        "employee_id in (1, 20000, 20100)").collect()}
+    assert levels == {1: (0, 1), 20_000: (19_999, 1), 20_100: (20_000, 1)}
+    assert len(chains.reports) == 15 and chains.loops == 0  # log2 of the depth
+    total: dict[int, int] = {}
+    for part in chains.reports:
+        for row in part.where("employee_id in (1, 10000, 20000)").collect():
+            total[row.employee_id] = total.get(row.employee_id, 0) + row.size
+    assert total == {1: 20_099, 10_000: 10_100, 20_000: 100}
+
+
+def test_long_tail_into_a_cycle(spark):
+    people = spark.range(1, 301).selectExpr(
+        "id as employee_id", "case when id = 1 then 3 else id - 1 end as manager_id")
+    assert {r.employee_id for r in org.reporting_cycles(people).collect()} == {1, 2, 3}
+    total = {r.manager_id: r.total_reports for r in org.subtree_headcount(people).collect()}
+    assert (total[1], total[3], total[4], total[299]) == (299, 299, 296, 1)

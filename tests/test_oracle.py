@@ -16,6 +16,11 @@ from tests.conftest import data_root
 from tests.oracle import assert_same
 
 CASES = {
+    "pay_equity_by_job": (A.pay_equity_by_job, compensation.PAY_EQUITY_BY_JOB_SQL),
+    "suspected_double_payments": (A.suspected_double_payments, bonuses.SUSPECTED_DOUBLE_PAYMENTS_SQL),
+    "bonus_by_job_held": (A.bonus_by_job_held, bonuses.BONUS_BY_JOB_HELD_SQL),
+    "rating_around_training": (A.rating_around_training, training.RATING_AROUND_TRAINING_SQL),
+    "course_recommendations": (A.course_recommendations, training.COURSE_RECOMMENDATIONS_SQL),
     "compensation_analysis": (A.compensation_analysis, compensation.COMPENSATION_ANALYSIS_SQL),
     "top_performers": (A.top_performers, performance.TOP_PERFORMERS_SQL),
     "job_switches": (A.job_switches, history.JOB_SWITCHES_SQL),
