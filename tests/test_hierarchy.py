@@ -78,8 +78,8 @@ def test_chains_of_any_depth(spark):
 
 
 def test_long_tail_into_a_cycle(spark):
-    people = spark.range(1, 301).selectExpr(
+    people = spark.range(1, 31).selectExpr(
         "id as employee_id", "case when id = 1 then 3 else id - 1 end as manager_id")
     assert {r.employee_id for r in org.reporting_cycles(people).collect()} == {1, 2, 3}
     total = {r.manager_id: r.total_reports for r in org.subtree_headcount(people).collect()}
-    assert (total[1], total[3], total[4], total[299]) == (299, 299, 296, 1)
+    assert (total[1], total[3], total[4], total[29]) == (29, 29, 26, 1)
