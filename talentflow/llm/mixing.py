@@ -94,8 +94,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     one row each time the mix takes a document; within a shard, documents
     follow ``place``.  Sources in code point order, null last, weigh as in
     ``cycle``, repeated, and share the total size; none is taken more than
-    ``most_copies`` times.  Null texts have size 0.  ``key`` is the id, which
-    must be unique; the same input and seed give the same mix.
+    ``most_copies`` times.  Null texts have size 0; documents without words are
+    not drawn.  ``key`` is the id; rows that repeat one are drawn on their own.
+    The same input and seed give the same mix.
 
     The driver holds one row per source, nothing per document or block.
     """
@@ -141,7 +142,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             yield part.assign(shard=[tree.shard(s, p) for s, p in zip(part["source_no"], part["position"])])
 
     dealt = draws.mapInPandas(deal, draws.schema.simpleString()[len("struct<"):-1] + ",shard:bigint").drop("position")
-    copies = rows.select("key", "size", "source_no", "block").join(dealt, ["source_no", "block"]).select(
+    copies = rows.where("size > 0").select("key", "size", "source_no", "block").join(dealt, ["source_no", "block"]).select(
         "key", "size", "source_no", "copy", "shard", "words", "room",
         F.xxhash64(F.lit(seed), "key", "copy").alias("order"))
     whole = copies.where("words <= room")
@@ -153,23 +154,29 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def taken_sizes(documents: DataFrame, draws: DataFrame) -> DataFrame:
-    """(key, size, source_size, target, taken) per document; ``taken`` counts repeats."""
+    """(key, size, source_size, target, taken) per document; ``taken`` counts repeats.
+
+    Rows that repeat an id count as one document of their total size.
+    """
     none = F.lit(None)
     every = documents.select("*", F.lit(0).cast("long").alias("taken")).unionByName(
         draws.select("key", none.cast("long").alias("size"), none.cast("long").alias("source_size"),
                      none.cast("double").alias("target"), F.col("size").alias("taken")))
-    return every.groupBy("key").agg(*[F.max(c).alias(c) for c in ("size", "source_size", "target")],
-                                    F.sum("taken").alias("taken"))
+    return every.groupBy("key").agg(F.sum("size").alias("size"), F.max("source_size").alias("source_size"),
+                                    F.max("target").alias("target"), F.sum("taken").alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     source_col: str = "source", **options) -> DataFrame:
     """The mix itself: rows of ``docs``, repeated as drawn, in random order within their shard.
 
-    Documents without words carry no weight in a mix and are not drawn.
+    Documents without words carry no weight in a mix and are not drawn.  Rows
+    that repeat an id are taken together, each at most as often as a source may
+    be repeated; rows without an id count as sharing one.
     """
     _, draws = mix_sources(docs, id_col, text_col, source_col, **options)
-    drawn = draws.select(F.col("key").alias("_key"), F.col("shard").alias("_shard"), F.col("place").alias("_place"))
-    return (docs.join(drawn, docs[id_col] == drawn["_key"])
+    drawn = draws.groupBy(F.col("key").alias("_key"), F.col("copy").alias("_copy")).agg(
+        F.min("shard").alias("_shard"), F.min("place").alias("_place"))
+    return (docs.join(drawn, docs[id_col].eqNullSafe(drawn["_key"]))
             .repartition("_shard").sortWithinPartitions("_shard", "_place")
-            .drop("_key", "_shard", "_place"))
+            .drop("_key", "_copy", "_shard", "_place"))

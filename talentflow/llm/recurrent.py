@@ -304,8 +304,9 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     Tokens are the words with A-Z in lower case and one closing token.
     ``base_score`` adds log10((c + 0.5) / (N + 0.5 (V + 1))) over the tokens,
     with their count c, all N and different V tokens in the training rows.
-    ``score`` is the network's.  A null text has the closing token only; ids
-    must be unique.  Without training rows, nothing is known.
+    ``score`` is the network's.  A null text has the closing token only; rows
+    that repeat an id are scored on their own.  Without training rows, nothing
+    is known.
     """
     split = docs.withColumn("_held_out", F.coalesce(held_out, F.lit(False)))
     training = split.where(~F.col("_held_out"))
@@ -346,16 +347,17 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
 
     read = settled(split.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary"), "_held_out")
                    .mapInArrow(batches, f"id {id_type}, held_out boolean, n_tokens long, n_known long, base double, "
-                                        "score double, rare array<binary>"))
-    looked_up = (read.select("id", F.explode("rare").alias("word")).join(rest, "word")
-                 .select("id", F.lit(1).cast("long").alias("n"), (F.log10(F.col("count") + 0.5) - HALF).alias("more")))
-    scored = read.select("id", "held_out", "n_tokens", "n_known", "base", "score")
+                                        "score double, rare array<binary>")
+                   .withColumn("row", F.monotonically_increasing_id()))
+    looked_up = (read.select("row", "id", F.explode("rare").alias("word")).join(rest, "word")
+                 .select("row", "id", F.lit(1).cast("long").alias("n"), (F.log10(F.col("count") + 0.5) - HALF).alias("more")))
+    scored = read.select("row", "id", "held_out", "n_tokens", "n_known", "base", "score")
     none = F.lit(None)
     parts = scored.unionByName(looked_up.select(
-        "id", none.cast("boolean").alias("held_out"), none.cast("long").alias("n_tokens"),
+        "row", "id", none.cast("boolean").alias("held_out"), none.cast("long").alias("n_tokens"),
         F.col("n").alias("n_known"), F.col("more").alias("base"), F.col("more").alias("score")))
     normalizer = math.log10(total + 0.5 * (different + 1))
-    return (parts.groupBy("id")
+    return (parts.groupBy("row", "id")
             .agg(F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
                  F.sum("n_known").alias("n_known"), F.sum("base").alias("base"), F.sum("score").alias("score"))
             .select("id", "held_out", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"),

@@ -66,18 +66,19 @@ def record_bytes(key: str, target: str | None, payload: bytes, digest: str, refe
 
 
 def with_revisits(pages: DataFrame, id_col: str, payload_col: str, least_bytes: int = 0) -> DataFrame:
-    """(id, digest, refers_to): of equal payloads the one with the largest id is kept, others refer to it.
+    """(id, digest, refers_to), one row for each different id and payload.
 
+    Of equal payloads the one with the largest id is kept, others refer to it.
     Payloads shorter than ``least_bytes`` never refer to others; nulls are empty.
     """
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     hashed = settled(pages.select(F.col(id_col).alias("id"), F.sha1(payload).alias("digest"),
-                                  F.length(payload).alias("size")))
+                                  F.length(payload).alias("size")).distinct())
     kept = settled(hashed.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.max("id").alias("kept")))
     # Both sides are stored, so a payload shared by very many pages can be split over tasks.
     return (hashed.join(kept, "digest", "left")
-            .select("id", F.when((F.col("size") >= least_bytes) & (F.col("id") != F.col("kept")), F.col("kept"))
-                    .alias("refers_to")))
+            .select("id", "digest", F.when((F.col("size") >= least_bytes) & (F.col("id") != F.col("kept")),
+                                           F.col("kept")).alias("refers_to")))
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
@@ -86,12 +87,15 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     Each task writes a file of its own under a new name, and only files of
     tasks that finished are returned, so repeated tasks do no harm.  Rows
-    without an id are left out, as records need one; ids must be unique.
+    without an id are left out, as records need one; rows that repeat an id
+    are records of their own.
     """
     links = with_revisits(pages, id_col, payload_col, least_bytes)
     rows = (pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"),
                          F.col(payload_col).cast("binary").alias("payload"))
-            .join(links, "id").select(F.col("id").cast("string"), "url", "payload", F.col("refers_to").cast("string")))
+            .withColumn("digest", F.sha1(F.coalesce("payload", F.lit(b""))))
+            .join(links, ["id", "digest"])
+            .select(F.col("id").cast("string"), "url", "payload", F.col("refers_to").cast("string")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open(folder)

@@ -50,3 +50,14 @@ def test_odd_documents(spark, odd_docs, no_docs):
         i: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in texts.items()}
     assert mixing.taken_sizes(*mixing.mix_sources(no_docs)).count() == 0
     assert mixing.mixed_documents(no_docs).count() == 0
+
+
+def test_repeated_and_missing_ids(spark):
+    docs = spark.createDataFrame([(1, "a b", "s"), (1, "a b", "s"), (1, "c", "t"), (None, "d e f", "t"), (2, "", "s")],
+                                 "doc_id long, text string, source string")
+    found = {r["key"]: r for r in mixing.taken_sizes(*mixing.mix_sources(docs)).collect()}
+    assert {key: r["size"] for key, r in found.items()} == {1: 5, None: 3, 2: 0}
+    assert all(r["taken"] <= 3 * r["size"] for r in found.values())
+    mix = [tuple(r) for r in mixing.mixed_documents(docs).collect()]
+    assert mix and max(mix.count(row) for row in set(mix)) <= 2 * 3 and (2, "", "s") not in mix
+    assert (None, "d e f", "t") in mix or found[None]["taken"] == 0

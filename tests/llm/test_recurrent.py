@@ -76,3 +76,9 @@ def test_network_beats_counts_on_held_out_documents(spark, sf001):
     assert all(r.base_score == pytest.approx(truth[r.id][3]) and r.n_known == truth[r.id][1] for r in found.collect())
     own, base = found.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert own > base
+
+
+def test_rows_that_repeat_an_id_are_scored_on_their_own(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a"), (1, None)], "doc_id long, text string")
+    found = recurrent.score_documents(docs, F.lit(False), common_words=1).collect()
+    assert sorted((r.id or 0, r.n_tokens, r.n_known) for r in found) == [(0, 2, 2), (1, 1, 1), (1, 3, 3), (1, 3, 3)]

@@ -52,3 +52,11 @@ def test_false_magic_is_skipped_and_each_record_has_one_owner():
         found = [r for start in range(0, len(data), step)
                  for r in warc.records_in_range(io.BytesIO(data), len(data), start, min(len(data), start + step))]
         assert found == [gzip.decompress(r) for r in records]
+
+
+def test_repeated_ids_are_records_of_their_own(spark):
+    pages = spark.createDataFrame([(1, "u", "a"), (1, "u", "a"), (1, "u", "b"), (2, "u", "b"), (None, "u", "c")],
+                                  "page_id long, url string, html string")
+    records = warc.read_archives(warc.write_archives(pages, scratch_path(spark, "warc-test")))
+    found = sorted((r.record_id[-1], r.record_type, r.payload and bytes(r.payload)) for r in records.collect())
+    assert found == [("1", "response", b"a"), ("1", "response", b"a"), ("1", "revisit", None), ("2", "response", b"b")]
