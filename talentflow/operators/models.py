@@ -15,11 +15,12 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentflow.functions.dates import as_of_column, iso_date
 from talentflow.functions.pay import total_comp
+from talentflow.functions.ratings import rating_points
 from talentflow.operators.history import assignment_periods, job_switches, overlap_groups
 from talentflow.operators.performance import bonus_summary, training_summary
 from talentflow.sources.workspace import checkpoint_root
@@ -102,46 +103,85 @@ def employee_features(employees: DataFrame, bonuses: DataFrame, training: DataFr
 
 ATTRITION_FEATURES = ["total_comp", "pay_missing", "performance_score", "no_bonus", "total_bonus",
                       "avg_training_score", "no_training", "tenure_years", "job_switches",
-                      "total_overlaps"]
+                      "total_overlaps", "months_in_job", "months_since_bonus", "recent_rating",
+                      "months_since_training"]
 
 
-def leaver_labels(history: DataFrame, as_of=None) -> DataFrame:
-    """1 for employees whose every assignment has ended by ``as_of``, else 0."""
-    per = (assignment_periods(history).groupBy("employee_id")
-           .agg(F.count(F.lit(1)).alias("_n"), F.count("end_day").alias("_ended"),
-                F.max("end_day").alias("_last")))
-    left = (F.col("_n") == F.col("_ended")) & (F.col("_last") <= as_of_column(as_of))
-    return per.select("employee_id", left.cast("double").alias("left"))
+def _known_on(day, bonuses: DataFrame, training: DataFrame, history: DataFrame):
+    """The feeds and the assignment history as they stood on a day; later ends count as open."""
+    ends_later = iso_date("end_date") > day
+    return (bonuses.where(F.col("bonus_date") <= day), training.where(iso_date("training_date") <= day),
+            history.where(iso_date("start_date") <= day)
+            .withColumn("end_date", F.when(ends_later, F.lit(None)).otherwise(F.col("end_date"))))
+
+
+def attrition_features(employees: DataFrame, bonuses: DataFrame, training: DataFrame,
+                       history: DataFrame, day) -> DataFrame:
+    """Features of everyone employed on ``day``, from feed and history rows dated up to then.
+
+    Pay comes from the employee master, which keeps no earlier values.
+    """
+    day = as_of_column(day)
+    bonuses, training, history = _known_on(day, bonuses, training, history)
+    employed = (assignment_periods(history).groupBy("employee_id")
+                .agg(F.max("start_day").alias("_job_start"), F.count_if(F.col("end_day").isNull()).alias("_open"))
+                .where("_open > 0"))
+    year_ago = F.add_months(day, -12)
+    awards = bonuses.groupBy("employee_id").agg(
+        F.max("bonus_date").alias("_last_bonus"),
+        F.avg(F.when(F.col("bonus_date") > year_ago, rating_points("performance_rating"))).alias("_recent"))
+    courses = training.groupBy("employee_id").agg(F.max(iso_date("training_date")).alias("_last_course"))
+
+    def months_since(c: str) -> Column:
+        return F.coalesce(F.months_between(day, c), F.lit(120.0))
+
+    return (employee_features(employees, bonuses, training, history, day)
+            .join(employed, "employee_id").join(awards, "employee_id", "left").join(courses, "employee_id", "left")
+            .withColumns({"months_in_job": months_since("_job_start"), "months_since_bonus": months_since("_last_bonus"),
+                          "recent_rating": F.coalesce("_recent", "performance_score"),
+                          "months_since_training": months_since("_last_course")})
+            .select("employee_id", *ATTRITION_FEATURES))
+
+
+def leave_dates(history: DataFrame) -> DataFrame:
+    """(employee_id, left_on): the end of the last assignment; null while any is open."""
+    return (assignment_periods(history).groupBy("employee_id")
+            .agg(F.when(F.count_if(F.col("end_day").isNull()) == 0, F.max("end_day")).alias("left_on")))
 
 
 def attrition_model(employees: DataFrame, bonuses: DataFrame, training: DataFrame,
-                    history: DataFrame, as_of=None, holdout_share: float = 0.2,
+                    history: DataFrame, as_of=None, months: int = 12, holdout_share: float = 0.2,
                     seed: int = 7):
-    """Logistic model of leaving; returns ``(scores, model, holdout_auc)``.
-
-    Employees are split into training and held-out sets by a hash of the
-    employee id (stable across runs and retries).  ``scores`` has, per
-    employee with history, the label, the leave probability and whether
-    the row was held out; ``holdout_auc`` is the area under the ROC curve
-    on the held-out employees.
+    """Predict who will leave in the next ``months``; returns ``(scores, model, holdout_auc)``.
+
+    The model learns from everyone employed ``months`` before ``as_of``: what
+    was known then, and whether they had left by ``as_of``.  It is applied to
+    everyone employed on ``as_of``; ``scores`` has their employee_id,
+    leave_probability and risk_decile (1: most likely to leave).
+    ``holdout_auc`` is the area under the ROC curve on employees held out from
+    training by a hash of their id, which is stable across runs and retries.
     """
-    data = _materialise(employee_features(employees, bonuses, training, history, as_of)
-                        .join(leaver_labels(history, as_of), "employee_id")
-                        .withColumn("held_out",
-                                    F.pmod(F.xxhash64("employee_id", F.lit(seed)), F.lit(1000))
-                                    < int(holdout_share * 1000)))
+    today = as_of_column(as_of)
+    past = F.add_months(today, -months)
+    held_out = F.pmod(F.xxhash64("employee_id", F.lit(seed)), F.lit(1000)) < int(holdout_share * 1000)
+    data = _materialise(attrition_features(employees, bonuses, training, history, past)
+                        .join(leave_dates(history), "employee_id")
+                        .withColumn("left", F.coalesce(F.col("left_on") <= today, F.lit(False)).cast("double"))
+                        .withColumn("held_out", held_out))
     assembler = VectorAssembler(inputCols=ATTRITION_FEATURES, outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="left", maxIter=50, regParam=0.01)
     model = Pipeline(stages=[assembler, scaler, lr]).fit(data.where(~F.col("held_out")))
-    scored = model.transform(data)
     auc = BinaryClassificationEvaluator(labelCol="left", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC") \
-        .evaluate(scored.where(F.col("held_out")))
-    scores = scored.select("employee_id", F.col("left").cast("int").alias("left"),
-                           vector_to_array("probability")[1].alias("leave_probability"),
-                           F.col("prediction").cast("int").alias("predicted_left"), "held_out")
-    return scores, model, auc
+        .evaluate(model.transform(data.where(F.col("held_out"))))
+    now = _materialise(model.transform(attrition_features(employees, bonuses, training, history, today))
+                       .select("employee_id", vector_to_array("probability")[1].alias("leave_probability")))
+    cuts = now.agg(F.percentile_approx("leave_probability", [i / 10 for i in range(9, 0, -1)])).first()[0] or []
+    decile = F.lit(1)
+    for cut in cuts:
+        decile = decile + (F.col("leave_probability") < cut).cast("int")
+    return now.withColumn("risk_decile", decile), model, auc
 
 
 SEGMENT_FEATURES = ["performance_score", "avg_training_score", "tenure_years", "job_switches"]
