@@ -132,7 +132,7 @@ def maintain_bonus_monthly_totals(spark: SparkSession, landing: str, target: str
               .agg(F.count(F.lit(1)).alias("awards"), F.sum("bonus_amount").alias("total_bonus")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        snapshots.upsert(batch, target, ["employee_id", "award_month"], batch_id)
+        snapshots.upsert(batch, target, ["employee_id", "award_month"], batch_id, bucket_by=["award_month"])
 
     writer = (totals.writeStream.foreachBatch(merge).outputMode("update")
               .option("checkpointLocation", checkpoint))

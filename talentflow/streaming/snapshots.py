@@ -1,14 +1,13 @@
-"""Keyed tables updated after every micro-batch.
+"""Keyed tables updated in part after every micro-batch.
 
-A snapshot table lives in a folder with one complete version per applied
-micro-batch (``version=<batch id>``) and a small commit log (``_commits``)
-that gains one row per version once that version is fully written.
-Applying a batch writes the next version as the newest committed one with
-the batch's keys replaced, then appends the commit row; a replayed batch
-finds its version committed and does nothing, which makes the update
-idempotent under the at-least-once delivery of ``foreachBatch``.  A version
-left half-written by a crash is never committed, never read, and is
-rewritten by the replay.  Readers take the newest committed version.
+Rows of a snapshot table are dealt into buckets.  Applying a batch rewrites
+only the buckets that hold its keys, under ``version=<batch id>``, and then
+adds one row per rewritten bucket to a small commit log (``_commits``).  All
+other buckets keep their files.  A replayed batch finds its version committed
+and does nothing, which makes the update idempotent under the at-least-once
+delivery of ``foreachBatch``.  A version left half-written by a crash is never
+committed, never read, and is rewritten by the replay.  Readers take the
+newest committed version of each bucket.
 """
 
 from __future__ import annotations
@@ -17,6 +16,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BUCKET = "key_bucket"
+NO_ROWS = -1
+
 
 def _commits(spark: SparkSession, root: str) -> DataFrame | None:
     try:
@@ -25,14 +27,15 @@ def _commits(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """Newest committed version (optionally only those below ``below``), or None."""
+def bucket_paths(spark: SparkSession, root: str, below: int | None = None) -> dict[int, str]:
+    """Folder of the newest committed version of each bucket (optionally only of versions below ``below``)."""
     log = _commits(spark, root)
     if log is None:
-        return None
+        return {}
     if below is not None:
         log = log.where(F.col("version") < below)
-    return log.agg(F.max("version")).first()[0]
+    newest = log.where(F.col("bucket").isNotNull()).groupBy("bucket").agg(F.max("version").alias("version"))
+    return {r.bucket: f"{root}/version={r.version}/{BUCKET}={r.bucket}" for r in newest.collect()}
 
 
 def is_committed(spark: SparkSession, root: str, version: int) -> bool:
@@ -41,25 +44,40 @@ def is_committed(spark: SparkSession, root: str, version: int) -> bool:
 
 
 def read_snapshot(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """The newest committed version, or None (or an empty frame of ``schema``) when there is none."""
-    version = latest_version(spark, root)
-    if version is None:
+    """The table as last committed, or None (or an empty frame of ``schema``) when there is none."""
+    paths = bucket_paths(spark, root)
+    if not paths:
         return None if schema is None else spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{root}/version={version}")
+    return spark.read.parquet(*paths.values())
+
 
+def upsert(batch: DataFrame, root: str, keys, version: int, bucket_by=None, buckets: int = 256) -> None:
+    """Replace the rows of ``batch``'s keys and commit that as version ``version``.
 
-def upsert(batch: DataFrame, root: str, keys, version: int) -> None:
-    """Write and commit version ``version``: the newest earlier version with ``batch``'s keys replaced."""
+    Buckets follow a hash of ``bucket_by`` (some of the keys, default all).
+    Choose columns of which a batch touches few values, such as a month.
+    Both settings must stay the same over the life of a table.
+    """
     spark = batch.sparkSession
     if is_committed(spark, root, version):
         return
-    earlier = latest_version(spark, root, below=version)
-    if earlier is not None:
-        current = spark.read.parquet(f"{root}/version={earlier}")
-        merged = (current.join(batch.select(*keys), list(keys), "left_anti")
-                  .unionByName(batch.select(*current.columns)))
-    else:
-        merged = batch
+    bucket = F.pmod(F.xxhash64(*(bucket_by or keys)), F.lit(buckets)).cast("int")
+    batch = batch.withColumn(BUCKET, bucket).persist()
+    touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
+    earlier = bucket_paths(spark, root, below=version)
+    current = [earlier[b] for b in touched if b in earlier]
+    merged = batch
+    if current:
+        kept = spark.read.parquet(*current)
+        merged = (kept.join(batch.select(*keys), list(keys), "left_anti").withColumn(BUCKET, bucket)
+                  .unionByName(batch))
     # The version folder belongs to this table; a half-written earlier attempt is replaced.
-    merged.write.mode("overwrite").parquet(f"{root}/version={version}")
-    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{root}/_commits")
+    folder = f"{root}/version={version}"
+    merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+    if not earlier:  # an empty bucket keeps the columns of a table without rows
+        batch.limit(0).drop(BUCKET).write.mode("overwrite").parquet(f"{folder}/{BUCKET}={NO_ROWS}")
+        touched.append(NO_ROWS)
+    batch.unpersist()
+    # One file, so that a version is committed as a whole.
+    (spark.createDataFrame([(version, b) for b in touched or [None]], "version long, bucket int").coalesce(1)
+     .write.mode("append").parquet(f"{root}/_commits"))

@@ -128,3 +128,21 @@ def test_training_ingest_replays_a_failed_batch_once(spark, tmp_path, monkeypatc
     assert calls["n"] >= 2  # the failed attempt, its replay (and possibly a no-data batch)
     assert ingest.read_batches(spark, ok).count() == 1
     assert ingest.read_batches(spark, bad).count() == 1
+
+
+def test_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    root, columns = str(tmp_path / "table"), "employee_id long, month string, total long"
+
+    def apply(rows, version):
+        snapshots.upsert(spark.createDataFrame(rows, columns), root, ["employee_id", "month"], version,
+                         bucket_by=["month"], buckets=1000)
+        return snapshots.bucket_paths(spark, root), sorted(map(tuple, snapshots.read_snapshot(spark, root).collect()))
+
+    assert apply([], 0)[1] == []
+    before, rows = apply([(1, "2024-01", 5), (2, "2024-01", 6), (1, "2024-02", 7)], 1)
+    assert rows == [(1, "2024-01", 5), (1, "2024-02", 7), (2, "2024-01", 6)]
+    after, rows = apply([(1, "2024-02", 9), (3, "2024-03", 1)], 2)
+    assert rows == [(1, "2024-01", 5), (1, "2024-02", 9), (2, "2024-01", 6), (3, "2024-03", 1)]
+    assert sum(after[b] == path for b, path in before.items()) == len(before) - 1
+    assert apply([(1, "2024-02", 100)], 2) == (after, rows)  # a replay changes nothing
+    assert apply([], 3) == (after, rows)
