@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from talentflow.functions.dates import as_of_column, iso_date
 from talentflow.functions.pay import total_comp
 from talentflow.functions.ratings import rating_points
-from talentflow.operators.history import assignment_periods, job_switches, overlap_groups
+from talentflow.operators.history import assignment_periods, job_switches, leave_dates, overlap_groups
 from talentflow.operators.performance import bonus_summary, training_summary
 from talentflow.sources.workspace import checkpoint_root
 
@@ -143,12 +143,6 @@ def attrition_features(employees: DataFrame, bonuses: DataFrame, training: DataF
             .select("employee_id", *ATTRITION_FEATURES))
 
 
-def leave_dates(history: DataFrame) -> DataFrame:
-    """(employee_id, left_on): the end of the last assignment; null while any is open."""
-    return (assignment_periods(history).groupBy("employee_id")
-            .agg(F.when(F.count_if(F.col("end_day").isNull()) == 0, F.max("end_day")).alias("left_on")))
-
-
 def attrition_model(employees: DataFrame, bonuses: DataFrame, training: DataFrame,
                     history: DataFrame, as_of=None, months: int = 12, holdout_share: float = 0.2,
                     seed: int = 7):

@@ -17,6 +17,7 @@ from talentflow.operators import compensation as comp
 from talentflow.operators import hierarchy as org
 from talentflow.operators import history as hist
 from talentflow.operators import performance as perf
+from talentflow.operators import privacy
 from talentflow.operators import quality as qc
 from talentflow.operators import reports as rep
 from talentflow.operators import retention as ret
@@ -353,6 +354,18 @@ def employee_segments(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return segments
 
 
+def personal_data_erasure(spark: SparkSession, root: str, employees_path: str | None = None,
+                          history_path: str | None = None, as_of=None,
+                          keep_days: int = privacy.KEEP_DAYS) -> DataFrame:
+    """Write both tables without the details of people who left long ago; returns the new master."""
+    w = Warehouse(spark, root)
+    employees, history = privacy.erase_personal_data(w.employees, w.job_history, as_of, keep_days)
+    employees_path = employees_path or scratch_path(spark, "employees_erased")
+    employees.write.parquet(employees_path)
+    history.write.parquet(history_path or scratch_path(spark, "job_history_erased"))
+    return spark.read.parquet(employees_path)
+
+
 def team_scores_by_manager(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     w = Warehouse(spark, root)
     return rep.team_scores_by_manager(w.employees, w.bonuses, w.training_scores, w.job_history,
