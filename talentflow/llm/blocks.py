@@ -28,6 +28,14 @@ def usable(vector: str) -> Column:
     return F.col(vector).isNotNull() & ~bad
 
 
+def one_per_id(rows: DataFrame) -> DataFrame:
+    """(id, vector), one row per id: of several vectors, the smallest by components in order.
+
+    Copies of a row would otherwise take the places of other neighbours.
+    """
+    return rows.groupBy("id").agg(F.min("vector").alias("vector"))
+
+
 def vectors(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
     """A list column as a matrix of doubles; shorter vectors are padded with zeros."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -63,8 +71,8 @@ def best_in_blocks(rows: DataFrame, queries: DataFrame, k: int, width: int, scor
                    exact: Score | None = None, score_type: str = "double") -> DataFrame:
     """(query_id, vec_id, score): per block and query, the ``k`` rows with the lowest score.
 
-    A row is no neighbour of the query with its own id; ties go to smaller
-    ids.  With ``exact``, rows that are among the best up to rounding errors
+    Within a block, ids of rows are distinct.  A row is no neighbour of the
+    query with its own id; ties go to smaller ids.  With ``exact``, rows that are among the best up to rounding errors
     are scored again with it.
     """
     id_type = rows.schema["id"].dataType.simpleString()

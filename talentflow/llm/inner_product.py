@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentflow.llm.blocks import best_in_blocks, best_overall, in_blocks, usable, vectors
+from talentflow.llm.blocks import best_in_blocks, best_overall, in_blocks, one_per_id, usable, vectors
 from talentflow.llm.neighbours import distances, squared_distances
 from talentflow.llm.shared import settled, share_of_rows
 
@@ -90,10 +90,12 @@ def highest_inner_products(rows: DataFrame, queries: DataFrame, k: int = 5, id_c
     returned if there are fewer.  There are ``row_pivots`` groups of rows and
     one group for about ``group_queries`` queries.  Vectors that are null or
     hold null or non-finite components take no part; shorter ones count as
-    padded with zeros.
+    padded with zeros.  Rows that repeat an id count once, with the smallest
+    of their vectors by components in order.
     """
     def sound(df: DataFrame) -> DataFrame:
-        return df.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).where(usable("vector"))
+        return settled(one_per_id(df.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
+                                  .where(usable("vector"))))
 
     rows, queries = sound(rows), sound(queries)
     # At least the squared length of the quantized vector.

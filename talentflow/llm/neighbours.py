@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentflow.llm.blocks import best_in_blocks, best_overall, in_blocks, usable, vectors
+from talentflow.llm.blocks import best_in_blocks, best_overall, in_blocks, one_per_id, usable, vectors
 from talentflow.llm.shared import settled, share_of_rows
 
 AROUND = np.arange(-2, 3)  # cells looked at in each direction
@@ -105,11 +105,12 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, id_col:
     tables with fewer rows give fewer neighbours.
 
     Vectors that are null, zero or hold null or non-finite components take no
-    part.  Shorter vectors count as padded with zeros.
+    part.  Shorter vectors count as padded with zeros.  Rows that repeat an id
+    count once, with the smallest of their vectors by components in order.
     """
     def sound(df: DataFrame) -> DataFrame:
-        return (df.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-                .where(usable("vector") & F.exists("vector", lambda x: x != 0)))
+        return settled(one_per_id(df.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
+                                  .where(usable("vector") & F.exists("vector", lambda x: x != 0))))
 
     rows, queries = sound(rows), sound(queries)
     number, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()

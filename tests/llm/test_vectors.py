@@ -66,6 +66,28 @@ def test_highest_inner_products_are_exact(spark, table):
     assert found == {q: [(i, -s) for i, s in near] for q, near in truth.items()}
 
 
+def test_repeated_rows_count_once(spark, table):
+    frame, sound = table
+    twice = frame.union(frame).union(frame.where("vec_id < 100"))
+    asked = twice.where("vec_id % 50 = 0 and vec_id < 2000")
+    queries = range(0, 2000, 50)
+    whole = {i: np.floor(256 * v).astype(int) for i, v in sound.items()} | {9001: np.zeros(8, int), 9002: np.zeros(8, int)}
+    best = by_query(inner_product.highest_inner_products(twice, asked, group_queries=20))
+    truth = brute_force(whole, queries, 5, lambda a, b: -int(a @ b))
+    assert best == {q: [(i, -s) for i, s in near] for q, near in truth.items()}
+    near = by_query(neighbours.nearest_neighbours(twice, asked, k=5))
+    truth = brute_force(sound, queries, 5, lambda a, b: float(np.linalg.norm(a - b)))
+    assert set(near) == set(queries) and all(len(v) == 5 for v in near.values())
+    assert np.mean([len({i for i, _ in near[q]} & {i for i, _ in truth[q]}) / 5 for q in queries]) >= 0.9
+
+
+def test_different_vectors_of_one_id(spark):
+    rows = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [5.0, 0.0], ""), (1, [2.0, 9.0], ""), (1, None, "")], SCHEMA)
+    asked = rows.where("vec_id = 0")
+    assert by_query(inner_product.highest_inner_products(rows, asked)) == {0: [(1, 2 * 256 * 256)]}
+    assert by_query(neighbours.nearest_neighbours(rows, asked)) == {0: [(1, pytest.approx(82 ** 0.5))]}
+
+
 def test_small_and_empty_tables(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [2.0, 0.0], ""), (2, [3e38, 3e38], "")], SCHEMA)
     assert {q: [i for i, _ in near] for q, near in by_query(neighbours.nearest_neighbours(few, few)).items()} == {
