@@ -2,7 +2,9 @@
 
 Each source's documents are hashed into blocks of similar size.  A source
 draws its blocks in random order, again from the start once all are drawn,
-until its target is reached; of the last block it takes single documents.
+until its target is reached.  Of a block that exceeds what is left to the
+target it takes the documents that fit, and goes on with the next blocks
+until the target is reached or no document fits.
 The exact numbers of blocks drawn are then split among output shards by a
 tree: each node splits the block counts of its shards in two halves, as if
 all drawn blocks had been shuffled together and cut in the middle
@@ -75,7 +77,7 @@ class SplittingTree:
 
 def _fill(rows: pd.DataFrame) -> pd.DataFrame:
     """Documents of one block, in random order, as long as they fit in what the source still needs."""
-    rows = rows.sort_values(["order", "key"], ignore_index=True)
+    rows = rows.sort_values(["order", "key", "size"], ignore_index=True)
     room, taken = float(rows["room"].iloc[0]), []
     for size in rows["size"]:
         fits = size <= room
@@ -84,6 +86,47 @@ def _fill(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[taken]
 
 
+def _documents_of(blocks: DataFrame, rows: DataFrame, seed: int) -> DataFrame:
+    """What the drawn ``blocks`` take of ``rows``: all documents up to size ``most``, or those that fit in ``room``."""
+    copies = (rows.where("size > 0").select("key", "size", "source_no", "block").join(blocks, ["source_no", "block"])
+              .where("size <= most").withColumn("order", F.xxhash64(F.lit(seed), "key", "copy")))
+    part = (copies.where("words > room").groupBy("source_no", "copy", "block")
+            .applyInPandas(_fill, copies.schema))
+    return copies.where("words <= room").unionByName(part)
+
+
+def _drawn_blocks(rows: DataFrame, targets: list[float], most_copies: int, seed: int) -> DataFrame:
+    """(source_no, block, copy, turn, words, room, most): the blocks that sources draw, in the order of ``turn``.
+
+    Each round draws blocks until one exceeds the room left to the target, and
+    fills the room with documents of that one.  The next round goes on behind
+    it with the documents that still fit, so few rounds are needed: a block
+    of ordinary documents leaves room for small ones only.
+    """
+    turn_type = "struct<copy:int,place:bigint,block:bigint>"
+    left, rounds = [(i, float(target), None) for i, target in enumerate(targets)], []
+    while left or not rounds:
+        rooms = rows.sparkSession.createDataFrame(left, f"source_no int, most double, last {turn_type}")
+        blocks = (rows.select("source_no", "block", "size").join(F.broadcast(rooms), "source_no")
+                  .where("size > 0 and size <= most")
+                  .groupBy("source_no", "block", "most", "last").agg(F.sum("size").alias("words"))
+                  .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(most_copies - 1))))
+                  # The order in which a source draws its blocks differs from pass to pass.
+                  .withColumn("turn", F.struct("copy", F.xxhash64(F.lit(seed), "copy", "block").alias("place"),
+                                               "block").cast(turn_type))
+                  .where("last is null or turn > last"))
+        in_order = Window.partitionBy("source_no").orderBy("turn")
+        drawn = settled(blocks.withColumn("room", F.col("most") - F.sum("words").over(in_order) + F.col("words"))
+                        .where("room >= 1").select("source_no", "block", "copy", "turn", "words", "room", "most"))
+        rounds.append(drawn)
+        last = drawn.where("words > room")
+        taken = _documents_of(last, rows, seed).groupBy("source_no").agg(F.sum("size").alias("taken"))
+        left = [tuple(r) for r in last.join(taken, "source_no", "left").select(
+            "source_no", (F.col("room") - F.coalesce("taken", F.lit(0))).alias("most"), "turn")
+            .where("most >= 1").collect()]
+    return reduce(DataFrame.unionByName, rounds)
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 cycle: tuple[float, ...] = CYCLE, most_copies: int = MOST_COPIES,
                 block_words: int = 1 << 16, shard_blocks: int = 64, seed: int = 17) -> tuple[DataFrame, DataFrame]:
@@ -94,7 +137,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     one row each time the mix takes a document; within a shard, documents
     follow ``place``.  Sources in code point order, null last, weigh as in
     ``cycle``, repeated, and share the total size; none is taken more than
-    ``most_copies`` times.  Null texts have size 0; documents without words are
+    ``most_copies`` times.  A source misses its target only by less than the
+    smallest document it could still take.  Null texts have size 0; documents without words are
     not drawn.  ``key`` is the id; rows that repeat one are drawn on their own.
     The same input and seed give the same mix.
 
@@ -117,21 +161,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .select("key", "size", "source_no", "source_size", "target",
                     F.pmod(F.xxhash64(F.lit(seed), "key"), "blocks").alias("block")))
 
-    # The order in which a source draws its blocks differs from pass to pass.
-    blocks = (rows.groupBy("source_no", "block")
-              .agg(F.sum("size").alias("words"), F.first("source_size").alias("source_size"),
-                   F.first("target").alias("target"))
-              .where("words > 0")
-              .withColumn("copy", F.explode(F.sequence(F.lit(0), F.floor(F.col("target") / F.col("source_size"))
-                                                       .cast("int")))))
-    in_order = Window.partitionBy("source_no", "copy").orderBy(F.xxhash64(F.lit(seed), "copy", "block"), "block")
-    draws = (blocks.withColumn("room", F.col("target") - F.col("copy") * F.col("source_size")
-                               - F.sum("words").over(in_order) + F.col("words"))
-             .withColumn("turn", F.row_number().over(in_order))
-             .where("room > 0 and copy < " + str(most_copies)))
-    position = Window.partitionBy("source_no").orderBy("copy", "turn")
-    draws = settled(draws.select("source_no", "block", "copy", "words", "room",
-                                 (F.row_number().over(position) - 1).alias("position")))
+    position = Window.partitionBy("source_no").orderBy("turn")
+    draws = settled(_drawn_blocks(rows, sources["target"].tolist(), most_copies, seed)
+                    .withColumn("position", F.row_number().over(position) - 1).drop("turn"))
     drawn = {r[0]: r[1] for r in draws.groupBy("source_no").count().collect()}
     counts = [drawn.get(i, 0) for i in range(len(sources))]
     shards = max(1, -(-sum(counts) // shard_blocks))
@@ -142,14 +174,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             yield part.assign(shard=[tree.shard(s, p) for s, p in zip(part["source_no"], part["position"])])
 
     dealt = draws.mapInPandas(deal, draws.schema.simpleString()[len("struct<"):-1] + ",shard:bigint").drop("position")
-    copies = rows.where("size > 0").select("key", "size", "source_no", "block").join(dealt, ["source_no", "block"]).select(
-        "key", "size", "source_no", "copy", "shard", "words", "room",
-        F.xxhash64(F.lit(seed), "key", "copy").alias("order"))
-    whole = copies.where("words <= room")
-    part = (copies.where("words > room").groupBy("source_no", "copy")
-            .applyInPandas(_fill, copies.schema))
-    taken = reduce(DataFrame.unionByName, [whole, part]).select(
-        "key", "size", "copy", "shard", F.col("order").alias("place"))
+    taken = _documents_of(dealt, rows, seed).select("key", "size", "copy", "shard", F.col("order").alias("place"))
     return rows.select("key", "size", "source_size", "target"), taken
 
 

@@ -43,6 +43,19 @@ def test_mix_reaches_targets(spark):
     assert sorted(map(tuple, draws.collect())) == sorted(map(tuple, mixing.mix_sources(docs, **options)[1].collect()))
 
 
+def test_long_documents_leave_no_room_unused(spark):
+    # In "a", one document holds half the words; in "b", every tenth is longer than a block.
+    rows = [(0, "w " * 20_000, "a")] + [(i, "w " * 20, "a") for i in range(1, 1001)]
+    rows += [(i, "w " * (900 if i % 10 == 0 else 11), "b") for i in range(2000, 2400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(3):
+        documents, draws = mixing.mix_sources(docs, block_words=500, seed=seed)
+        taken = mixing.taken_sizes(documents, draws).join(docs.withColumnRenamed("doc_id", "key"), "key")
+        for r in taken.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect():
+            assert 0 <= r.target - r.taken < 20
+        assert taken.where("taken > 3 * size").count() == 0
+
+
 def test_odd_documents(spark, odd_docs, no_docs):
     found = mixing.taken_sizes(*mixing.mix_sources(odd_docs)).collect()
     texts = {r.doc_id: r.text for r in odd_docs.collect()}
