@@ -39,15 +39,43 @@ NAMES = {
     "AGPL-3.0": "the GNU Affero General Public License, version 3",
     "BSD-2-Clause": "the BSD 2-Clause License",
     "BSD-3-Clause": "the BSD 3-Clause License",
-    "CC-BY-4.0": "CC BY 4.0",
-    "CC-BY-SA-4.0": "CC BY-SA 4.0",
-    "CC-BY-ND-4.0": "CC BY-ND 4.0",
-    "CC-BY-NC-4.0": "CC BY-NC 4.0",
-    "CC-BY-NC-SA-4.0": "CC BY-NC-SA 4.0",
-    "CC-BY-NC-ND-4.0": "CC BY-NC-ND 4.0",
+    "LGPL-2.0": "the GNU Library General Public License, version 2",
 }
 GRANTS = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
 
+# Creative Commons licenses by kind and version.
+COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+COMMONS_VERSIONS = {"4.0": "4.0 International", "3.0": "3.0 Unported", "2.5": "2.5 Generic", "2.0": "2.0 Generic"}
+
+# File headers and first lines of the GNU licenses.
+GNU_HEADER = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} License "
+              "as published by the Free Software Foundation, either version {} of the License")
+GNU_ONLY = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License "
+            "version {} as published by the Free Software Foundation")
+GNU = {
+    "GPL-2.0": ("General Public", "2", "June 1991"),
+    "GPL-3.0": ("General Public", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General Public", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General Public", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General Public", "3", "19 November 2007"),
+}
+
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+       "that the following conditions are met")
+BSD_2 = (BSD + ": Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+         "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of "
+         "conditions and the following disclaimer in the documentation and/or other materials provided with the "
+         "distribution.")
+
+# Words that tell licenses of one family apart; a notice must have the same ones in the same order.
+TELLING = frozenset(b"lesser affero sa nc nd sharealike noncommercial noderivatives noderivs "
+                    b"1 2 3 4 5 6 7 8 9".split())
+
 # Longer notices, as their licenses prescribe them.
 NOTICES = {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -57,17 +85,31 @@ NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                   "in compliance with the License. You may obtain a copy of the License at",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-               "General Public License as published by the Free Software Foundation, either version 3 of the License",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-           "that the following conditions are met",
+    "BSD": BSD,
+    "BSD-2-Clause": BSD_2,
+    "BSD-3-Clause": BSD_2 + " Neither the name of the copyright holder nor the names of its contributors may be used to "
+                    "endorse or promote products derived from this software without specific prior written permission.",
+    "BSD-4-Clause": BSD_2 + " All advertising materials mentioning features or use of this software must display the "
+                    "following acknowledgement",
 }
 
 
 def standard_notices() -> list[tuple[str, str]]:
-    """(license, notice) of the notices above and of every one-sentence grant."""
-    short = [(key, grant.format(name)) for key, name in NAMES.items() for grant in GRANTS]
-    return short + list(NOTICES.items())
+    """(license, notice) of the notices above, and of every one-sentence grant, header and first line."""
+    names = list(NAMES.items())
+    found = list(NOTICES.items())
+    for kind, words in COMMONS.items():
+        for version, full in COMMONS_VERSIONS.items():
+            key = f"CC-{kind}-{version}"
+            named = words if version == "4.0" else words.replace("NoDerivatives", "NoDerivs")
+            names += [(key, f"CC {kind} {version}"), (key, f"Creative Commons {named} {full} License")]
+        found.append((f"CC-{kind}-4.0", "You accept and agree to be bound by the terms and conditions of this Creative "
+                                        f"Commons {words} 4.0 International Public License"))
+    for key, (kind, version, date) in GNU.items():
+        found.append((key, f"GNU {kind} License Version {version}, {date}"))
+        found += [(key, header.format(subject, kind, version)) for header in (GNU_HEADER, GNU_ONLY)
+                  for subject in ("program", "library")]
+    return [(key, grant.format(name)) for key, name in names for grant in GRANTS] + found
 
 
 def _hash(words: tuple[bytes, ...]) -> int:
@@ -90,11 +132,13 @@ class NoticeIndex:
 
     notices: list[tuple[str, str]]
     words: list[list[bytes]] = field(init=False)
+    telling: list[list[bytes]] = field(init=False)
     known: frozenset[bytes] = field(init=False)
     places: dict[int, list[tuple[int, int]]] = field(init=False)
 
     def __post_init__(self) -> None:
         self.words = [WORD.findall(text.lower().encode()) for _, text in self.notices]
+        self.telling = [[w for w in words if w in TELLING] for words in self.words]
         self.known, self.places = frozenset(w for words in self.words for w in words), {}
         for n, words in enumerate(self.words):
             for key, at in winnowed(words).items():
@@ -149,9 +193,13 @@ def notices_in(text: bytes, index: NoticeIndex, least: float) -> list[tuple[str,
         if candidates := index.candidates(words):
             spans = [m.span() for m in WORD.finditer(part)]
             for notice, begin in candidates:
-                matched, first, last = align(index.words[notice], words, begin)
-                coverage = matched / len(index.words[notice])
-                if coverage >= least:
+                own, telling = index.words[notice], index.telling[notice]
+                around = words[max(0, begin - BAND):begin + len(own) + BAND]
+                if not all(w in around for w in telling):
+                    continue
+                matched, first, last = align(own, words, begin)
+                coverage = matched / len(own)
+                if coverage >= least and (not telling or telling == [w for w in words[first:last + 1] if w in TELLING]):
                     found.add((-matched, -coverage, start + spans[first][0], start + spans[last][1],
                                index.notices[notice][0]))
         if end >= len(text):
@@ -171,7 +219,7 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     ``coverage`` is the share of the notice's words found in order; ``begin``
     and ``end`` are character positions in the text.  Case and punctuation do
-    not matter.  Null and empty texts have no notices; repeated rows repeat
+    not matter, but words that tell versions apart must agree.  Null and empty texts have no notices; repeated rows repeat
     theirs.  ``notices`` (license, text) replaces the standard ones.
     """
     index = NoticeIndex(notices if notices is not None else standard_notices())

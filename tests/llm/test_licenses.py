@@ -24,6 +24,41 @@ def test_notices_with_coverage_and_place(spark, odd_docs, no_docs):
     assert licenses.license_notices(odd_docs).count() == 0 and licenses.license_notices(no_docs).count() == 0
 
 
+GNU = ("This {} is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {}\n * License as "
+       "published by the Free Software Foundation; either\n * version {} of the License, or (at your option) any later version.")
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+       "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+       "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+       "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+       "distribution. ")
+HEADERS = [
+    ("GPL-2.0", GNU.format("program", "General Public", "2")),
+    ("GPL-3.0", GNU.format("program", "General Public", "3")),
+    ("LGPL-2.0", GNU.format("library", "Library General Public", "2")),
+    ("LGPL-2.1", GNU.format("library", "Lesser General Public", "2.1")),
+    ("LGPL-3.0", GNU.format("program", "Lesser General Public", "3")),
+    ("AGPL-3.0", GNU.format("program", "Affero General Public", "3")),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License version 2 as published by the Free Software Foundation."),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-NC-SA-3.0", "Licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License."),
+    ("CC-BY-ND-4.0", "You accept and agree to be bound by the terms and conditions of this Creative Commons "
+                     "Attribution-NoDerivatives 4.0 International Public License"),
+    ("BSD-2-Clause", BSD + "THIS SOFTWARE IS PROVIDED AS IS"),
+    ("BSD-3-Clause", BSD + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                     "or promote products derived from this software without specific prior written permission."),
+    (None, GNU.format("program", "General Public", "7")),
+]
+
+
+def test_standard_headers_get_their_own_license():
+    index = licenses.NoticeIndex(licenses.standard_notices())
+    for name, text in HEADERS:
+        found = licenses.notices_in(f"/* {text} */ and more".encode(), index, 0.9)
+        assert [x[0] for x in found] == ([name] if name else []), text
+
+
 def test_alignment_allows_missing_and_added_words():
     notice = b"a b c d e f g h i j".split()
     assert licenses.align(notice, b"x x a b c new d f g h i j x".split(), 2) == (9, 2, 11)
