@@ -15,5 +15,7 @@ Spark does all partitioning, shuffling and joining.
 * ``inner_product`` exact highest inner products
 * ``toxicity``      toxic documents
 * ``warc``          web archives, written and read in parallel
+* ``merkle``        one hash for a dataset, proofs for its rows
+* ``trie``          beginnings that conversations share
 * ``queries``       the operators bound to the tables of a warehouse folder
 """
