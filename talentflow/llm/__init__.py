@@ -12,6 +12,7 @@ Spark does all partitioning, shuffling and joining.
 * ``neighbours``    approximate nearest neighbours
 * ``recurrent``     language-model scores
 * ``simhash``       near-duplicate documents by fingerprint
+* ``minhash``       near-duplicate documents by shared word shingles
 * ``inner_product`` exact highest inner products
 * ``toxicity``      toxic documents
 * ``warc``          web archives, written and read in parallel

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentflow.llm import (inner_product, language, licenses, mixing, neighbours, packing, recurrent, simhash,
-                            toxicity, warc)
+from talentflow.llm import (inner_product, language, licenses, minhash, mixing, neighbours, packing, recurrent,
+                            simhash, toxicity, warc)
 from talentflow.sources.tables import read_table
 from talentflow.sources.workspace import scratch_path
 
@@ -65,6 +65,13 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
                         .alias("fingerprint"), "component_id")
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles; the first of each is kept."""
+    found = minhash.similar_documents(read_table(spark, sf_dir, "documents"), shingle=4, percent=80)
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
+                        F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept"))
+
+
 def best_matching_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five highest inner products of every fiftieth embedding with all embeddings."""
     rows = read_table(spark, sf_dir, "embeddings")
