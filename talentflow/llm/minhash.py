@@ -7,10 +7,12 @@ of ``c`` chunks, one differs in at most ``distance // c`` places.  Every chunk
 is filed once for each choice of places that may differ, and close signatures
 meet in at least one file.
 
-Pairs that meet are confirmed on their whole sets of shingles.  To keep large
-groups of near copies from meeting pair by pair, files first compare each
-member with one other, and components of confirmed links are joined; only
-members that are still in different components are then compared in full.
+Pairs that meet are confirmed on their whole sets of shingles.  Two counts
+keep large groups of near copies from meeting pair by pair.  Shingles that no
+other document has limit what a pair can share, so most pairs below the
+threshold are ruled out unseen.  And files first compare each member with the
+one that has the fewest such shingles; only members that confirmed links have
+not brought into one component are then compared with each other.
 """
 
 from __future__ import annotations
@@ -27,13 +29,14 @@ from pyspark.sql import functions as F
 
 from talentflow.llm.components import component_roots
 from talentflow.llm.shared import ids_and_bytes, settled, word_runs
+from talentflow.operators.joins import bounded_broadcast
 
 CHUNKS, CHUNK = 8, 5  # a signature has CHUNKS * CHUNK hashes
 ERRORS = 1  # places that may differ in a chunk
 # Close pairs always meet up to CHUNKS * (ERRORS + 1) - 1 = 15 differences.  Documents with four fifths of
 # their shingles in common differ in 8 places on average; more than 21 happen once in a million pairs.
 DISTANCE = 21
-STAR_ROUNDS = ((0,), (1, 2), (3, 4, 5, 6, 7))  # chunks whose files are compared with one member first
+STAR_ROUNDS = ((0,), range(1, CHUNKS))  # chunks whose files are compared with one member first
 SEED = 42
 KNOWN_WORDS = 200_000
 PART = 8192
@@ -136,19 +139,29 @@ def _shared_files(sets: DataFrame) -> DataFrame:
     return filed.join(met, "file").join(sets.select("node", F.col("n_shingles").alias("size"), "signature"), "node")
 
 
+def _own_shingles(sets: DataFrame) -> DataFrame:
+    """(node, own): how many shingles only this document has, where there are any."""
+    held = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.min("node").alias("node"), F.max("node").alias("last"))
+    return held.where("node = last").groupBy("node").agg(F.count("*").alias("own"))
+
+
+MEMBER = ("node", "size", "own", "signature", "component")
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
-    """Two members of a file are in different components, of similar size, and their signatures are close."""
-    sizes = [F.col(f"{side}.size") for side in (a, b)]
+    """Two members of a file are in different components, can share enough, and their signatures are close."""
+    common = F.least(*[F.col(f"{side}.size") - F.col(f"{side}.own") for side in (a, b)])
     differ = F.zip_with(f"{a}.signature", f"{b}.signature", lambda x, y: x != y)
     return ((F.col(f"{a}.component") != F.col(f"{b}.component"))
-            & (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
+            & (common * 100 >= (F.col(f"{a}.size") + F.col(f"{b}.size") - common) * percent)
             & (F.size(F.filter(differ, lambda d: d)) <= DISTANCE))
 
 
 def _star_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Each member of a file with one other, the same for all of them and chosen by a hash."""
-    row = F.struct("node", "size", "signature", "component")
-    centres = members.groupBy("file").agg(F.min_by(row, F.xxhash64("file", "node")).alias("b"))
+    """Each member of a file with the one that has the fewest shingles of its own."""
+    row = F.struct(*MEMBER)
+    centres = members.groupBy("file").agg(F.min_by(row, F.struct("own", "node")).alias("b"))
     return (members.select("file", row.alias("a")).join(centres, "file").where(_may_link("a", "b", percent))
             .select("a.node", F.col("b.node").alias("other")))
 
@@ -162,7 +175,7 @@ def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
     parts = members.groupBy("file", "component").count()
     mixed = parts.groupBy("file").agg(F.max_by("component", F.struct("count", "component")).alias("main"),
                                       F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    row = F.struct("node", "size", "signature", "component")
+    row = F.struct(*MEMBER)
     left = settled(members.join(mixed, "file").select("file", "main", row.alias("m")))
     a = left.where("m.component <> main").select("file", F.col("m").alias("a"))
     b = left.select("file", F.col("m").alias("b"))
@@ -195,7 +208,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sets = settled(rows.where("n_shingles > 0").groupBy("n_shingles", "code")
                    .agg(F.min("id").alias("node"), F.first("signature").alias("signature")))
     shared = settled(_shared_files(sets.where("node is not null")))
-    whole = settled(_shingles_of(docs, shared.select("node").distinct(), id_col, text_col, shingle))
+    nodes = bounded_broadcast(settled(shared.select("node").distinct()))
+    whole = settled(_shingles_of(docs, nodes, id_col, text_col, shingle))
+    shared = settled(shared.join(_own_shingles(whole), "node", "left").fillna(0, "own"))
     links, roots = [], None
     for chunks in (*STAR_ROUNDS, None):
         members = shared.withColumn("component", F.col("node"))
