@@ -25,3 +25,8 @@ def is_completed_exact(status: Column | str = "completion_status") -> Column:
 def is_completed_loose(status: Column | str = "completion_status") -> Column:
     """True when the status, trimmed, equals ``completed`` ignoring case; NULL counts as false."""
     return F.coalesce(F.lower(F.trim(_col(status))) == F.lit("completed"), F.lit(False))
+
+
+def cleaned(text: Column | str) -> Column:
+    """Text without leading and trailing white space, in lower case."""
+    return F.lower(F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", ""))

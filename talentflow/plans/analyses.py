@@ -13,14 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from talentflow.operators import bonuses as bon
+from talentflow.operators import careers
 from talentflow.operators import compensation as comp
 from talentflow.operators import hierarchy as org
 from talentflow.operators import history as hist
+from talentflow.operators import loading
 from talentflow.operators import performance as perf
 from talentflow.operators import privacy
 from talentflow.operators import quality as qc
 from talentflow.operators import reports as rep
 from talentflow.operators import retention as ret
+from talentflow.operators import sketches
 from talentflow.operators import training as trn
 from talentflow.sources.tables import Warehouse
 from talentflow.sources.workspace import scratch_path
@@ -384,3 +387,30 @@ def level_progression(spark: SparkSession, root: str) -> DataFrame:
 def internal_mobility_by_department(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     w = Warehouse(spark, root)
     return hist.internal_mobility_by_department(w.employees, w.job_history, as_of=as_of)
+
+
+def warehouse_load(spark: SparkSession, root: str, **target) -> DataFrame:
+    """Load the employee master, both feeds and the history into checked catalog tables."""
+    w = Warehouse(spark, root)
+    return loading.load_warehouse(w.employees, w.departments, w.jobs, w.bonuses, w.training_scores, w.job_history,
+                                  **target)
+
+
+def tenure_survival_by_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return careers.tenure_survival_by_job(Warehouse(spark, root).job_history, as_of=as_of)
+
+
+def career_paths(spark: SparkSession, root: str, min_share: float = 0.005) -> DataFrame:
+    return careers.career_paths(Warehouse(spark, root).job_history, min_share)
+
+
+def course_bundles(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
+    return careers.course_bundles(Warehouse(spark, root).training_scores, min_share)
+
+
+def learners_in_any_period(spark: SparkSession, root: str, months: int = 12,
+                           summaries_path: str | None = None) -> DataFrame:
+    """Write the monthly summaries once and estimate distinct learners from them alone."""
+    path = summaries_path or scratch_path(spark, "learner_summaries")
+    sketches.monthly_learner_sketches(Warehouse(spark, root).training_scores).write.parquet(path)
+    return sketches.rolling_learners(spark.read.parquet(path), months)

@@ -8,14 +8,16 @@ import os
 
 import pytest
 
-from talentflow.operators import (bonuses, compensation, hierarchy, history, performance, quality,
-                                  reports, retention, training)
+from talentflow.operators import (bonuses, careers, compensation, hierarchy, history, loading, performance,
+                                  quality, reports, retention, training)
 from talentflow.plans import analyses as A
 from talentflow.plans import steps
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
 CASES = {
+    "warehouse_load": (A.warehouse_load, loading.WAREHOUSE_LOAD_SQL),
+    "tenure_survival_by_job": (A.tenure_survival_by_job, careers.TENURE_SURVIVAL_BY_JOB_SQL),
     "pay_equity_by_job": (A.pay_equity_by_job, compensation.PAY_EQUITY_BY_JOB_SQL),
     "suspected_double_payments": (A.suspected_double_payments, bonuses.SUSPECTED_DOUBLE_PAYMENTS_SQL),
     "bonus_by_job_held": (A.bonus_by_job_held, bonuses.BONUS_BY_JOB_HELD_SQL),
