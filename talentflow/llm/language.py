@@ -13,15 +13,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from talentflow.llm.shared import RUN_BYTES, SPACE, ids_and_bytes, share_of_rows
+from talentflow.llm.shared import RUN_BYTES, SPACE, ids_and_bytes, settled, share_of_rows
 
 UNKNOWN = "und"
 LONGEST = 4
+UNSEEN = 0.05
 LETTERS = regex.compile(r"\p{L}+")
 
 
@@ -84,22 +86,26 @@ class _WordTable(dict):
 
 
 def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                       key_col: str = "doc_id", sample_rows: int = 10_000,
-                       entries: int = 100_000) -> LanguageModel:
+                       key_col: str = "doc_id", rows_per_language: int = 2_500,
+                       entries_per_language: int | None = 30_000) -> LanguageModel:
     """Learn word and n-gram frequencies per language from labelled rows.
 
-    About ``sample_rows`` rows are used, chosen by a hash of ``key_col``
-    (all of them if there are fewer).  The ``entries`` most frequent words and
-    n-grams are kept, which bounds the size of the model.  Rows without text
-    or language are ignored.
+    Of each language about ``rows_per_language`` rows are used, chosen by a
+    hash of ``key_col`` (all of them if there are fewer), so a rare language
+    is learned as well in a large table as in a small one.  Each language's
+    ``entries_per_language`` most frequent words and n-grams are kept, which
+    bounds the size of the model; with None, all are.  Rows without text or
+    language are ignored.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     per_lang = dict(labelled.groupBy(lang_col).count().collect())
-    languages, rows = sorted(per_lang), sum(per_lang.values())
+    languages = sorted(per_lang)
     if not languages:
         return LanguageModel([], {}, np.zeros((0, 0), np.float32))
-    if rows > sample_rows:
-        labelled = labelled.where(share_of_rows(F.col(key_col), sample_rows / rows, seed=2))
+    large = [lang for lang in languages if per_lang[lang] > rows_per_language]
+    chosen = ~F.col(lang_col).isin(large)
+    for lang in large:
+        chosen |= (F.col(lang_col) == lang) & share_of_rows(F.col(key_col), rows_per_language / per_lang[lang], seed=2)
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_lang: dict[str, Counter] = {}
@@ -120,20 +126,28 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
                     [pa.array([lang] * len(part), pa.string()), pa.array(list(part), pa.string()),
                      pa.array(list(part.values()), pa.int64())], ["lang", "entry", "count"])
 
-    counts = (labelled.select(lang_col, F.col(text_col).cast("binary"))
-              .mapInArrow(batches, "lang string, entry string, count long"))
-    of_lang = [F.coalesce(F.sum(F.when(F.col("lang") == lang, F.col("count"))), F.lit(0)).alias(f"n{i}")
-               for i, lang in enumerate(languages)]
-    found = (counts.groupBy("entry").agg(F.sum("count").alias("total"), *of_lang).where("total > 1")
-             .orderBy(F.desc("total"), "entry").limit(entries).toArrow())
-    names = found["entry"].to_pylist()
-    table = np.stack([found[f"n{i}"].to_numpy() for i in range(len(languages))], axis=1).astype(np.float32)
-    # Words and n-grams of each length are distributions of their own.
-    kind = np.array([int(e[0]) if e[0] in "1234" else 0 for e in names], np.int8)
+    counts = (labelled.where(chosen).select(lang_col, F.col(text_col).cast("binary"))
+              .mapInArrow(batches, "lang string, entry string, count long")
+              .groupBy("lang", "entry").agg(F.sum("count").alias("count")))
+    if entries_per_language is not None:
+        counts = settled(counts)
+        frequent = Window.partitionBy("lang").orderBy(F.desc("count"), "entry")
+        kept = (counts.withColumn("rank", F.row_number().over(frequent)).where(F.col("rank") <= entries_per_language)
+                .select("entry").distinct())
+        counts = counts.join(kept, "entry", "left_semi")
+    found = counts.toArrow()
+    names = found["entry"].unique()
+    places = {name: i for i, name in enumerate(names.to_pylist())}
+    table = np.zeros((len(places), len(languages)), np.float32)
+    table[pc.index_in(found["entry"], names).to_numpy(),
+          pc.index_in(found["lang"], pa.array(languages)).to_numpy()] = found["count"].to_numpy()
+    # Words and n-grams of each length are distributions of their own.  The share kept for what a
+    # language was not seen to use is the same in all, so that it tells nothing about how much text they had.
+    kind = np.array([int(e[0]) if e[0] in "1234" else 0 for e in places], np.int8)
     for k in range(LONGEST + 1):
         if (own := kind == k).any():
-            table[own] = np.log((table[own] + 0.5) / (table[own].sum(axis=0) + 0.5 * own.sum()))
-    return LanguageModel(languages, {name: i for i, name in enumerate(names)}, table)
+            table[own] = np.log((1 - UNSEEN) * table[own] / np.maximum(table[own].sum(axis=0), 1) + UNSEEN / own.sum())
+    return LanguageModel(languages, places, table)
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
@@ -156,15 +170,21 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
         best = int(total.argmax())
         return table.model.languages[best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())
 
+    kept = keep or docs.columns
+    # The text is sent once: from the kept columns, or beside them.
+    at = kept.index(text_col) if text_col in kept else None
+
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _WordTable(sent.value)
         for batch in rows:
-            found = [one(table, text or b"") for text in batch.column(1).to_pylist()]
+            texts = batch.column(1) if at is None else batch.column(0).field(at)
+            found = [one(table, (text.as_py() or "").encode()) for text in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([x[0] for x in found], pa.string()),
                  pa.array([x[1] for x in found], pa.float64())], ["row", "lang_pred", "score"])
 
-    sources = docs.select(F.struct(*(keep or docs.columns)).alias("row"), F.col(text_col).cast("binary"))
+    row = F.struct(*kept).alias("row")
+    sources = docs.select(row) if at is not None else docs.select(row, text_col)
     schema = StructType([sources.schema["row"], StructField("lang_pred", StringType()),
                          StructField("score", DoubleType())])
     return sources.mapInArrow(batches, schema)

@@ -33,6 +33,7 @@ SPECIAL = "<|endoftext|>"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A run of one kind of character longer than this goes to the slower tokenizer, which has no limit.
 LONG_RUN = 10_000
+IDLE_EXCHANGES = 3
 
 
 class TokenIds:
@@ -188,21 +189,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 4
     ``group_size`` pieces are packed together at first.  In each exchange,
     incomplete sequences of ``pool`` groups with a gap are packed as one, but
     never much more than ``16 * group_size`` pieces in one task.  It ends when
-    the number of sequences equals the lower bound over all pieces or an
-    exchange saves none.  Repeated rows are pieces of their own.
+    the number of sequences equals the lower bound over all pieces or three
+    exchanges in a row save none.  Repeated rows are pieces of their own.
     """
     pieces = settled(pieces)
     histogram = pieces.groupBy("length").count().toPandas()  # one row per length, at most ``capacity``
     needed = sequences_needed(fractional_bound(histogram["length"].to_numpy(), histogram["count"].to_numpy(),
                                                capacity))
     groups = max(1, -(-int(histogram["count"].sum()) // group_size))
-    current, final, turn = settled(_packed(pieces, groups, 0, capacity)), [], 0
+    current, final, turn, idle = settled(_packed(pieces, groups, 0, capacity)), [], 0, 0
 
     def opened(placed: DataFrame) -> int:
         return placed.where("offset = 0").count()
 
     total = opened(current)
-    while total > needed:
+    while total > needed and idle < IDLE_EXCHANGES:
         turn += 1
         loose = (F.col("free") > 0) & (F.col("gap") > 1e-6)
         released = current.where(loose).drop("sequence_id", "offset", "free", "gap")
@@ -210,13 +211,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 4
         groups = max(1, -(-groups // pool), -(-number // (16 * group_size)))
         again = settled(_packed(released, groups, turn, capacity))
         saved = before - opened(again)
-        if saved <= 0 and groups == 1:
-            break
+        idle = 0 if saved > 0 else idle + 1
         if saved >= 0:
             final.append(current.where(~loose))
             current, total = again, total - saved
-        if saved <= 0 and number > 16 * group_size:
-            break
     return reduce(DataFrame.unionByName, [*final, current]).drop("free", "gap")
 
 

@@ -50,5 +50,5 @@ def word_runs(text: bytes, overlap: int = 0, size: int = RUN_BYTES) -> Iterator[
 
 def ids_and_bytes(batch: pa.RecordBatch) -> Iterator[tuple[object, bytes]]:
     """(first column, second column as bytes) of each row; null bytes are empty."""
-    for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-        yield key, text or b""
+    for key, text in zip(batch.column(0), batch.column(1)):
+        yield key.as_py(), text.as_py() or b""

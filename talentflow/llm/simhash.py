@@ -126,11 +126,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their group of near-duplicates.
+    """One row of ``docs`` for each group of near-duplicates: that with the smallest id.
 
-    All columns are kept.  Rows without an id have no group and are kept;
-    rows that repeat an id are kept or dropped together.
+    All columns are kept.  Of rows that repeat an id, one stays.  Rows without
+    an id have no group and are kept.
     """
     found = near_duplicates(docs, id_col, text_col, shingle, max_bits)
-    dropped = found.where("id <> component_id").select(F.col("id").alias("_dropped_id")).distinct()
-    return docs.join(dropped, docs[id_col] == dropped["_dropped_id"], "left_anti")
+    dropped = found.where("id <> component_id").select(F.col("id").alias("_id")).distinct()
+    kept = docs.join(dropped, docs[id_col] == dropped["_id"], "left_anti")
+    repeated = found.where("id is not null").groupBy(F.col("id").alias("_id")).count().where("count > 1").select("_id")
+    if repeated.isEmpty():
+        return kept
+    twice = kept[id_col] == repeated["_id"]
+    return kept.join(repeated, twice, "left_anti").union(
+        kept.join(repeated, twice, "left_semi").dropDuplicates([id_col]))

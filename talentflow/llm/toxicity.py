@@ -38,7 +38,7 @@ class CategoryChain:
 
     categories: list[str]
     vocabulary: CountVectorizerModel
-    models: list[LogisticRegressionModel]
+    models: list[LogisticRegressionModel | None]  # none where there was nothing to learn from
 
     def predict(self, docs: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
         """(row, one probability per category) for every row; ``row`` holds the columns in ``keep``."""
@@ -49,18 +49,26 @@ class CategoryChain:
         return rows.select("row", *[F.col(f"p{n}").alias(c) for n, c in enumerate(self.categories)])
 
 
-def _with_probability(rows: DataFrame, model: LogisticRegressionModel, n: int) -> DataFrame:
-    """Add the ``n``-th category's probability, given those before it."""
+def _with_probability(rows: DataFrame, model: LogisticRegressionModel | None, n: int) -> DataFrame:
+    """Add the ``n``-th category's probability, given those before it; 0 without a model."""
+    if model is None:
+        return rows.withColumn(f"p{n}", F.lit(0.0))
     inputs = VectorAssembler(inputCols=["features", *[f"p{i}" for i in range(n)]], outputCol="inputs")
     return (model.transform(inputs.transform(rows)).withColumn(f"p{n}", vector_to_array("probability")[1])
             .drop("inputs", "rawPrediction", "probability", "prediction"))
 
 
-def _fit(rows: DataFrame, n: int) -> LogisticRegressionModel:
-    """A sparse linear model of the ``n``-th category; rare and frequent labels weigh the same in total."""
+def _fit(rows: DataFrame, n: int) -> LogisticRegressionModel | None:
+    """A sparse linear model of the ``n``-th category; rare and frequent labels weigh the same in total.
+
+    Null unless ``rows`` hold both labels.
+    """
     inputs = VectorAssembler(inputCols=["features", *[f"p{i}" for i in range(n)]], outputCol="inputs")
     rows = inputs.transform(rows.where(f"y{n} is not null"))
-    share = min(max(rows.agg(F.avg(f"y{n}")).first()[0] or 0, 1e-3), 1 - 1e-3)
+    share = rows.agg(F.avg(f"y{n}")).first()[0]
+    if share in (None, 0.0, 1.0):
+        return None
+    share = min(max(share, 1e-3), 1 - 1e-3)
     weighted = rows.withColumn("weight", F.when(F.col(f"y{n}") == 1, 0.5 / share).otherwise(0.5 / (1 - share)))
     return LogisticRegression(featuresCol="inputs", labelCol=f"y{n}", weightCol="weight", regParam=0.01,
                               elasticNetParam=1.0, maxIter=30, family="binomial").fit(weighted)
@@ -128,7 +136,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     ``labels`` has (id, quality, toxic) with 0 or 1.  Low quality is predicted
     first, toxicity second; ``toxic`` tells whether its probability is over
     one half.  Null and empty texts are scored by their lack of words.
-    Without labelled documents, nothing is toxic and all probabilities are 0.
+    A category needs documents with either label to be learned; without them,
+    or without any labelled document, its probability is 0 everywhere.
     """
     chain = fit_category_chain(docs, labels, {"low_quality": 1 - F.col("quality"), "toxicity": F.col("toxic")},
                                id_col, text_col, **options)

@@ -41,3 +41,16 @@ def test_held_out_accuracy(spark, sf001):
     found = language.predict_language(docs.where(held_out), language.fit_language_model(docs.where(~held_out)))
     right = found.agg(F.avg((F.col("row.lang") == F.col("lang_pred")).cast("double"))).first()[0]
     assert right > 0.98
+
+
+def test_rare_languages_are_learned_whatever_the_size_of_the_others(spark):
+    dutch = "het huis staat op de heuvel en de weg gaat naar de rivier met niets dan bomen"
+    rows = [(i, [ENGLISH, GERMAN][i % 2], ["en", "de"][i % 2]) for i in range(3000)]
+    rows += [(5000 + i, dutch, "nl") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for entries in (60, None):
+        found = language.fit_language_model(docs, rows_per_language=20, entries_per_language=entries)
+        texts = spark.createDataFrame([(0, "de weg naar het huis"), (1, "the road to the house"), (2, "die strasse zum haus")],
+                                      "doc_id long, text string")
+        predicted = language.predict_language(texts, found).select("row.doc_id", "lang_pred")
+        assert dict(predicted.collect()) == {0: "nl", 1: "en", 2: "de"}

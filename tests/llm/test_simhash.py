@@ -76,6 +76,8 @@ def test_copies_and_near_copies_share_a_component(spark, odd_docs, no_docs):
     assert found == {0: 0, 1: 1, 2: 0, 3: 0, 4: 4, 5: 4}
     kept = simhash.without_near_duplicates(docs)
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 4] and kept.columns == docs.columns
+    twice = simhash.without_near_duplicates(docs.union(docs))
+    assert sorted(r.doc_id for r in twice.collect()) == [0, 1, 4]
     assert simhash.near_duplicates(no_docs).count() == 0
     codes = {r.id: r.fingerprint for r in simhash.near_duplicates(odd_docs).collect()}
     links = [(a, b) for a, b in itertools.combinations(codes, 2)

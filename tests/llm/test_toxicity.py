@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from talentflow.llm import toxicity
@@ -23,3 +24,14 @@ def test_odd_documents_and_labels(spark, odd_docs, no_docs):
     unlabelled = toxicity.without_toxic(odd_docs, labels.where("false"))
     assert unlabelled.count() == odd_docs.count()
     assert toxicity.score_toxicity(no_docs, labels).count() == 0
+
+
+@pytest.mark.parametrize("labels", [[(1, 1, 1)], [(i, None, i % 2) for i in range(10)], [(i, i % 2, None) for i in range(10)],
+                                    [(i, 1, 1) for i in range(10)], [(i, None, None) for i in range(10)]])
+def test_categories_without_both_labels_are_never_predicted(spark, odd_docs, labels):
+    given = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    found = toxicity.score_toxicity(odd_docs, given).collect()
+    assert len(found) == odd_docs.count()
+    for column, at in (("low_quality", 1), ("toxicity", 2)):
+        if len({row[at] for row in labels} - {None}) < 2:
+            assert {r[column] for r in found} == {0.0}
