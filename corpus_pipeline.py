@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir), works on all documents its
 predecessor kept and returns a DataFrame that is stored before the next one
-reads it.  All but the last return the columns of ``documents``.
+reads it.  All but the last return the columns of ``documents``.  Stages that
+hand texts to Python set the session to small Arrow batches, since workers
+keep the memory that their largest batch took.
 """
 
 from __future__ import annotations
@@ -15,8 +17,16 @@ from talentflow.sources.tables import read_table
 from talentflow.sources.workspace import scratch_path
 
 
+BATCH_ROWS = "500"
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language can be told."""
+    _small_batches(spark)
     return language.with_known_language(docs, language.fit_language_model(docs))
 
 
@@ -27,6 +37,7 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    _small_batches(spark)
     return simhash.without_near_duplicates(docs, shingle=3, max_bits=3)
 
 
@@ -37,6 +48,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the documents' tokens in training sequences."""
+    _small_batches(spark)
     return packing.pack_documents(docs).withColumnRenamed("id", "doc_id")
 
 
