@@ -8,25 +8,30 @@
   two tables; each micro-batch writes its own folder with overwrite, so a
   replayed batch replaces its earlier attempt instead of adding to it.
 * :func:`maintain_bonus_monthly_totals` keeps running per-employee monthly
-  totals in Spark's state store and merges the changed months into a
-  snapshot table after every micro-batch.
+  totals in Spark's state store and merges them into a table partitioned by
+  month after every micro-batch.
 * :func:`maintain_top_performers` keeps per-employee bonus and training
   aggregates in the state store and re-scores only the employees touched
   by each micro-batch, merging them into the target by ``employee_id``.
+* :func:`maintain_training_bursts` keeps each learner's training days in the
+  state store and replaces the bursts of the learners a micro-batch touches.
+* :func:`match_awards_after_training` joins the two feeds as streams and
+  appends every award that followed soon after a completed course.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentflow.functions.dates import iso_date
 from talentflow.functions.ratings import rating_points
 from talentflow.functions.text import is_completed_exact
 from talentflow.operators.performance import TOP_PERFORMER_COLUMNS, composite_score
 from talentflow.operators.quality import BONUS_COLUMNS, TRAINING_COLUMNS, training_quarantine
 from talentflow.sources.schemas import BONUSES, TRAINING_SCORES
-from talentflow.streaming import snapshots
+from talentflow.streaming.partitions import employee_bucket, merge_rows
 
 
 def _source(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None):
@@ -122,9 +127,10 @@ def maintain_bonus_monthly_totals(spark: SparkSession, landing: str, target: str
     Rows are deduplicated as in :func:`ingest_bonus_stream`; rows without an
     employee or award date are skipped.  A late row, however late, updates
     its month: the totals live in the state store keyed by (employee,
-    month), and the changed keys are merged into the snapshot table.
+    month), and the changed keys are merged into the table, partitioned by
+    ``award_month``.
     """
-    _refuse_lost_progress(spark, checkpoint, f"{target}/_commits")
+    _refuse_lost_progress(spark, checkpoint, target)
     rows = _deduplicated(_source(spark, landing, BONUSES, max_files_per_trigger),
                          BONUS_COLUMNS, watermark_delay)
     totals = (rows.where(F.col("employee_id").isNotNull() & F.col("bonus_date").isNotNull())
@@ -132,7 +138,7 @@ def maintain_bonus_monthly_totals(spark: SparkSession, landing: str, target: str
               .agg(F.count(F.lit(1)).alias("awards"), F.sum("bonus_amount").alias("total_bonus")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        snapshots.upsert(batch, target, ["employee_id", "award_month"], batch_id, bucket_by=["award_month"])
+        merge_rows(batch, target, ["employee_id", "award_month"], "award_month")
 
     writer = (totals.writeStream.foreachBatch(merge).outputMode("update")
               .option("checkpointLocation", checkpoint))
@@ -150,7 +156,7 @@ def maintain_top_performers(spark: SparkSession, bonus_landing: str, training_la
     micro-batch only the employees whose sums changed are re-scored and
     merged into ``target`` by ``employee_id``.
     """
-    _refuse_lost_progress(spark, checkpoint, f"{target}/_commits")
+    _refuse_lost_progress(spark, checkpoint, target)
     bonus = (_source(spark, bonus_landing, BONUSES, max_files_per_trigger)
              .where(F.col("employee_id").isNotNull())
              .select("employee_id", F.lit(1).alias("b_rows"),
@@ -180,9 +186,70 @@ def maintain_top_performers(spark: SparkSession, bonus_landing: str, training_la
                           F.try_divide(F.col("t_sum"), F.col("t_n")).alias("avg_training_score"),
                           (F.col("p_sum") / F.col("b_rows")).alias("performance_score"))
                   .withColumn("composite_score", composite_score(weights=weights))
-                  .select(*TOP_PERFORMER_COLUMNS))
-        snapshots.upsert(scored, target, ["employee_id"], batch_id)
+                  .select(*TOP_PERFORMER_COLUMNS, employee_bucket()))
+        merge_rows(scored, target, ["employee_id"], "employee_bucket")
 
     writer = (sums.writeStream.foreachBatch(merge).outputMode("update")
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
+
+
+def bursts_of_days(days: Column, gap_days: int) -> Column:
+    """Split a sorted list of dates wherever neighbours lie more than ``gap_days`` apart.
+
+    Gives a list of (burst_start, burst_end, training_days).
+    """
+    starts = F.filter(F.sequence(F.lit(0), F.size(days) - 1), lambda i: (i == 0) | (
+        F.datediff(F.get(days, i), F.get(days, i - 1)) > gap_days))
+    after = F.concat(F.slice(starts, 2, F.size(starts)), F.array(F.size(days)))
+    return F.transform(F.arrays_zip(starts.alias("first"), after.alias("after")), lambda b: F.struct(
+        F.get(days, b["first"]).alias("burst_start"), F.get(days, b["after"] - 1).alias("burst_end"),
+        (b["after"] - b["first"]).cast("long").alias("training_days")))
+
+
+def maintain_training_bursts(spark: SparkSession, landing: str, target: str, checkpoint: str, gap_days: int = 30,
+                             max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Each learner's bursts of training, updated after every micro-batch.
+
+    A burst holds training days at most ``gap_days`` apart, whatever the
+    status.  The state store keeps the distinct days of each learner, so a
+    row counts however late it comes: it may lengthen a burst or join two.
+    """
+    _refuse_lost_progress(spark, checkpoint, target)
+    days = (_source(spark, landing, TRAINING_SCORES, max_files_per_trigger)
+            .select("employee_id", iso_date("training_date").alias("day")).dropna()
+            .groupBy("employee_id").agg(F.collect_set("day").alias("days")))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        learners = batch.select("employee_id", F.array_sort("days").alias("days"))
+        bursts = learners.select("employee_id", F.inline(bursts_of_days(F.col("days"), gap_days)), employee_bucket())
+        merge_rows(bursts, target, ["employee_id"], "employee_bucket")
+
+    writer = (days.writeStream.foreachBatch(merge).outputMode("update")
+              .option("checkpointLocation", checkpoint))
+    return _run(writer, available_now)
+
+
+def match_awards_after_training(spark: SparkSession, bonus_landing: str, training_landing: str, target: str,
+                                checkpoint: str, max_days: int = 90, max_files_per_trigger: int | None = None,
+                                available_now: bool = True):
+    """Append every award made 1 to ``max_days`` days after the employee completed a course.
+
+    Either row may come first and however late, so both feeds stay in the
+    state store.  Exact copies of a row count once.
+    """
+    _refuse_lost_progress(spark, checkpoint, target)
+    awards = (_source(spark, bonus_landing, BONUSES, max_files_per_trigger).dropDuplicates(BONUS_COLUMNS)
+              .where("employee_id is not null and bonus_date is not null")
+              .select(F.col("employee_id").alias("recipient"), "bonus_date", "bonus_amount"))
+    completions = (_source(spark, training_landing, TRAINING_SCORES, max_files_per_trigger)
+                   .dropDuplicates(TRAINING_COLUMNS).where(is_completed_exact("completion_status"))
+                   .select("employee_id", "course_name", iso_date("training_date").alias("training_day"))
+                   .where("employee_id is not null and training_day is not null"))
+    days_after = F.datediff("bonus_date", "training_day")
+    pairs = completions.join(awards, (F.col("employee_id") == F.col("recipient")) & days_after.between(1, max_days))
+    writer = (pairs.select("employee_id", "course_name", "training_day", "bonus_date", "bonus_amount",
+                           days_after.alias("days_after"))
+              .writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    return _run(writer, available_now)

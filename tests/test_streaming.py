@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from talentflow.operators.performance import top_performers
 from talentflow.operators.quality import TRAINING_COLUMNS, training_quarantine
 from talentflow.sources.schemas import BONUSES, TRAINING_SCORES
-from talentflow.streaming import ingest, snapshots
+from talentflow.streaming import ingest
+from talentflow.streaming.partitions import merge_rows
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -53,7 +54,7 @@ def test_monthly_totals_upsert_late_rows(spark, tmp_path):
         _drop(spark, landing, i, rows, BONUSES)
         ingest.maintain_bonus_monthly_totals(spark, landing + "/*", target, ckpt)
     got = {(r.employee_id, r.award_month): (r.awards, r.total_bonus)
-           for r in snapshots.read_snapshot(spark, target).collect()}
+           for r in spark.read.parquet(target).collect()}
     assert got == {(1, dt.date(2023, 12, 1)): (2, 150.0), (2, dt.date(2022, 1, 1)): (1, -25.0)}
 
 
@@ -95,7 +96,7 @@ def test_incremental_top_performers_equals_batch(spark, tmp_path):
     expected = top_performers(employees,
                               spark.createDataFrame([r for b in bonus for r in b], BONUSES),
                               spark.createDataFrame([r for b in train for r in b], TRAINING_SCORES))
-    _same(snapshots.read_snapshot(spark, target).select(*expected.columns), expected)
+    _same(spark.read.parquet(target).select(*expected.columns), expected)
 
 
 def test_training_ingest_replays_a_failed_batch_once(spark, tmp_path, monkeypatch):
@@ -130,19 +131,48 @@ def test_training_ingest_replays_a_failed_batch_once(spark, tmp_path, monkeypatc
     assert ingest.read_batches(spark, bad).count() == 1
 
 
-def test_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    root, columns = str(tmp_path / "table"), "employee_id long, month string, total long"
+def test_merge_replaces_only_the_partitions_it_touches(spark, tmp_path):
+    root = tmp_path / "table"
 
-    def apply(rows, version):
-        snapshots.upsert(spark.createDataFrame(rows, columns), root, ["employee_id", "month"], version,
-                         bucket_by=["month"], buckets=1000)
-        return snapshots.bucket_paths(spark, root), sorted(map(tuple, snapshots.read_snapshot(spark, root).collect()))
+    def merge(*rows):
+        batch = spark.createDataFrame(rows, "employee_id long, total long, month string")
+        merge_rows(batch, str(root), ["employee_id", "month"], "month")
+        return (sorted(map(tuple, spark.read.parquet(str(root)).collect())),
+                {folder.name: {f.name for f in folder.glob("*.parquet")} for folder in root.glob("month=*")})
 
-    assert apply([], 0)[1] == []
-    before, rows = apply([(1, "2024-01", 5), (2, "2024-01", 6), (1, "2024-02", 7)], 1)
-    assert rows == [(1, "2024-01", 5), (1, "2024-02", 7), (2, "2024-01", 6)]
-    after, rows = apply([(1, "2024-02", 9), (3, "2024-03", 1)], 2)
-    assert rows == [(1, "2024-01", 5), (1, "2024-02", 9), (2, "2024-01", 6), (3, "2024-03", 1)]
-    assert sum(after[b] == path for b, path in before.items()) == len(before) - 1
-    assert apply([(1, "2024-02", 100)], 2) == (after, rows)  # a replay changes nothing
-    assert apply([], 3) == (after, rows)
+    rows, before = merge((1, 5, "a"), (2, 6, "a"), (1, 7, "b"))
+    assert rows == [(1, 5, "a"), (1, 7, "b"), (2, 6, "a")]
+    for _ in range(2):  # a replay gives the same table
+        rows, after = merge((1, 9, "b"), (3, 1, "c"))
+        assert rows == [(1, 5, "a"), (1, 9, "b"), (2, 6, "a"), (3, 1, "c")]
+        assert after["month=a"] == before["month=a"] and after["month=b"] != before["month=b"]
+    assert merge() == (rows, after)
+
+
+def test_training_bursts_grow_and_join_with_late_rows(spark, tmp_path):
+    landing, target, ckpt = (str(tmp_path / x) for x in ("landing", "target", "ckpt"))
+    batches = [["2024-01-01", "2024-01-31", "2024-04-01", "2024-01-01", "TBD"], ["2024-05-02"], ["2024-03-31", "2024-03-01"]]
+    day, found = dt.date, []
+    for i, days in enumerate(batches):
+        _drop(spark, landing, i, [(1, None, d, None, None, _ts(i)) for d in days] + [(None, None, days[0], None, None, _ts(i))],
+              TRAINING_SCORES)
+        ingest.maintain_training_bursts(spark, landing + "/*", target, ckpt)
+        found.append(sorted(tuple(r)[1:4] for r in spark.read.parquet(target).collect()))
+    first, april, may = ((day(2024, 1, 1), day(2024, 1, 31), 2), (day(2024, 4, 1), day(2024, 4, 1), 1),
+                         (day(2024, 5, 2), day(2024, 5, 2), 1))
+    assert found == [[first, april], [first, april, may], [(day(2024, 1, 1), day(2024, 4, 1), 5), may]]
+
+
+def test_awards_are_matched_whichever_row_comes_first(spark, tmp_path):
+    b_land, t_land, target, ckpt = (str(tmp_path / x) for x in ("bl", "tl", "target", "ckpt"))
+    award, course = (dt.date(2024, 1, 11), "Good"), (90.0, "2024-01-10", "C", "Completed")
+    bonus = [[(1, 10.0, *award, _ts(1)), (1, None, dt.date(2024, 4, 9), None, _ts(1)), (3, 1.0, *award, _ts(1))],
+             [(1, 10.0, *award, _ts(1)), (2, 5.0, *award, _ts(2)), (1, 10.0, *award, _ts(3)), (2, 5.0, dt.date(2024, 4, 10), None, _ts(2))]]
+    training = [[(2, *course, _ts(1)), (3, 90.0, "2024-01-11", "C", "Completed", _ts(1))],
+                [(1, *course, _ts(9)), (2, *course, _ts(1)), (1, 90.0, "2024-01-10", "D", "completed", _ts(9))]]
+    for i in range(2):
+        _drop(spark, b_land, i, bonus[i], BONUSES)
+        _drop(spark, t_land, i, training[i], TRAINING_SCORES)
+        ingest.match_awards_after_training(spark, b_land + "/*", t_land + "/*", target, ckpt)
+    found = [(r.employee_id, r.bonus_amount, r.days_after) for r in spark.read.parquet(target).collect()]
+    assert sorted(found, key=str) == [(1, 10.0, 1), (1, 10.0, 1), (1, None, 90), (2, 5.0, 1)]
