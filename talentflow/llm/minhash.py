@@ -3,8 +3,8 @@
 Each document gets a signature of minwise hashes, cut to 16 bits each, that
 differ between two documents about as often as their shingles do.  All pairs
 of signatures within a given distance are found by the pigeonhole principle:
-of ``c`` chunks, one differs in at most ``distance // c`` places.  Every chunk
-is filed once for each choice of places that may differ, and close signatures
+if fewer than 16 places differ, one of 8 chunks differs in one place at most.
+Every chunk is filed once for each place that may differ, so close signatures
 meet in at least one file.
 
 Pairs that meet are confirmed on their whole sets of shingles.  Two counts
@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +31,8 @@ from talentflow.llm.shared import ids_and_bytes, settled, word_runs
 from talentflow.operators.joins import bounded_broadcast
 
 CHUNKS, CHUNK = 8, 5  # a signature has CHUNKS * CHUNK hashes
-ERRORS = 1  # places that may differ in a chunk
-# Close pairs always meet up to CHUNKS * (ERRORS + 1) - 1 = 15 differences.  Documents with four fifths of
-# their shingles in common differ in 8 places on average; more than 21 happen once in a million pairs.
+# Pairs with up to 2 * CHUNKS - 1 = 15 differences always meet.  Documents with four fifths of their
+# shingles in common differ in 8 places on average; more than 21 happen once in a million pairs.
 DISTANCE = 21
 STAR_ROUNDS = ((0,), range(1, CHUNKS))  # chunks whose files are compared with one member first
 SEED = 42
@@ -122,18 +120,15 @@ def _shingles_of(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str,
     return texts.mapInArrow(batches, f"node {nodes.schema['node'].dataType.simpleString()}, shingles array<long>")
 
 
-def _files() -> list[Column]:
-    """Where a signature is filed: for each chunk and choice of places that may differ, a hash of the others."""
-    kept = [places for chunk in range(CHUNKS)
-            for places in combinations(range(chunk * CHUNK, (chunk + 1) * CHUNK), CHUNK - ERRORS)]
-    return [F.xxhash64(F.lit(n), *[F.col("signature")[i] for i in places]) for n, places in enumerate(kept)]
-
-
 def _shared_files(sets: DataFrame) -> DataFrame:
-    """(file, chunk, node, size, signature) of every place where at least two documents are filed."""
-    files = _files()
-    filed = sets.select("node", F.posexplode(F.array(*files)).alias("n", "file")).select(
-        "file", F.floor(F.col("n") * CHUNKS / len(files)).cast("int").alias("chunk"), "node")
+    """(node, file, number, size, signature) of every place where at least two documents are filed.
+
+    File ``number`` takes chunk ``number // CHUNK`` without its place ``number % CHUNK``.
+    """
+    chunks = [range(at, at + CHUNK) for at in range(0, CHUNKS * CHUNK, CHUNK)]
+    kept = [[place for place in chunk if place != left_out] for chunk in chunks for left_out in chunk]
+    files = [F.xxhash64(F.lit(n), *[F.col("signature")[i] for i in places]) for n, places in enumerate(kept)]
+    filed = sets.select("node", F.posexplode(F.array(*files)).alias("number", "file"))
     met = (filed.groupBy("file").agg(F.min("node").alias("low"), F.max("node").alias("high"))
            .where("low <> high").select("file"))
     return filed.join(met, "file").join(sets.select("node", F.col("n_shingles").alias("size"), "signature"), "node")
@@ -152,10 +147,25 @@ MEMBER = ("node", "size", "own", "signature", "component")
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Two members of a file are in different components, can share enough, and their signatures are close."""
     common = F.least(*[F.col(f"{side}.size") - F.col(f"{side}.own") for side in (a, b)])
-    differ = F.zip_with(f"{a}.signature", f"{b}.signature", lambda x, y: x != y)
     return ((F.col(f"{a}.component") != F.col(f"{b}.component"))
             & (common * 100 >= (F.col(f"{a}.size") + F.col(f"{b}.size") - common) * percent)
-            & (F.size(F.filter(differ, lambda d: d)) <= DISTANCE))
+            & (_count(_differing(a, b)) <= DISTANCE))
+
+
+def _differing(a: str, b: str) -> Column:
+    return F.zip_with(f"{a}.signature", f"{b}.signature", lambda x, y: x != y)
+
+
+def _count(flags: Column) -> Column:
+    return F.size(F.filter(flags, lambda flag: flag))
+
+
+def _meet_first(a: str, b: str, number: str) -> Column:
+    """File ``number`` is the first in which two members meet, so that each pair is compared once."""
+    differ, at = _differing(a, b), F.col(number)
+    earlier = F.exists(F.sequence(F.lit(0), F.lit(CHUNKS - 1)), lambda chunk: (chunk < F.floor(at / CHUNK)) & (
+        _count(F.slice(differ, chunk * CHUNK + 1, CHUNK)) < 2))
+    return ((at % CHUNK == 0) | differ[at]) & ~earlier
 
 
 def _star_pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -176,10 +186,11 @@ def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
     mixed = parts.groupBy("file").agg(F.max_by("component", F.struct("count", "component")).alias("main"),
                                       F.count("*").alias("parts")).where("parts > 1").drop("parts")
     row = F.struct(*MEMBER)
-    left = settled(members.join(mixed, "file").select("file", "main", row.alias("m")))
-    a = left.where("m.component <> main").select("file", F.col("m").alias("a"))
+    left = settled(members.join(mixed, "file").select("file", "number", "main", row.alias("m")))
+    a = left.where("m.component <> main").select("file", "number", F.col("m").alias("a"))
     b = left.select("file", F.col("m").alias("b"))
-    return a.join(b, "file").where(_may_link("a", "b", percent)).select("a.node", F.col("b.node").alias("other"))
+    return (a.join(b, "file").where(_may_link("a", "b", percent) & _meet_first("a", "b", "number"))
+            .select("a.node", F.col("b.node").alias("other")))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -217,7 +228,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         if roots is not None:
             members = shared.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
         pairs = (_remaining_pairs(members, percent) if chunks is None
-                 else _star_pairs(members.where(F.col("chunk").isin(*chunks)), percent))
+                 else _star_pairs(members.where(F.floor(F.col("number") / CHUNK).isin(*chunks)), percent))
         links.append(_confirmed(pairs, whole, percent))
         roots = component_roots(reduce(DataFrame.union, links), "a", "b")
     labels = settled(sets.join(roots, "node", "left").select(
