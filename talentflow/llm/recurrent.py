@@ -8,6 +8,8 @@ the network chooses; all other words are grouped by their last letter and
 follow their frequency in the whole training text.  The probabilities of all
 known words and one unseen word per such group add up to one.
 
+The network learns from all training texts: each Spark task from those of its
+partition, starting from the same weights, which are then averaged.
 Word counts cover the whole training text and stay distributed: tasks get the
 most frequent words, and the others are looked up with a join.
 """
@@ -17,6 +19,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +34,9 @@ GROUPS = 32  # of words outside the network's vocabulary, by last letter
 CLASS_WORDS = 32
 FLUSH = 400_000
 HALF = math.log10(0.5)
+# Training in tasks: words per step of learning, texts read side by side, and how fast weights change.
+TASK_WORDS, TASK_STREAMS, TASK_RATE = 500_000, 256, 0.002
+AVERAGED_AT_ONCE = 64  # tasks' weights
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -121,26 +127,26 @@ class RecurrentNetwork:
         ``boundary`` is the symbol after which a new document starts.
         """
         w, h = self.weights, self.hidden
+        streams = max(1, min(streams, len(text) // window))
         length = (len(text) - 1) // streams
         if length < 1:
             return
-        window = min(window, length)
         rows = text[:streams * length].reshape(streams, length)
         after = text[1:streams * length + 1].reshape(streams, length)
         first = {name: np.zeros_like(x) for name, x in w.items()}
         second, turn = {name: np.zeros_like(x) for name, x in w.items()}, 0
         for _ in range(passes):
             state = np.zeros((streams, h), np.float32)
-            for at in range(0, length - window + 1, window):
-                kept, states = [], []
-                for t in range(at, at + window):
+            for at in range(0, length, window):
+                kept, states, end = [], [], min(at + window, length)
+                for t in range(at, end):
                     state = state * (rows[:, t] != boundary)[:, None]
                     state, memory = self.step(state, rows[:, t])
                     kept.append(memory)
                     states.append(state)
                 grads = {name: np.zeros_like(x) for name, x in w.items()}
-                back = self._output_gradients(np.concatenate(states), after[:, at:at + window].T.ravel(), grads)
-                self._backwards(kept, back.reshape(window, streams, h), boundary, grads)
+                back = self._output_gradients(np.concatenate(states), after[:, at:end].T.ravel(), grads)
+                self._backwards(kept, back.reshape(end - at, streams, h), boundary, grads)
                 turn += 1
                 for name, x in w.items():  # Adam
                     g = np.clip(grads[name], -1, 1)
@@ -150,7 +156,7 @@ class RecurrentNetwork:
                         np.sqrt(second[name] / (1 - 0.999 ** turn)) + 1e-8)
 
     def _backwards(self, kept: list[tuple], back: np.ndarray, boundary: int, grads: dict) -> None:
-        w, carried = self.weights, np.zeros_like(back[0])
+        w, carried, read = self.weights, np.zeros_like(back[0]), []
         for (state, symbols, update, reset, candidate), own in zip(reversed(kept), back[::-1]):
             total = own + carried
             d_candidate = total * update * (1 - candidate * candidate)
@@ -160,9 +166,13 @@ class RecurrentNetwork:
             d_gates = np.concatenate([d_update, d_reset], axis=1)
             grads["candidate"] += (reset * state).T @ d_candidate
             grads["gates"] += state.T @ d_gates
-            np.add.at(grads["input"], symbols, np.concatenate([d_gates, d_candidate], axis=1))
+            read.append(np.concatenate([d_gates, d_candidate], axis=1))
             carried = total * (1 - update) + d_held * reset + d_gates @ w["gates"].T
             carried = carried * (symbols != boundary)[:, None]
+        symbols = np.concatenate([memory[1] for memory in reversed(kept)])
+        order = np.argsort(symbols, kind="stable")
+        seen, starts = np.unique(symbols[order], return_index=True)
+        grads["input"][seen] += np.add.reduceat(np.concatenate(read)[order], starts)
 
     def score(self, documents: list[np.ndarray], boundary: int, window: int = 64) -> np.ndarray:
         """Natural log probability of each whole document; the longest are read first.
@@ -252,14 +262,67 @@ def _most_frequent(counts: DataFrame, number: int) -> tuple[DataFrame, Column]:
     return counts.where(frequent | (F.col("word") == END)), ~frequent & (F.col("word") != END)
 
 
+def _pack(weights: dict[str, np.ndarray]) -> bytes:
+    return np.concatenate([w.ravel() for w in weights.values()]).tobytes()
+
+
+def _unpack(packed: bytes, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    cuts = np.cumsum([w.size for w in like.values()])[:-1]
+    parts = np.split(np.frombuffer(packed, np.float32), cuts)
+    return {name: part.reshape(w.shape).copy() for part, (name, w) in zip(parts, like.items())}
+
+
+def _averaged(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One (words, weights) row from many, each counting by the words it was learned from."""
+    words, total = 0, None
+    for batch in rows:
+        for number, packed in zip(batch.column(0), batch.column(1)):
+            part = np.frombuffer(packed.as_py(), np.float32).astype(np.float64) * number.as_py()
+            words, total = words + number.as_py(), part if total is None else total + part
+    if words:
+        yield pa.RecordBatch.from_arrays([pa.array([words], pa.int64()),
+                                          pa.array([(total / words).astype(np.float32).tobytes()])], ["words", "weights"])
+
+
+def _learn_everywhere(scorer: LanguageScorer, training: DataFrame, text_col: str) -> None:
+    """Improve the network on all training texts: each task learns from its own, then weights are averaged."""
+    sent = training.sparkSession.sparkContext.broadcast(scorer)
+
+    def learn(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, read, held, total = deepcopy(sent.value.network), [], 0, 0
+        for part in parts:
+            for text in part.column(0):
+                for words in [*word_runs(text.as_py() or b""), [END]]:
+                    read.append(sent.value.symbols(words)[0])
+                    held += len(words)
+                if held >= TASK_WORDS:
+                    network.train(np.concatenate(read), 0, TASK_STREAMS, passes=1, rate=TASK_RATE)
+                    read, held, total = [], 0, total + held
+        if held:
+            network.train(np.concatenate(read), 0, TASK_STREAMS, passes=1, rate=TASK_RATE)
+        if total + held:
+            yield pa.RecordBatch.from_arrays([pa.array([total + held], pa.int64()), pa.array([_pack(network.weights)])],
+                                             ["words", "weights"])
+
+    schema = "words long, weights binary"
+    learned = settled(training.select(F.col(text_col).cast("binary")).mapInArrow(learn, schema))
+    number = learned.count()
+    while number > 1:
+        number = -(-number // AVERAGED_AT_ONCE)
+        learned = learned.repartition(number).mapInArrow(_averaged, schema)
+    for row in learned.collect():  # one at most
+        scorer.network.weights = _unpack(row.weights, scorer.network.weights)
+
+
 def fit_scorer(training: DataFrame, counts: DataFrame, text_col: str = "text", key_col: str = "doc_id",
                common_words: int = 200_000, network_words: int = 1024,
-               fit_documents: int = 4_000, fit_words: int = 2_000_000) -> tuple[LanguageScorer, DataFrame]:
-    """Train the network on a bounded sample; returns the scorer and the counts of all other words.
+               fit_documents: int = 2_000, fit_words: int = 1_000_000) -> tuple[LanguageScorer, DataFrame]:
+    """Train the network on all training texts; returns the scorer and the counts of all other words.
 
-    About ``fit_documents`` documents, chosen by a hash of the key, and at
-    most ``fit_words`` of their words set the network's weights.  Counts are
-    those of the whole training text.
+    The weights that tasks start from come from about ``fit_documents``
+    documents, chosen by a hash of the key, and at most ``fit_words`` of
+    their words.  Then each task learns from all texts of its partition and
+    the weights are averaged.
     """
     known, others = _most_frequent(counts, common_words)
     known = known.toArrow()
@@ -293,6 +356,7 @@ def fit_scorer(training: DataFrame, counts: DataFrame, text_col: str = "text", k
             break
     if read:
         network.train(np.concatenate(read)[:fit_words], boundary=0)
+    _learn_everywhere(scorer, training, text_col)
     return scorer, rest
 
 
