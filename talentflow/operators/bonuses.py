@@ -159,13 +159,17 @@ def bonus_audit_sample(bonuses: DataFrame, seed: int = 42, rate: float = 0.01,
                        large_rate: float = 0.1, large_amount: float = 20000.0) -> DataFrame:
     """Random audit sample: each row kept independently, large awards at a higher rate.
 
-    ``bonuses`` must be read from Parquet files: the draw hashes the seed with
-    each row's file name and place in the file, so the same seed over the
-    same files returns the same rows however the scan is split.
+    The draw hashes the seed with the row's values and the number of the copy
+    among equal rows, so the same seed on the same rows gives the same sample,
+    however they are stored or split.
     """
     keep_rate = F.when(F.col("bonus_amount") >= large_amount, F.lit(large_rate)).otherwise(F.lit(rate))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1_000_000)) / 1_000_000
-    return bonuses.where(draw < keep_rate).select(*bonuses.columns)
+    copies = bonuses.groupBy(*bonuses.columns).agg(F.count("*").alias("_copies"))
+    rows = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    # A null adds nothing to a hash, so its place is hashed as well.
+    values = [c for name in bonuses.columns for c in (F.col(name).isNull(), F.col(name))]
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_copy", *values), F.lit(1_000_000)) / 1_000_000
+    return rows.where(draw < keep_rate).select(*bonuses.columns)
 
 
 # Check SQL: records that follow one of the same employee and amount within 30 days.

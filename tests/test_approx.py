@@ -80,3 +80,11 @@ def test_audit_sample_rates_and_determinism(spark):
         n = b.where(cond).count()
         k = s1.where(cond).count()
         assert abs(k - rate * n) <= 4 * math.sqrt(n * rate * (1 - rate)) + 1
+
+
+def test_audit_sample_does_not_depend_on_how_rows_are_stored(spark, sf001, tmp_path):
+    rows = read_table(spark, sf001, "bonuses")
+    rows.repartition(7).write.parquet(str(tmp_path / "copy"))
+    first, again = (sorted(map(str, bon.bonus_audit_sample(df, seed=5).collect()))
+                    for df in (rows, spark.read.parquet(str(tmp_path / "copy"))))
+    assert first == again and first != sorted(map(str, bon.bonus_audit_sample(rows, seed=6).collect()))

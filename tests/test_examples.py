@@ -35,19 +35,21 @@ def test_top_performers_scores(spark):
 
 
 def test_top_performers_empty_feeds(spark):
-    e = spark.createDataFrame([(1, "John", "Doe", 101, "JOB1")], EMP_PERF)
-    assert perf.top_performers(e, spark.createDataFrame([], BONUS),
-                               spark.createDataFrame([], TRAIN)).count() == 0
+    e = spark.createDataFrame([(58, "Ines", "Vik", None, "ANALYST"), (59, "Ola", "Ek", 7, None)], EMP_PERF)
+    awards = spark.createDataFrame([(58, 400.0, "Good"), (59, None, None)], BONUS)
+    courses = spark.createDataFrame([(58, 65.0, "Completed"), (59, 70.0, "Failed")], TRAIN)
+    assert perf.top_performers(e, awards.where("false"), courses).count() == 0
+    assert perf.top_performers(e, awards, courses.where("false")).count() == 0
+    assert [r.employee_id for r in perf.top_performers(e, awards, courses).collect()] == [58]
 
 
-def test_rating_spellings_and_null_score_floor(spark):
-    e = spark.createDataFrame([(1, "A", "B", 1, "J")], EMP_PERF)
-    b = spark.createDataFrame([(1, 1000.0, None), (1, 10.0, "excellent"), (1, 5.0, " Good")], BONUS)
-    t = spark.createDataFrame([(1, 90.0, "Completed"), (1, 10.0, "completed")], TRAIN)
-    row = perf.top_performers(e, b, t).first()
-    assert row.performance_score == 2.0
-    assert row.avg_training_score == 90.0
-    assert row.composite_score == pytest.approx(54.8)
+def test_unlisted_ratings_earn_two_points_and_only_exact_completions_count(spark):
+    e = spark.createDataFrame([(58, "Ines", "Vik", 7, "ANALYST")], EMP_PERF)
+    awards = [(58, 75.0, rating) for rating in ("Outstanding", "GOOD", "Average ", "", "Poor")]
+    courses = [(58, 65.0, "Completed"), (58, 35.0, "Completed "), (58, 5.0, "COMPLETED"), (58, 80.0, None)]
+    row = perf.top_performers(e, spark.createDataFrame(awards, BONUS), spark.createDataFrame(courses, TRAIN)).first()
+    assert (row.total_bonus, row.performance_score, row.avg_training_score) == (375.0, 2.0, 65.0)
+    assert row.composite_score == pytest.approx(0.4 * 2 + 0.6 * 65)
 
 
 def test_all_null_completed_scores_keep_employee(spark):
@@ -140,18 +142,17 @@ def test_unknown_country_is_null(spark):
     assert found == {41: None, 42: "JP", 43: None}
 
 
-def test_overlapping_open_ends_and_touching(spark):
-    h = _hist(spark, [(1, 1, "A", "B", "JOB1", "2023-01-01", None),
-                      (2, 1, "A", "B", "JOB2", "2023-06-01", None),
-                      (3, 2, "A", "B", "JOB1", "2023-01-01", "2023-03-01"),
-                      (4, 2, "A", "B", "JOB2", "2023-03-01", "2023-05-01"),
-                      (5, 3, "A", "B", "JOB1", "junk", "2023-05-01"),
-                      (5, 3, "A", "B", "JOB1", "junk", "2023-05-01")])
-    rows = by_id(hist.overlapping_jobs(h, as_of=AS_OF))
-    assert set(rows) == {1}
-    d = rows[1].overlap_details[0]
-    assert d.overlap_duration_days == 213 and d.end_date == AS_OF
-    assert hist.overlapping_jobs(spark.createDataFrame([], HIST), as_of=AS_OF).count() == 0
+def test_open_assignments_overlap_until_the_reporting_date_and_touching_ones_do_not(spark):
+    h = _hist(spark, [(71, 20, "Ola", "Ek", "COOK", "2023-10-02", None),
+                      (72, 20, "Ola", "Ek", "CHEF", "2023-11-20", None),
+                      (73, 21, "Ines", "Vik", "COOK", "2022-02-01", "2022-08-15"),
+                      (74, 21, "Ines", "Vik", "CHEF", "2022-08-15", "2022-09-30"),
+                      *[(75, 22, "Bo", "Lind", "COOK", "soon", "2022-09-30")] * 2])
+    (row,) = hist.overlapping_jobs(h, as_of=AS_OF).collect()
+    (detail,) = row.overlap_details
+    assert (row.employee_id, detail.current_job_id, detail.overlapping_job_id) == (20, "CHEF", None)
+    assert detail.end_date == AS_OF and detail.overlap_duration_days == (AS_OF - dt.date(2023, 11, 20)).days
+    assert hist.overlapping_jobs(h.where("false"), as_of=AS_OF).count() == 0
 
 
 def test_only_neighbours_compared_and_any_earlier_catches_nested(spark):
