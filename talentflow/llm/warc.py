@@ -40,12 +40,18 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    """File system and path within it; ``file:/x`` is written as ``file:///x``."""
+def arrow_uri(path: str) -> str:
+    """A Spark path as Arrow writes it: ``file:///x`` for ``file:/x`` and ``s3://`` for ``s3a://``."""
     scheme, colon, rest = path.partition(":")
-    if colon and rest.startswith("/") and not rest.startswith("//"):
-        path = f"{scheme}://{rest}"
-    return fs.FileSystem.from_uri(path)
+    if not colon or not rest.startswith("/"):
+        return path
+    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+    return f"{scheme}:{rest}" if rest.startswith("//") else f"{scheme}://{rest}"
+
+
+def _open(path: str) -> tuple[fs.FileSystem, str]:
+    """File system and path within it."""
+    return fs.FileSystem.from_uri(arrow_uri(path))
 
 
 def record_bytes(key: str, target: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:

@@ -60,3 +60,9 @@ def test_repeated_ids_are_records_of_their_own(spark):
     records = warc.read_archives(warc.write_archives(pages, scratch_path(spark, "warc-test")))
     found = sorted((r.record_id[-1], r.record_type, r.payload and bytes(r.payload)) for r in records.collect())
     assert found == [("1", "response", b"a"), ("1", "response", b"a"), ("1", "revisit", None), ("2", "response", b"b")]
+
+
+def test_spark_paths_are_written_as_arrow_expects_them():
+    paths = {"s3a://bucket/a:b": "s3://bucket/a:b", "file:/x/y": "file:///x/y", "file:///x": "file:///x", "/x/y": "/x/y",
+             "hdfs://host:8020/x": "hdfs://host:8020/x"}
+    assert {path: warc.arrow_uri(path) for path in paths} == paths
