@@ -22,9 +22,11 @@ from talentflow.operators import performance as perf
 from talentflow.operators import privacy
 from talentflow.operators import quality as qc
 from talentflow.operators import reports as rep
+from talentflow.operators import restatement
 from talentflow.operators import retention as ret
-from talentflow.operators import sketches
+from talentflow.operators import sketches, timeline
 from talentflow.operators import training as trn
+from talentflow.sources.catalog import replace_table
 from talentflow.sources.tables import Warehouse
 from talentflow.sources.workspace import scratch_path
 
@@ -414,3 +416,26 @@ def learners_in_any_period(spark: SparkSession, root: str, months: int = 12,
     path = summaries_path or scratch_path(spark, "learner_summaries")
     sketches.monthly_learner_sketches(Warehouse(spark, root).training_scores).write.parquet(path)
     return sketches.rolling_learners(spark.read.parquet(path), months)
+
+
+def assignment_timeline(spark: SparkSession, root: str, table: str = "assignment_timeline",
+                        path: str | None = None) -> DataFrame:
+    """Replace the contents of the catalog table ``table`` with the timeline and return it."""
+    rows = timeline.assignment_timeline(Warehouse(spark, root).job_history)
+    replace_table(rows, table, path or scratch_path(spark, "assignment_timeline"))
+    return spark.table(table)
+
+
+def anonymous_pay_extract(spark: SparkSession, root: str, k: int = privacy.MIN_GROUP,
+                          table: str = "anonymous_pay_extract", path: str | None = None) -> DataFrame:
+    """Replace the contents of the catalog table ``table`` with the extract and return it."""
+    w = Warehouse(spark, root)
+    rows = privacy.anonymous_pay(w.employees, w.departments, w.locations, w.countries, w.regions, k)
+    replace_table(rows, table, path or scratch_path(spark, "anonymous_pay"))
+    return spark.table(table)
+
+
+def top_performers_restatement(spark: SparkSession, root: str, period_end: str = restatement.PERIOD_END,
+                               published_on: str = restatement.PUBLISHED_ON) -> DataFrame:
+    w = Warehouse(spark, root)
+    return restatement.restated_top_performers(w.employees, w.bonuses, w.training_scores, period_end, published_on)

@@ -34,7 +34,8 @@ from talentflow.sources.schemas import BONUSES, TRAINING_SCORES
 from talentflow.streaming.partitions import employee_bucket, merge_rows
 
 
-def _source(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None):
+def open_feed(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None):
+    """Stream of the Parquet files dropped into ``landing``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -49,7 +50,7 @@ def _exists(read, path: str) -> bool:
     return True
 
 
-def _refuse_lost_progress(spark: SparkSession, checkpoint: str, *targets: str) -> None:
+def refuse_lost_progress(spark: SparkSession, checkpoint: str, *targets: str) -> None:
     """Raise if a target holds rows but the checkpoint knows nothing of them.
 
     Batches would be numbered from 0 again and be taken for ones already applied.
@@ -60,7 +61,8 @@ def _refuse_lost_progress(spark: SparkSession, checkpoint: str, *targets: str) -
                 raise ValueError(f"{target} was filled with another checkpoint than {checkpoint}")
 
 
-def _run(writer, available_now: bool):
+def run_query(writer, available_now: bool):
+    """Start the stream; with ``available_now``, return once everything that has arrived is processed."""
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
@@ -82,13 +84,13 @@ def ingest_bonus_stream(spark: SparkSession, landing: str, target: str, checkpoi
     lost; the state grows with the feed.  With ``watermark_delay``, old keys
     are dropped, and so are rows that arrive later than that.
     """
-    _refuse_lost_progress(spark, checkpoint, target)
-    rows = _deduplicated(_source(spark, landing, BONUSES, max_files_per_trigger),
+    refuse_lost_progress(spark, checkpoint, target)
+    rows = _deduplicated(open_feed(spark, landing, BONUSES, max_files_per_trigger),
                          BONUS_COLUMNS, watermark_delay)
     writer = (rows.select(*BONUS_COLUMNS).writeStream.format("parquet")
               .option("path", target).option("checkpointLocation", checkpoint)
               .outputMode("append"))
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def ingest_training_stream(spark: SparkSession, landing: str, employees: DataFrame,
@@ -96,8 +98,8 @@ def ingest_training_stream(spark: SparkSession, landing: str, employees: DataFra
                            watermark_delay: str | None = None,
                            max_files_per_trigger: int | None = None, available_now: bool = True):
     """Deduplicate the training feed and append accepted and quarantined rows to two tables."""
-    _refuse_lost_progress(spark, checkpoint, accepted, quarantine)
-    rows = _deduplicated(_source(spark, landing, TRAINING_SCORES, max_files_per_trigger),
+    refuse_lost_progress(spark, checkpoint, accepted, quarantine)
+    rows = _deduplicated(open_feed(spark, landing, TRAINING_SCORES, max_files_per_trigger),
                          TRAINING_COLUMNS, watermark_delay)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -110,7 +112,7 @@ def ingest_training_stream(spark: SparkSession, landing: str, employees: DataFra
 
     writer = (rows.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -130,8 +132,8 @@ def maintain_bonus_monthly_totals(spark: SparkSession, landing: str, target: str
     month), and the changed keys are merged into the table, partitioned by
     ``award_month``.
     """
-    _refuse_lost_progress(spark, checkpoint, target)
-    rows = _deduplicated(_source(spark, landing, BONUSES, max_files_per_trigger),
+    refuse_lost_progress(spark, checkpoint, target)
+    rows = _deduplicated(open_feed(spark, landing, BONUSES, max_files_per_trigger),
                          BONUS_COLUMNS, watermark_delay)
     totals = (rows.where(F.col("employee_id").isNotNull() & F.col("bonus_date").isNotNull())
               .groupBy("employee_id", F.trunc("bonus_date", "month").alias("award_month"))
@@ -142,7 +144,7 @@ def maintain_bonus_monthly_totals(spark: SparkSession, landing: str, target: str
 
     writer = (totals.writeStream.foreachBatch(merge).outputMode("update")
               .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def maintain_top_performers(spark: SparkSession, bonus_landing: str, training_landing: str,
@@ -156,8 +158,8 @@ def maintain_top_performers(spark: SparkSession, bonus_landing: str, training_la
     micro-batch only the employees whose sums changed are re-scored and
     merged into ``target`` by ``employee_id``.
     """
-    _refuse_lost_progress(spark, checkpoint, target)
-    bonus = (_source(spark, bonus_landing, BONUSES, max_files_per_trigger)
+    refuse_lost_progress(spark, checkpoint, target)
+    bonus = (open_feed(spark, bonus_landing, BONUSES, max_files_per_trigger)
              .where(F.col("employee_id").isNotNull())
              .select("employee_id", F.lit(1).alias("b_rows"),
                      F.col("bonus_amount").alias("b_sum"),
@@ -166,7 +168,7 @@ def maintain_top_performers(spark: SparkSession, bonus_landing: str, training_la
                      F.lit(0).alias("t_rows"), F.lit(None).cast("double").alias("t_sum"),
                      F.lit(0).alias("t_n")))
     done = is_completed_exact("completion_status")
-    training = (_source(spark, training_landing, TRAINING_SCORES, max_files_per_trigger)
+    training = (open_feed(spark, training_landing, TRAINING_SCORES, max_files_per_trigger)
                 .where(F.col("employee_id").isNotNull() & done)
                 .select("employee_id", F.lit(0).alias("b_rows"),
                         F.lit(None).cast("double").alias("b_sum"), F.lit(0).alias("b_nonnull"),
@@ -191,7 +193,7 @@ def maintain_top_performers(spark: SparkSession, bonus_landing: str, training_la
 
     writer = (sums.writeStream.foreachBatch(merge).outputMode("update")
               .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def bursts_of_days(days: Column, gap_days: int) -> Column:
@@ -215,8 +217,8 @@ def maintain_training_bursts(spark: SparkSession, landing: str, target: str, che
     status.  The state store keeps the distinct days of each learner, so a
     row counts however late it comes: it may lengthen a burst or join two.
     """
-    _refuse_lost_progress(spark, checkpoint, target)
-    days = (_source(spark, landing, TRAINING_SCORES, max_files_per_trigger)
+    refuse_lost_progress(spark, checkpoint, target)
+    days = (open_feed(spark, landing, TRAINING_SCORES, max_files_per_trigger)
             .select("employee_id", iso_date("training_date").alias("day")).dropna()
             .groupBy("employee_id").agg(F.collect_set("day").alias("days")))
 
@@ -227,7 +229,7 @@ def maintain_training_bursts(spark: SparkSession, landing: str, target: str, che
 
     writer = (days.writeStream.foreachBatch(merge).outputMode("update")
               .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return run_query(writer, available_now)
 
 
 def match_awards_after_training(spark: SparkSession, bonus_landing: str, training_landing: str, target: str,
@@ -238,11 +240,11 @@ def match_awards_after_training(spark: SparkSession, bonus_landing: str, trainin
     Either row may come first and however late, so both feeds stay in the
     state store.  Exact copies of a row count once.
     """
-    _refuse_lost_progress(spark, checkpoint, target)
-    awards = (_source(spark, bonus_landing, BONUSES, max_files_per_trigger).dropDuplicates(BONUS_COLUMNS)
+    refuse_lost_progress(spark, checkpoint, target)
+    awards = (open_feed(spark, bonus_landing, BONUSES, max_files_per_trigger).dropDuplicates(BONUS_COLUMNS)
               .where("employee_id is not null and bonus_date is not null")
               .select(F.col("employee_id").alias("recipient"), "bonus_date", "bonus_amount"))
-    completions = (_source(spark, training_landing, TRAINING_SCORES, max_files_per_trigger)
+    completions = (open_feed(spark, training_landing, TRAINING_SCORES, max_files_per_trigger)
                    .dropDuplicates(TRAINING_COLUMNS).where(is_completed_exact("completion_status"))
                    .select("employee_id", "course_name", iso_date("training_date").alias("training_day"))
                    .where("employee_id is not null and training_day is not null"))
@@ -252,4 +254,4 @@ def match_awards_after_training(spark: SparkSession, bonus_landing: str, trainin
                            days_after.alias("days_after"))
               .writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
               .outputMode("append"))
-    return _run(writer, available_now)
+    return run_query(writer, available_now)

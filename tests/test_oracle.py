@@ -9,13 +9,16 @@ import os
 import pytest
 
 from talentflow.operators import (bonuses, careers, compensation, hierarchy, history, loading, performance,
-                                  quality, reports, retention, training)
+                                  privacy, quality, reports, restatement, retention, timeline, training)
 from talentflow.plans import analyses as A
 from talentflow.plans import steps
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
 CASES = {
+    "assignment_timeline": (A.assignment_timeline, timeline.ASSIGNMENT_TIMELINE_SQL),
+    "anonymous_pay_extract": (A.anonymous_pay_extract, privacy.ANONYMOUS_PAY_EXTRACT_SQL),
+    "top_performers_restatement": (A.top_performers_restatement, restatement.TOP_PERFORMERS_RESTATEMENT_SQL),
     "warehouse_load": (A.warehouse_load, loading.WAREHOUSE_LOAD_SQL),
     "tenure_survival_by_job": (A.tenure_survival_by_job, careers.TENURE_SURVIVAL_BY_JOB_SQL),
     "pay_equity_by_job": (A.pay_equity_by_job, compensation.PAY_EQUITY_BY_JOB_SQL),
