@@ -1,12 +1,12 @@
 """Streaming ingestion jobs for the bonus and training feeds.
 
 * :func:`ingest_bonus_stream` appends every distinct bonus row once to a
-  Parquet table.  Deduplication is stateful and accepts rows in any
-  order.  The file sink commits each micro-batch atomically through its metadata log.
-* :func:`ingest_training_stream` deduplicates, classifies rows exactly as
-  the batch quarantine does and appends accepted and quarantined rows to
-  two tables; each micro-batch writes its own folder with overwrite, so a
-  replayed batch replaces its earlier attempt instead of adding to it.
+  Parquet table.  Each micro-batch is compared with the rows loaded in the
+  same period and writes its own folder with overwrite, so a replayed batch
+  replaces its earlier attempt instead of adding to it.
+* :func:`ingest_training_stream` does the same for the training feed,
+  classifies rows exactly as the batch quarantine does and appends accepted
+  and quarantined rows to two tables.
 * :func:`maintain_bonus_monthly_totals` keeps running per-employee monthly
   totals in Spark's state store and merges them into a table partitioned by
   month after every micro-batch.
@@ -31,6 +31,7 @@ from talentflow.functions.text import is_completed_exact
 from talentflow.operators.performance import TOP_PERFORMER_COLUMNS, composite_score
 from talentflow.operators.quality import BONUS_COLUMNS, TRAINING_COLUMNS, training_quarantine
 from talentflow.sources.schemas import BONUSES, TRAINING_SCORES
+from talentflow.sources.workspace import checkpoint_root
 from talentflow.streaming.partitions import employee_bucket, merge_rows
 
 
@@ -75,48 +76,66 @@ def _deduplicated(stream: DataFrame, columns, watermark_delay: str | None) -> Da
     return stream.dropDuplicates(list(columns))
 
 
+def _append_new_rows(batch: DataFrame, batch_id: int, columns: list[str], targets: tuple[str, ...], split) -> None:
+    """Append the rows of ``batch`` that no target holds yet; ``split`` gives each target its part of them.
+
+    Copies of a row share their load time, so only what was loaded in the same
+    period is read again.  The batch writes a folder of its own, named by its
+    number: a replay replaces it and leaves all other files alone.
+    """
+    spark, loaded = batch.sparkSession, F.col("ingested_at")
+    checkpoint_root(spark)
+    rows = batch.select(*columns).distinct().checkpoint()
+    first, last = rows.agg(F.min(F.unix_micros(loaded)), F.max(F.unix_micros(loaded))).first()
+    same_period = loaded.isNull() | loaded.between(*[F.timestamp_micros(F.lit(t).cast("long")) for t in (first, last)])
+    for target in targets:
+        if _exists(spark.read.parquet, target):
+            earlier = spark.read.parquet(target).where(F.col("batch_id") < batch_id)
+            rows = rows.subtract(earlier.where(same_period).select(*columns))
+    rows = rows.checkpoint()
+    for target, part in zip(targets, split(rows)):
+        part.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+
 def ingest_bonus_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                        watermark_delay: str | None = None,
                         max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Append each distinct bonus row once to the Parquet table at ``target``.
+    """Append each distinct bonus row once to the table at ``target``, in whatever order rows arrive.
 
-    By default every key is kept, so rows may arrive in any order and none is
-    lost; the state grows with the feed.  With ``watermark_delay``, old keys
-    are dropped, and so are rows that arrive later than that.
+    No row is kept in stream state.  :func:`read_batches` reads the table.
     """
     refuse_lost_progress(spark, checkpoint, target)
-    rows = _deduplicated(open_feed(spark, landing, BONUSES, max_files_per_trigger),
-                         BONUS_COLUMNS, watermark_delay)
-    writer = (rows.select(*BONUS_COLUMNS).writeStream.format("parquet")
-              .option("path", target).option("checkpointLocation", checkpoint)
-              .outputMode("append"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _append_new_rows(batch, batch_id, BONUS_COLUMNS, (target,), lambda rows: [rows])
+
+    writer = (open_feed(spark, landing, BONUSES, max_files_per_trigger).writeStream.foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
     return run_query(writer, available_now)
 
 
 def ingest_training_stream(spark: SparkSession, landing: str, employees: DataFrame,
                            accepted: str, quarantine: str, checkpoint: str,
-                           watermark_delay: str | None = None,
                            max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Deduplicate the training feed and append accepted and quarantined rows to two tables."""
+    """Deduplicate the training feed and append accepted and quarantined rows to two tables.
+
+    As in :func:`ingest_bonus_stream`, rows may arrive in any order and none is kept in stream state.
+    """
     refuse_lost_progress(spark, checkpoint, accepted, quarantine)
-    rows = _deduplicated(open_feed(spark, landing, TRAINING_SCORES, max_files_per_trigger),
-                         TRAINING_COLUMNS, watermark_delay)
+
+    def split(rows: DataFrame) -> list[DataFrame]:
+        checked = training_quarantine(rows, employees)
+        return [checked.where(F.col("reason").isNull()).drop("reason"), checked.where(F.col("reason").isNotNull())]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = training_quarantine(batch, employees).persist()
-        (checked.where(F.col("reason").isNull()).drop("reason")
-         .write.mode("overwrite").parquet(f"{accepted}/batch_id={batch_id}"))
-        (checked.where(F.col("reason").isNotNull())
-         .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
-        checked.unpersist()
-
-    writer = (rows.writeStream.foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+        _append_new_rows(batch, batch_id, TRAINING_COLUMNS, (accepted, quarantine), split)
+
+    writer = (open_feed(spark, landing, TRAINING_SCORES, max_files_per_trigger).writeStream.foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
     return run_query(writer, available_now)
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """All micro-batch folders of a table written by :func:`ingest_training_stream`."""
+    """All rows of a table written by :func:`ingest_bonus_stream` or :func:`ingest_training_stream`."""
     return spark.read.parquet(root).drop("batch_id")
 
 
@@ -126,8 +145,9 @@ def maintain_bonus_monthly_totals(spark: SparkSession, landing: str, target: str
                                   available_now: bool = True):
     """Per-employee monthly award counts and totals, updated after every micro-batch.
 
-    Rows are deduplicated as in :func:`ingest_bonus_stream`; rows without an
-    employee or award date are skipped.  A late row, however late, updates
+    Copies of a row count once: every row stays in the state store, or with
+    ``watermark_delay`` those not older, and rows that arrive later than that
+    are dropped.  Rows without an employee or award date are skipped.  A late row, however late, updates
     its month: the totals live in the state store keyed by (employee,
     month), and the changed keys are merged into the table, partitioned by
     ``award_month``.

@@ -44,8 +44,12 @@ def test_bonus_ingest_dedups_across_restarts(spark, tmp_path):
         ingest.ingest_bonus_stream(spark, landing + "/*", target, ckpt)
     # A restart with nothing new adds nothing.
     ingest.ingest_bonus_stream(spark, landing + "/*", target, ckpt)
-    expected = spark.createDataFrame([r for b in BONUS_BATCHES for r in b], BONUSES).distinct()
-    _same(spark.read.parquet(target), expected)
+    # Rows without a load time, and copies that come much later, count once as well.
+    for i, rows in enumerate([[(4, 1.0, None, None, None)] * 2, [BONUS_BATCHES[0][0], (4, 1.0, None, None, None)]]):
+        _drop(spark, landing, f"late{i}", rows, BONUSES)
+        ingest.ingest_bonus_stream(spark, landing + "/*", target, ckpt)
+    expected = spark.createDataFrame([r for b in BONUS_BATCHES for r in b] + [(4, 1.0, None, None, None)], BONUSES).distinct()
+    _same(ingest.read_batches(spark, target), expected)
 
 
 def test_monthly_totals_upsert_late_rows(spark, tmp_path):
