@@ -10,6 +10,7 @@ is there and where it begins and ends.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -93,11 +94,60 @@ NOTICES = {
                     "following acknowledgement",
 }
 
+# Whole texts of short licenses, without title and copyright line.
+NO_WARRANTY = ("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+               "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+               "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+               "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+               "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) "
+               "HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+               "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE "
+               "POSSIBILITY OF SUCH DAMAGE.")
+TEXTS = {
+    "MIT": NOTICES["MIT"] + ", including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+           "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do "
+           "so, subject to the following conditions: The above copyright notice and this permission notice shall be "
+           "included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT "
+           "WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, "
+           "FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE "
+           "LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING "
+           "FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
+    "ISC": NOTICES["ISC"] + " THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS "
+           "SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE "
+           "FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, "
+           "DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
+           "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
+    "BSD-2-Clause": f"{NOTICES['BSD-2-Clause']} {NO_WARRANTY}",
+    "BSD-3-Clause": f"{NOTICES['BSD-3-Clause']} {NO_WARRANTY}",
+    "Zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+            "held liable for any damages arising from the use of this software. Permission is granted to anyone to use this "
+            "software for any purpose, including commercial applications, and to alter it and redistribute it freely, "
+            "subject to the following restrictions: The origin of this software must not be misrepresented; you must not "
+            "claim that you wrote the original software. If you use this software in a product, an acknowledgment in the "
+            "product documentation would be appreciated but is not required. Altered source versions must be plainly marked "
+            "as such, and must not be misrepresented as being the original software. This notice may not be removed or "
+            "altered from any source distribution.",
+    "Unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+                 "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled "
+                 "binary, for any purpose, commercial or non-commercial, and by any means.",
+}
+# First lines and usual notices of licenses too long to be quoted whole.
+HEADS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "CC0-1.0": "Creative Commons CC0 1.0 Universal",
+    "EPL-1.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+               "v1.0 which accompanies this distribution",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+               "2.0 which is available at",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+
 
 def standard_notices() -> list[tuple[str, str]]:
-    """(license, notice) of the notices above, and of every one-sentence grant, header and first line."""
-    names = list(NAMES.items())
-    found = list(NOTICES.items())
+    """(license, notice) of the texts and notices above, one-sentence grants, headers and identifier lines."""
+    names = [*NAMES.items(), ("EPL-1.0", "the Eclipse Public License 1.0"), ("EPL-2.0", "the Eclipse Public License 2.0"),
+             ("CC0-1.0", "CC0 1.0"), ("Zlib", "the zlib License"), ("Unlicense", "the Unlicense")]
+    found = [*NOTICES.items(), *TEXTS.items(), *HEADS.items()]
     for kind, words in COMMONS.items():
         for version, full in COMMONS_VERSIONS.items():
             key = f"CC-{kind}-{version}"
@@ -109,7 +159,8 @@ def standard_notices() -> list[tuple[str, str]]:
         found.append((key, f"GNU {kind} License Version {version}, {date}"))
         found += [(key, header.format(subject, kind, version)) for header in (GNU_HEADER, GNU_ONLY)
                   for subject in ("program", "library")]
-    return [(key, grant.format(name)) for key, name in names for grant in GRANTS] + found
+    identifiers = [(key, f"SPDX-License-Identifier: {key}") for key in dict.fromkeys(key for key, _ in names)]
+    return [(key, grant.format(name)) for key, name in names for grant in GRANTS] + found + identifiers
 
 
 def _hash(words: tuple[bytes, ...]) -> int:
@@ -182,8 +233,8 @@ def align(notice: list[bytes], words: list[bytes], begin: int, band: int = BAND)
     return matched, -first, last
 
 
-def notices_in(text: bytes, index: NoticeIndex, least: float) -> list[tuple[str, float, int, int]]:
-    """(license, coverage, begin, end) of notices in a text, in bytes; the best one where several overlap."""
+def notices_in(text: bytes, index: NoticeIndex, least: float) -> list[tuple[str, float, int, int, int]]:
+    """(license, coverage, begin, end, matched words) of notices in a text, in bytes; the longest where several overlap."""
     found, start = set(), 0
     while True:
         cut = SPACE.search(text, start + RUN_BYTES) if start + RUN_BYTES < len(text) else None
@@ -206,21 +257,24 @@ def notices_in(text: bytes, index: NoticeIndex, least: float) -> list[tuple[str,
             break
         again = SPACE.search(text, max(start + 1, end - OVERLAP), end)
         start = again.start() if again else end
-    kept: list[tuple[str, float, int, int]] = []
-    for _, coverage, begin, end, name in sorted(found):
-        if all(end <= b or begin >= e for _, _, b, e in kept):
-            kept.append((name, -coverage, begin, end))
-    return sorted(kept, key=lambda x: x[2])
+    kept: list[tuple[int, int, str, float, int]] = []  # in the order of the text, never overlapping
+    # Most words first, then the shortest span: words far apart may belong to two notices.
+    for matched, coverage, begin, end, name in sorted(found, key=lambda x: (*x[:2], x[3] - x[2], *x[2:])):
+        at = bisect(kept, (begin,))
+        if (not at or kept[at - 1][1] <= begin) and (at == len(kept) or kept[at][0] >= end):
+            kept.insert(at, (begin, end, name, -coverage, -matched))
+    return [(name, coverage, begin, end, matched) for begin, end, name, coverage, matched in kept]
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     notices: list[tuple[str, str]] | None = None, least_coverage: float = 0.9) -> DataFrame:
-    """(id, license, coverage, begin, end): one row for each notice found in a document.
+    """(id, license, coverage, begin, end, matched_words): one row for each notice found in a document.
 
-    ``coverage`` is the share of the notice's words found in order; ``begin``
-    and ``end`` are character positions in the text.  Case and punctuation do
-    not matter, but words that tell versions apart must agree.  Null and empty texts have no notices; repeated rows repeat
-    theirs.  ``notices`` (license, text) replaces the standard ones.
+    ``coverage`` is the share of the notice's words found in order, and
+    ``matched_words`` their number, which tells a whole license from its first
+    sentence; ``begin`` and ``end`` are character positions in the text.  Case
+    and punctuation do not matter, but words that tell versions apart must
+    agree.  Null and empty texts have no notices; repeated rows repeat theirs.  ``notices`` (license, text) replaces the standard ones.
     """
     index = NoticeIndex(notices if notices is not None else standard_notices())
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -229,15 +283,16 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for part in parts:
             at, out = [], []
             for row, text in enumerate(part.column(1).to_pylist()):
-                for name, coverage, begin, end in notices_in(text or b"", index, least_coverage):
+                for name, coverage, begin, end, matched in notices_in(text or b"", index, least_coverage):
                     before = len(text[:begin].decode("utf-8", "replace"))
                     at.append(row)
-                    out.append((name, coverage, before, before + len(text[begin:end].decode("utf-8", "replace"))))
-            names, coverages, begins, ends = zip(*out) if out else ((), (), (), ())
+                    out.append((name, coverage, before, before + len(text[begin:end].decode("utf-8", "replace")), matched))
+            names, coverages, begins, ends, words = zip(*out) if out else ((), (), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(pa.array(at, pa.int64())), pa.array(names, pa.string()),
-                 pa.array(coverages, pa.float64()), pa.array(begins, pa.int64()), pa.array(ends, pa.int64())],
-                ["id", "license", "coverage", "begin", "end"])
+                 pa.array(coverages, pa.float64()), pa.array(begins, pa.int64()), pa.array(ends, pa.int64()),
+                 pa.array(words, pa.int64())],
+                ["id", "license", "coverage", "begin", "end", "matched_words"])
 
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary"))
-            .mapInArrow(batches, f"id {id_type}, license string, coverage double, begin long, end long"))
+            .mapInArrow(batches, f"id {id_type}, license string, coverage double, begin long, end long, matched_words long"))

@@ -49,6 +49,17 @@ HEADERS = [
     ("BSD-3-Clause", BSD + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
                      "or promote products derived from this software without specific prior written permission."),
     (None, GNU.format("program", "General Public", "7")),
+    ("MIT", "SPDX-License-Identifier: MIT"),
+    ("CC-BY-SA-4.0", "SPDX-License-Identifier: CC-BY-SA-4.0"),
+    ("AGPL-3.0", "SPDX-License-Identifier: AGPL-3.0-only"),
+    (None, "SPDX-License-Identifier: Unknown-1.0"),
+    ("CC0-1.0", "Creative Commons Legal Code\n\nCC0 1.0 Universal"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, "
+                  "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, "
+                  "for any purpose, commercial or non-commercial, and by any means."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+                "2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("Apache-2.0", "Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/"),
 ]
 
 
@@ -68,3 +79,21 @@ def test_own_notices_replace_the_standard_ones(spark):
     docs = spark.createDataFrame([(1, "for internal use of the finance team only")], "doc_id long, text string")
     found = licenses.license_notices(docs, notices=[("internal", "internal use of the finance team only")]).collect()
     assert [(r.license, r.begin, r.end) for r in found] == [("internal", 4, 41)]
+
+
+def test_whole_license_is_told_from_its_first_sentence():
+    index = licenses.NoticeIndex(licenses.standard_notices())
+    for name, text in licenses.TEXTS.items():
+        commented = "# Copyright (c) 2020 Somebody\n# " + text.replace(", ", ",\n# ")
+        (found,) = licenses.notices_in(commented.encode(), index, 0.9)
+        assert found[0] == name and found[1] == 1 and found[4] == len(licenses.WORD.findall(text.lower().encode()))
+        assert commented[found[2]:].startswith(text[:10]) and found[3] >= len(commented) - 2
+    (first,) = licenses.notices_in(licenses.NOTICES["MIT"].encode(), index, 0.9)
+    assert first[0] == "MIT" and first[4] < 40
+
+
+def test_many_notices_in_one_text_are_all_found_in_order():
+    index = licenses.NoticeIndex(licenses.standard_notices())
+    found = licenses.notices_in(b"Released under the MIT License. Licensed under CC BY 4.0. Some words. " * 2000, index, 0.9)
+    assert [x[0] for x in found] == ["MIT", "CC-BY-4.0"] * 2000
+    assert all(a[3] <= b[2] for a, b in zip(found, found[1:]))
