@@ -95,8 +95,9 @@ def close_pairs(codes: DataFrame, max_bits: int = 3) -> DataFrame:
     variants = (halves.withColumn("mask", F.explode(F.when(F.bit_count("half") % 2 == 0, few).otherwise(more)))
                 .select("fingerprint", F.bit_count("mask").cast("byte").alias("flips"),
                         (F.col("half").bitwiseXOR(F.col("mask")) * 2 + F.col("side")).alias("variant")))
+    # There are far more variants than Spark expects from the fingerprints, too many to broadcast.
     a, b = (variants.select("variant", F.col("fingerprint").alias(n), F.col("flips").alias(f"{n}_flips"))
-            for n in "ab")
+            .hint("merge") for n in "ab")
     return (a.join(b, "variant")
             .where((F.col("a") < F.col("b")) & (F.col("a_flips") + F.col("b_flips") <= r)
                    & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))

@@ -61,6 +61,12 @@ def test_close_pairs_finds_all_pairs_within_the_distance(spark):
                          if bin((a ^ b) & (1 << 64) - 1).count("1") <= limit}
 
 
+def test_variants_of_fingerprints_are_not_broadcast(spark):
+    pairs = simhash.close_pairs(spark.range(5000).select(F.xxhash64("id").alias("fingerprint")))
+    pairs.collect()
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_component_roots_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(200, 200), (None, 3)]
     found = dict(component_roots(spark.createDataFrame(links, "a long, b long"), "a", "b").collect())
