@@ -40,12 +40,13 @@ def possible_duplicate_people(employees: DataFrame, max_distance: int = 1) -> Da
     checkpoint_root(employees.sparkSession)
     keyed = people.withColumn("key", F.explode(spellings(F.col("email"), max_distance))).checkpoint()
     shared = keyed.groupBy("key").count().where("count > 1").withColumn("frequent", F.col("count") > FREQUENT)
-    keyed = keyed.join(shared.drop("count"), "key").checkpoint()
+    # Each record has many spellings, far more than Spark expects from the size of the master: too many to broadcast.
+    keyed = keyed.hint("merge").join(shared.drop("count"), "key").checkpoint()
     by_name = (keyed.where("frequent").withColumn("name_key", F.explode(spellings(F.col("name"), max_distance)))
                .withColumn("key", F.xxhash64("key", "name_key")).drop("name_key"))
     sides = keyed.where("not frequent").union(by_name).drop("frequent")
     a, b = (sides.select("key", *[F.col(c).alias(f"{side}_{short}") for c, short in
-                                  (("employee_id", "id"), ("name", "name"), ("email", "email"))])
+                                  (("employee_id", "id"), ("name", "name"), ("email", "email"))]).hint("merge")
             for side in ("first", "second"))
     distances = [F.levenshtein(f"first_{c}", f"second_{c}", max_distance) for c in ("name", "email")]
     return (a.join(b, "key").where(F.col("first_id") < F.col("second_id"))

@@ -37,3 +37,11 @@ def test_pairs_match_comparison_of_all(spark, monkeypatch, limit, frequent):
     found = identity.possible_duplicate_people(frame, limit).collect()
     assert {tuple(r) for r in found} == {e for e in expected if max(e[2:]) <= limit}
     assert len(found) == len({tuple(r) for r in found})
+
+
+def test_spellings_are_not_broadcast(spark):
+    people = spark.range(2000).selectExpr("id as employee_id", "'Ann' as first_name", "'Lee' as last_name",
+                                          "concat('made.up', id, '@x') as email")
+    found = identity.possible_duplicate_people(people)
+    assert found.count() > 0
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
