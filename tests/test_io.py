@@ -47,6 +47,14 @@ def test_training_csv_keeps_dates_as_text(spark, tmp_path):
     _same_multiset(got, src)
 
 
+def test_large_feeds_are_written_as_many_files(spark, tmp_path):
+    path = str(tmp_path / "large")
+    rows = spark.range(1_200_000).withColumnRenamed("id", "employee_id").coalesce(1)
+    rows.write.options(**csv_source.WRITE_OPTIONS).csv(path)
+    assert len(list((tmp_path / "large").glob("*.csv"))) == 3
+    assert csv_source.read_training_csv(spark, path).distinct().count() == 1_200_000
+
+
 def _write_text(path, text):
     os.makedirs(path, exist_ok=True)
     with open(os.path.join(path, "part-0.csv"), "w") as f:
