@@ -15,8 +15,9 @@
   by each micro-batch, merging them into the target by ``employee_id``.
 * :func:`maintain_training_bursts` keeps each learner's training days in the
   state store and replaces the bursts of the learners a micro-batch touches.
-* :func:`match_awards_after_training` joins the two feeds as streams and
-  appends every award that followed soon after a completed course.
+* :func:`match_awards_after_training` matches the new rows of each feed with
+  the stored rows of the other and appends every award that followed soon
+  after a completed course.
 """
 
 from __future__ import annotations
@@ -135,7 +136,7 @@ def ingest_training_stream(spark: SparkSession, landing: str, employees: DataFra
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """All rows of a table written by :func:`ingest_bonus_stream` or :func:`ingest_training_stream`."""
+    """All rows of a table to which a job of this module appends a folder for each micro-batch."""
     return spark.read.parquet(root).drop("batch_id")
 
 
@@ -252,26 +253,56 @@ def maintain_training_bursts(spark: SparkSession, landing: str, target: str, che
     return run_query(writer, available_now)
 
 
+def _awards_after(completions: DataFrame, awards: DataFrame, max_days: int) -> DataFrame:
+    """Pairs of a completion and an award of the same employee 1 to ``max_days`` days later.
+
+    Rows meet in periods of ``max_days`` days, so an account with very many rows is spread over tasks.
+    The join always shuffles: packed files make large tables look small enough to broadcast.
+    """
+    def period(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / max_days)
+
+    day, days_after = F.col("training_day"), F.datediff("bonus_date", "training_day")
+    periods = F.array_distinct(F.array(period(F.date_add(day, 1)), period(F.date_add(day, max_days))))
+    return (completions.withColumn("period", F.explode(periods)).hint("merge")
+            .join(awards.withColumn("period", period(F.col("bonus_date"))), ["employee_id", "period"])
+            .where(days_after.between(1, max_days))
+            .select("employee_id", "course_name", "training_day", "bonus_date", "bonus_amount",
+                    days_after.alias("days_after")))
+
+
 def match_awards_after_training(spark: SparkSession, bonus_landing: str, training_landing: str, target: str,
                                 checkpoint: str, max_days: int = 90, max_files_per_trigger: int | None = None,
                                 available_now: bool = True):
     """Append every award made 1 to ``max_days`` days after the employee completed a course.
 
-    Either row may come first and however late, so both feeds stay in the
-    state store.  Exact copies of a row count once.
+    Either row may come first and however late.  Exact copies of a row count
+    once.  No row is kept in stream state: awards and completions are stored
+    as tables below ``checkpoint``, and each micro-batch matches its new rows
+    with those of the other feed.  :func:`read_batches` reads the table.
     """
     refuse_lost_progress(spark, checkpoint, target)
-    awards = (open_feed(spark, bonus_landing, BONUSES, max_files_per_trigger).dropDuplicates(BONUS_COLUMNS)
+    awards = (open_feed(spark, bonus_landing, BONUSES, max_files_per_trigger)
               .where("employee_id is not null and bonus_date is not null")
-              .select(F.col("employee_id").alias("recipient"), "bonus_date", "bonus_amount"))
+              .select(F.struct(*BONUS_COLUMNS).alias("award")))
     completions = (open_feed(spark, training_landing, TRAINING_SCORES, max_files_per_trigger)
-                   .dropDuplicates(TRAINING_COLUMNS).where(is_completed_exact("completion_status"))
-                   .select("employee_id", "course_name", iso_date("training_date").alias("training_day"))
-                   .where("employee_id is not null and training_day is not null"))
-    days_after = F.datediff("bonus_date", "training_day")
-    pairs = completions.join(awards, (F.col("employee_id") == F.col("recipient")) & days_after.between(1, max_days))
-    writer = (pairs.select("employee_id", "course_name", "training_day", "bonus_date", "bonus_amount",
-                           days_after.alias("days_after"))
-              .writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-              .outputMode("append"))
+                   .where(F.col("employee_id").isNotNull() & is_completed_exact("completion_status")
+                          & iso_date("training_date").isNotNull())
+                   .select(F.struct(*TRAINING_COLUMNS).alias("completion")))
+    known_awards, known_completions = f"{checkpoint}/awards", f"{checkpoint}/completions"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        _append_new_rows(batch.where("award is not null").select("award.*"), batch_id, BONUS_COLUMNS,
+                         (known_awards,), lambda rows: [rows])
+        _append_new_rows(batch.where("completion is not null").select("completion.*"), batch_id, TRAINING_COLUMNS,
+                         (known_completions,), lambda rows: [rows.withColumn("training_day", iso_date("training_date"))])
+        awarded, completed = (spark.read.parquet(path).where(F.col("batch_id") <= batch_id)
+                              for path in (known_awards, known_completions))
+        is_new = F.col("batch_id") == batch_id
+        pairs = _awards_after(completed.where(is_new), awarded, max_days).union(
+            _awards_after(completed.where(~is_new), awarded.where(is_new), max_days))
+        pairs.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+    writer = (awards.unionByName(completions, allowMissingColumns=True).writeStream.foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
     return run_query(writer, available_now)

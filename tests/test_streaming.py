@@ -180,3 +180,4 @@ def test_awards_are_matched_whichever_row_comes_first(spark, tmp_path):
         ingest.match_awards_after_training(spark, b_land + "/*", t_land + "/*", target, ckpt)
     found = [(r.employee_id, r.bonus_amount, r.days_after) for r in spark.read.parquet(target).collect()]
     assert sorted(found, key=str) == [(1, 10.0, 1), (1, 10.0, 1), (1, None, 90), (2, 5.0, 1)]
+    assert not (tmp_path / "ckpt" / "state").exists()  # rows are stored as tables, not held in memory
