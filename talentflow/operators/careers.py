@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from talentflow.functions.dates import as_of_column
 from talentflow.functions.text import cleaned, is_completed_exact
 from talentflow.operators.history import ASSIGNMENTS_SQL, assignment_periods
+from talentflow.operators.joins import bounded_broadcast
 from talentflow.sources.workspace import checkpoint_root
 
 ROLE = r"^[^_]+_([^_]+)_[^_]+$"
@@ -81,6 +82,37 @@ def career_paths(history: DataFrame, min_share: float = 0.005) -> DataFrame:
                     (F.col("freq") / F.lit(number)).alias("share")))
 
 
+def _common_sets(learners: DataFrame, least: float) -> DataFrame:
+    """(courses, learners) of every set of courses that at least ``least`` learners have completed, single ones included.
+
+    Pairs are counted directly.  A larger set can only be common if all its
+    pairs are, so the search for those leaves out what a learner has not
+    completed together with two others in common pairs.
+    """
+    courses = (learners.select(F.explode("items").alias("a")).groupBy("a").agg(F.count("*").alias("learners"))
+               .where(F.col("learners") >= least).checkpoint())
+    # Few are: at most the courses per learner, divided by the share asked for.  The same holds for pairs.
+    known = bounded_broadcast(courses.select("a"))
+    together = (learners.select("employee_id", "items", F.explode("items").alias("a")).join(known, "a")
+                .select("employee_id", "a", F.explode("items").alias("b")).where("a < b")
+                .join(known.withColumnRenamed("a", "b"), "b"))
+    pairs = (together.groupBy("a", "b").agg(F.count("*").alias("learners"))
+             .where(F.col("learners") >= least).checkpoint())
+    found = (courses.select(F.array("a").alias("courses"), "learners")
+             .union(pairs.select(F.array("a", "b"), "learners")))
+    linked = (together.join(bounded_broadcast(pairs.select("a", "b")), ["a", "b"])
+              .select("employee_id", F.explode(F.array("a", "b")).alias("course"))
+              .groupBy("employee_id", "course").count().where("count > 1"))
+    rest = (linked.groupBy("employee_id").agg(F.collect_list("course").alias("items"))
+            .where(F.size("items") > 2).select("items").checkpoint())
+    number = rest.count()
+    if number == 0 or number < least:
+        return found
+    model = FPGrowth(minSupport=least / number * (1 - 1e-9)).fit(rest)
+    return found.union(model.freqItemsets.where((F.size("items") > 2) & (F.col("freq") >= least))
+                       .select(F.sort_array("items"), "freq")).checkpoint()
+
+
 def course_bundles(training: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Rules from courses to a further one, for all sets that ``min_share`` of the learners have completed.
 
@@ -92,8 +124,13 @@ def course_bundles(training: DataFrame, min_share: float = 0.01) -> DataFrame:
     checkpoint_root(training.sparkSession)
     learners = done.groupBy("employee_id").agg(F.collect_set(cleaned("course_name")).alias("items")).checkpoint()
     number = learners.count()
-    model = FPGrowth(minSupport=min_share * (1 - 1e-9), minConfidence=0.0).fit(learners)
-    rules = model.associationRules.withColumn("learners", F.round(F.col("support") * number).cast("long"))
-    return (rules.where(F.col("learners") >= F.lit(min_share * number * (1 - 1e-12)))
-            .select(F.array_join(F.sort_array("antecedent"), " + ").alias("given_courses"),
-                    F.col("consequent")[0].alias("next_course"), "learners", "confidence", "lift"))
+    sets = _common_sets(learners, min_share * number * (1 - 1e-12))
+    bundles = (sets.where(F.size("courses") > 1).withColumn("next_course", F.explode("courses"))
+               .withColumn("given", F.array_remove("courses", F.col("next_course"))))
+    given = sets.select(F.col("courses").alias("given"), F.col("learners").alias("had_given"))
+    single = sets.where(F.size("courses") == 1).select(F.col("courses")[0].alias("next_course"),
+                                                       F.col("learners").alias("had_next"))
+    confidence = F.col("learners") / F.col("had_given")
+    return (bundles.join(given, "given").join(single, "next_course")
+            .select(F.array_join("given", " + ").alias("given_courses"), "next_course", "learners",
+                    confidence.alias("confidence"), (confidence / (F.col("had_next") / F.lit(number))).alias("lift")))

@@ -63,6 +63,27 @@ def test_course_bundles_match_counting_every_set(spark, sf0001):
     assert {(*r[:3], round(r[3], 9), round(r[4], 9)) for r in found} == expected and len(found) == len(expected) > 0
 
 
+def test_only_learners_with_larger_bundles_are_searched_for_them(spark, monkeypatch):
+    searched = []
+
+    class Search(careers.FPGrowth):
+        def fit(self, dataset, params=None):
+            searched.append(sorted(sorted(r["items"]) for r in dataset.collect()))
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(careers, "FPGrowth", Search)
+    taken = {1: "abc", 2: "abcx", 3: "abd", 4: "bcd", 5: "ad", 6: "ay"}
+    rows = [(e, course, "Completed") for e, courses in taken.items() for course in courses]
+    training = spark.createDataFrame(rows + rows[:3], "employee_id long, course_name string, completion_status string")
+    found = {(r.given_courses, r.next_course): r.learners for r in careers.course_bundles(training, 1 / 3).collect()}
+    pairs = {("a", "b"): 3, ("a", "c"): 2, ("a", "d"): 2, ("b", "c"): 3, ("b", "d"): 2}
+    assert found == ({p: n for p, n in pairs.items()} | {p[::-1]: n for p, n in pairs.items()}
+                     | {("a + b", "c"): 2, ("a + c", "b"): 2, ("b + c", "a"): 2})
+    assert searched == [[["a", "b", "c"], ["a", "b", "c"], ["a", "b", "d"]]]
+    searched.clear()
+    assert careers.course_bundles(training, 0.5).count() == 4 and not searched
+
+
 def test_learner_estimates_stay_close_for_any_months(spark, sf001):
     training = read_table(spark, sf001, "training_scores")
     stored = sketches.monthly_learner_sketches(training).checkpoint()
