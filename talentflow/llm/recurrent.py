@@ -33,6 +33,7 @@ END = b" "  # closes each document; no word holds a blank
 GROUPS = 32  # of words outside the network's vocabulary, by last letter
 CLASS_WORDS = 32
 FLUSH = 400_000
+SYMBOL = np.int32  # in stored texts
 HALF = math.log10(0.5)
 # Training in tasks: words per step of learning, texts read side by side, and how fast weights change.
 TASK_WORDS, TASK_STREAMS, TASK_RATE = 500_000, 256, 0.002
@@ -43,9 +44,20 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _log_shares(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log softmax over the rows of ``x``, which it overwrites: of each column's chosen row."""
+    x -= x.max(axis=0)
+    own = x[chosen, np.arange(x.shape[1])]
+    return own - np.log(np.exp(x, out=x).sum(axis=0))
+
+
+def _errors(x: np.ndarray, chosen: np.ndarray, scale: np.floating) -> np.ndarray:
+    """Gradient of the loss with respect to ``x``, which it overwrites: softmax over rows less the chosen row."""
+    x -= x.max(axis=0)
+    np.exp(x, out=x)
+    x *= scale / x.sum(axis=0)
+    x[chosen, np.arange(x.shape[1])] -= scale
+    return x
 
 
 class RecurrentNetwork:
@@ -75,7 +87,7 @@ class RecurrentNetwork:
     def step(self, state: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The next state after reading ``symbols``, and what backpropagation needs."""
         w, h = self.weights, self.hidden
-        read = w["input"][symbols]
+        read = w["input"].take(symbols, axis=0)
         gates = _sigmoid(read[:, :2 * h] + state @ w["gates"])
         update, reset = gates[:, :h], gates[:, h:]
         candidate = np.tanh(read[:, 2 * h:] + (reset * state) @ w["candidate"])
@@ -89,35 +101,40 @@ class RecurrentNetwork:
         return np.concatenate([self._log_probabilities(states[i:i + slice_rows], symbols[i:i + slice_rows])
                                for i in range(0, max(1, len(symbols)), slice_rows)])
 
+    def _by_class(self, kinds: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+        """An order that sorts words by class, and each class's part of it."""
+        order = np.argsort(kinds.astype(np.int16), kind="stable")
+        edges = np.searchsorted(kinds[order], np.arange(self.classes + 1)).tolist()
+        return order, [(c, slice(i, j)) for c, (i, j) in enumerate(zip(edges, edges[1:])) if i < j]
+
+    # Scores have one column per word read: sums over few classes are fast along the first axis.
     def _log_probabilities(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         w, kinds = self.weights, self.class_of(symbols)
-        out = _log_softmax(states @ w["class"] + w["class_bias"])[np.arange(len(symbols)), kinds]
-        order = np.argsort(kinds, kind="stable")
-        edges = np.searchsorted(kinds[order], np.arange(self.classes + 1))
-        for c in range(self.classes):
-            at = order[edges[c]:edges[c + 1]]
-            if len(at):
-                inside = _log_softmax(states[at] @ w["word"][c] + w["word_bias"][c])
-                out[at] += inside[np.arange(len(at)), symbols[at] % CLASS_WORDS]
+        order, parts = self._by_class(kinds)
+        states, kinds, places = states.take(order, axis=0), kinds[order], symbols[order] % CLASS_WORDS
+        found = _log_shares(w["class"].T @ states.T + w["class_bias"][:, None], kinds)
+        for c, at in parts:
+            found[at] += _log_shares(w["word"][c].T @ states[at].T + w["word_bias"][c][:, None], places[at])
+        out = np.empty_like(found)
+        out[order] = found
         return out
 
     def _output_gradients(self, states: np.ndarray, symbols: np.ndarray, grads: dict) -> np.ndarray:
         """Gradient of the mean loss with respect to the states; adds those of the output weights."""
-        w, kinds, scale = self.weights, self.class_of(symbols), np.float32(1 / len(symbols))
-        wrong = np.exp(_log_softmax(states @ w["class"] + w["class_bias"]))
-        wrong[np.arange(len(symbols)), kinds] -= 1
-        wrong *= scale
-        grads["class"] += states.T @ wrong
-        grads["class_bias"] += wrong.sum(axis=0)
-        back = wrong @ w["class"].T
-        for c in np.unique(kinds[kinds < self.classes]):
-            at = np.flatnonzero(kinds == c)
-            wrong = np.exp(_log_softmax(states[at] @ w["word"][c] + w["word_bias"][c]))
-            wrong[np.arange(len(at)), symbols[at] % CLASS_WORDS] -= 1
-            wrong *= scale
-            grads["word"][c] += states[at].T @ wrong
-            grads["word_bias"][c] += wrong.sum(axis=0)
-            back[at] += wrong @ w["word"][c].T
+        w, kinds, scale = self.weights, self.class_of(symbols), states.dtype.type(1 / len(symbols))
+        order, parts = self._by_class(kinds)
+        states, kinds, places = states.take(order, axis=0), kinds[order], symbols[order] % CLASS_WORDS
+        wrong = _errors(w["class"].T @ states.T + w["class_bias"][:, None], kinds, scale)
+        grads["class"] += (wrong @ states).T
+        grads["class_bias"] += wrong.sum(axis=1)
+        found = wrong.T @ w["class"].T
+        for c, at in parts:
+            wrong = _errors(w["word"][c].T @ states[at].T + w["word_bias"][c][:, None], places[at], scale)
+            grads["word"][c] += (wrong @ states[at]).T
+            grads["word_bias"][c] += wrong.sum(axis=1)
+            found[at] += wrong.T @ w["word"][c].T
+        back = np.empty_like(found)
+        back[order] = found
         return back
 
     def train(self, text: np.ndarray, boundary: int, streams: int = 64, window: int = 32,
@@ -156,23 +173,32 @@ class RecurrentNetwork:
                         np.sqrt(second[name] / (1 - 0.999 ** turn)) + 1e-8)
 
     def _backwards(self, kept: list[tuple], back: np.ndarray, boundary: int, grads: dict) -> None:
-        w, carried, read = self.weights, np.zeros_like(back[0]), []
-        for (state, symbols, update, reset, candidate), own in zip(reversed(kept), back[::-1]):
-            total = own + carried
-            d_candidate = total * update * (1 - candidate * candidate)
-            d_held = d_candidate @ w["candidate"].T
-            d_update = total * (candidate - state) * update * (1 - update)
-            d_reset = d_held * state * reset * (1 - reset)
-            d_gates = np.concatenate([d_update, d_reset], axis=1)
-            grads["candidate"] += (reset * state).T @ d_candidate
-            grads["gates"] += state.T @ d_gates
-            read.append(np.concatenate([d_gates, d_candidate], axis=1))
-            carried = total * (1 - update) + d_held * reset + d_gates @ w["gates"].T
-            carried = carried * (symbols != boundary)[:, None]
-        symbols = np.concatenate([memory[1] for memory in reversed(kept)])
-        order = np.argsort(symbols, kind="stable")
+        w, h, carried = self.weights, self.hidden, np.zeros_like(back[0])
+        state, symbols, update, reset, candidate = (np.stack(x) for x in zip(*kept))
+        # How errors of the next state reach the inputs of its parts; only the errors depend on later steps.
+        to_candidate, to_update = update * (1 - candidate * candidate), (candidate - state) * update * (1 - update)
+        held, kept_share, same = reset * state, 1 - update, (symbols != boundary)[:, :, None]
+        to_reset = held * (1 - reset)
+        read = np.empty((*back.shape[:2], 3 * h), back.dtype)
+        gates_back, candidate_back = np.ascontiguousarray(w["gates"].T), np.ascontiguousarray(w["candidate"].T)
+        for t in range(len(kept) - 1, -1, -1):
+            total, errors = back[t] + carried, read[t]
+            d_candidate = total * to_candidate[t]
+            d_held = d_candidate @ candidate_back
+            errors[:, 2 * h:] = d_candidate
+            np.multiply(total, to_update[t], out=errors[:, :h])
+            np.multiply(d_held, to_reset[t], out=errors[:, h:2 * h])
+            total *= kept_share[t]
+            d_held *= reset[t]
+            total += d_held
+            total += errors[:, :2 * h] @ gates_back
+            carried = total * same[t]
+        read, symbols = read.reshape(-1, 3 * h), symbols.ravel()
+        grads["candidate"] += held.reshape(-1, h).T @ read[:, 2 * h:]
+        grads["gates"] += state.reshape(-1, h).T @ read[:, :2 * h]
+        order = np.argsort(symbols.astype(np.int16), kind="stable")
         seen, starts = np.unique(symbols[order], return_index=True)
-        grads["input"][seen] += np.add.reduceat(np.concatenate(read)[order], starts)
+        grads["input"][seen] += np.add.reduceat(read.take(order, axis=0), starts)
 
     def score(self, documents: list[np.ndarray], boundary: int, window: int = 64) -> np.ndarray:
         """Natural log probability of each whole document; the longest are read first.
@@ -202,19 +228,26 @@ class RecurrentNetwork:
         return out
 
 
+class Places(dict):
+    """Places of the most frequent words; those of other words follow, one for each group."""
+
+    def __missing__(self, word: bytes) -> int:
+        return len(self) + (word[-1] & 31)
+
+
 @dataclass
 class LanguageScorer:
     """What tasks need: the most frequent words, totals of the others, and the network."""
 
-    places: dict[bytes, int]  # most frequent words, the network's own first
+    places: Places  # the network's own words first
     counts: np.ndarray
     network: RecurrentNetwork
     group_logs: np.ndarray  # log10 of each group's normalizer
 
     def symbols(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The network's symbols, and places among the most frequent words (-1 for other words)."""
-        get, size = self.places.get, len(self.counts)
-        at = np.fromiter((get(w, size + (w[-1] & 31)) for w in words), np.int64, len(words))
+        size = len(self.counts)
+        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
         rare = at >= size
         symbols = np.where(rare, at - size + self.network.words, self._symbol_of(at))
         return symbols, np.where(rare, -1, at)
@@ -284,45 +317,46 @@ def _averaged(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array([(total / words).astype(np.float32).tobytes()])], ["words", "weights"])
 
 
-def _learn_everywhere(scorer: LanguageScorer, training: DataFrame, text_col: str) -> None:
-    """Improve the network on all training texts: each task learns from its own, then weights are averaged."""
-    sent = training.sparkSession.sparkContext.broadcast(scorer)
+def _as_symbols(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), SYMBOL).astype(np.int64)
+
+
+def _learn_everywhere(network: RecurrentNetwork, training: DataFrame) -> None:
+    """Improve the network on all ``symbols``: each task learns from its own, then weights are averaged."""
+    sent = training.sparkSession.sparkContext.broadcast(network)
 
     def learn(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, read, held, total = deepcopy(sent.value.network), [], 0, 0
+        own, read, held, total = deepcopy(sent.value), [], 0, 0
         for part in parts:
             for text in part.column(0):
-                for words in [*word_runs(text.as_py() or b""), [END]]:
-                    read.append(sent.value.symbols(words)[0])
-                    held += len(words)
+                read.append(_as_symbols(text))
+                held += len(read[-1])
                 if held >= TASK_WORDS:
-                    network.train(np.concatenate(read), 0, TASK_STREAMS, passes=1, rate=TASK_RATE)
+                    own.train(np.concatenate(read), 0, TASK_STREAMS, passes=1, rate=TASK_RATE)
                     read, held, total = [], 0, total + held
         if held:
-            network.train(np.concatenate(read), 0, TASK_STREAMS, passes=1, rate=TASK_RATE)
+            own.train(np.concatenate(read), 0, TASK_STREAMS, passes=1, rate=TASK_RATE)
         if total + held:
-            yield pa.RecordBatch.from_arrays([pa.array([total + held], pa.int64()), pa.array([_pack(network.weights)])],
+            yield pa.RecordBatch.from_arrays([pa.array([total + held], pa.int64()), pa.array([_pack(own.weights)])],
                                              ["words", "weights"])
 
     schema = "words long, weights binary"
-    learned = settled(training.select(F.col(text_col).cast("binary")).mapInArrow(learn, schema))
+    learned = settled(training.select("symbols").mapInArrow(learn, schema))
     number = learned.count()
     while number > 1:
         number = -(-number // AVERAGED_AT_ONCE)
         learned = learned.repartition(number).mapInArrow(_averaged, schema)
     for row in learned.collect():  # one at most
-        scorer.network.weights = _unpack(row.weights, scorer.network.weights)
+        network.weights = _unpack(row.weights, network.weights)
 
 
 def fit_scorer(training: DataFrame, counts: DataFrame, text_col: str = "text", key_col: str = "doc_id",
                common_words: int = 200_000, network_words: int = 1024,
                fit_documents: int = 2_000, fit_words: int = 1_000_000) -> tuple[LanguageScorer, DataFrame]:
-    """Train the network on all training texts; returns the scorer and the counts of all other words.
+    """The scorer with the weights that tasks start to learn from, and the counts of all other words.
 
-    The weights that tasks start from come from about ``fit_documents``
-    documents, chosen by a hash of the key, and at most ``fit_words`` of
-    their words.  Then each task learns from all texts of its partition and
-    the weights are averaged.
+    These weights come from about ``fit_documents`` documents, chosen by a
+    hash of the key, and at most ``fit_words`` of their words.
     """
     known, others = _most_frequent(counts, common_words)
     known = known.toArrow()
@@ -341,7 +375,7 @@ def fit_scorer(training: DataFrame, counts: DataFrame, text_col: str = "text", k
         kinds[word[-1] & 31] += 1
     numbers = np.array([c for _, c in top], np.float64)
     network = RecurrentNetwork(np.concatenate([numbers[:own], totals]), own)
-    scorer = LanguageScorer({w: i for i, (w, _) in enumerate(top)}, numbers, network,
+    scorer = LanguageScorer(Places((w, i) for i, (w, _) in enumerate(top)), numbers, network,
                             np.log10(totals + 0.5 * (kinds + 1)))
 
     number = training.count()
@@ -356,7 +390,6 @@ def fit_scorer(training: DataFrame, counts: DataFrame, text_col: str = "text", k
             break
     if read:
         network.train(np.concatenate(read)[:fit_words], boundary=0)
-    _learn_everywhere(scorer, training, text_col)
     return scorer, rest
 
 
@@ -378,6 +411,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     total, different = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     scorer, rest = fit_scorer(training, counts, text_col, id_col, **options)
     sent = docs.sparkSession.sparkContext.broadcast(scorer)
+    network = scorer.network
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -396,26 +430,36 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
                     sums += ((model.counts[common] > 0).sum(), logs[common].sum(),
                              logs[at[in_group & (at >= 0)]].sum()
                              - model.group_logs[symbols[in_group] - model.network.words].sum())
-                texts.append(np.concatenate(read))
-                tokens.append(len(texts[-1]))
+                symbols = np.concatenate(read)
+                texts.append(symbols.astype(SYMBOL).tobytes())
+                tokens.append(len(symbols))
                 known.append(int(sums[0]))
                 # Words looked up later count as unseen for now.
                 base.append(sums[1] + HALF * len(others))
                 fixed.append(sums[2] + HALF * len(others))
                 rare.append(others)
-            found = model.network.score(texts, boundary=0) / math.log(10) + np.array(fixed)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), part.column(2), pa.array(tokens, pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(base, pa.float64()), pa.array(found, pa.float64()), pa.array(rare, pa.list_(pa.binary()))],
-                ["id", "held_out", "n_tokens", "n_known", "base", "score", "rare"])
+                 pa.array(base, pa.float64()), pa.array(fixed, pa.float64()), pa.array(rare, pa.list_(pa.binary())),
+                 pa.array(texts, pa.binary())],
+                ["id", "held_out", "n_tokens", "n_known", "base", "score", "rare", "symbols"])
+
+    def with_scores(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            found = trained.value.score([_as_symbols(text) for text in part.column("symbols")], boundary=0) / math.log(10)
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns[:-2], pa.array(found + part.column("score").to_numpy())], part.schema.names[:-1])
 
     read = settled(split.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary"), "_held_out")
                    .mapInArrow(batches, f"id {id_type}, held_out boolean, n_tokens long, n_known long, base double, "
-                                        "score double, rare array<binary>")
+                                        "score double, rare array<binary>, symbols binary")
                    .withColumn("row", F.monotonically_increasing_id()))
+    _learn_everywhere(network, read.where("not held_out"))
+    trained = docs.sparkSession.sparkContext.broadcast(network)
     looked_up = (read.select("row", "id", F.explode("rare").alias("word")).join(rest, "word")
                  .select("row", "id", F.lit(1).cast("long").alias("n"), (F.log10(F.col("count") + 0.5) - HALF).alias("more")))
-    scored = read.select("row", "id", "held_out", "n_tokens", "n_known", "base", "score")
+    scored = read.select("row", "id", "held_out", "n_tokens", "n_known", "base", "score", "symbols").mapInArrow(
+        with_scores, f"row long, id {id_type}, held_out boolean, n_tokens long, n_known long, base double, score double")
     none = F.lit(None)
     parts = scored.unionByName(looked_up.select(
         "row", "id", none.cast("boolean").alias("held_out"), none.cast("long").alias("n_tokens"),

@@ -47,6 +47,12 @@ def test_probabilities_add_up_and_state_is_carried():
     assert net.score([text[2]], 0)[0] == pytest.approx(net.score(text, 0)[2], rel=1e-5)
 
 
+def test_rare_words_have_the_place_of_their_group_and_are_not_kept():
+    places = recurrent.Places({b" ": 0, b"the": 1})
+    assert [places[w] for w in (b"the", b"cat", b"bat", b"dog")] == [1, 2 + (ord("t") & 31), 2 + (ord("t") & 31), 2 + (ord("g") & 31)]
+    assert len(places) == 2
+
+
 def base_scores(rows, held_out):
     tokens = {i: [*(t or "").encode().lower().split(), None] for i, t in rows}
     counts = Counter(w for i, words in tokens.items() if not held_out(i) for w in words)
