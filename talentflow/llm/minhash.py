@@ -11,8 +11,9 @@ Pairs that meet are confirmed on their whole sets of shingles.  Two counts
 keep large groups of near copies from meeting pair by pair.  Shingles that no
 other document has limit what a pair can share, so most pairs below the
 threshold are ruled out unseen.  And files first compare each member with the
-one that has the fewest such shingles; only members that confirmed links have
-not brought into one component are then compared with each other.
+one that has the fewest such shingles.  Members that confirmed links have not
+brought into one component are then compared with each other only if they
+share rare deviations from a common centre.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentflow.llm.components import component_roots
@@ -35,6 +36,7 @@ CHUNKS, CHUNK = 8, 5  # a signature has CHUNKS * CHUNK hashes
 # shingles in common differ in 8 places on average; more than 21 happen once in a million pairs.
 DISTANCE = 21
 STAR_ROUNDS = ((0,), range(1, CHUNKS))  # chunks whose files are compared with one member first
+MARKS = 8  # 64-bit numbers that sum up a document's deviations from a common centre
 SEED = 42
 KNOWN_WORDS = 200_000
 PART = 8192
@@ -147,25 +149,10 @@ MEMBER = ("node", "size", "own", "signature", "component")
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Two members of a file are in different components, can share enough, and their signatures are close."""
     common = F.least(*[F.col(f"{side}.size") - F.col(f"{side}.own") for side in (a, b)])
+    differing = F.filter(F.zip_with(f"{a}.signature", f"{b}.signature", lambda x, y: x != y), lambda differs: differs)
     return ((F.col(f"{a}.component") != F.col(f"{b}.component"))
             & (common * 100 >= (F.col(f"{a}.size") + F.col(f"{b}.size") - common) * percent)
-            & (_count(_differing(a, b)) <= DISTANCE))
-
-
-def _differing(a: str, b: str) -> Column:
-    return F.zip_with(f"{a}.signature", f"{b}.signature", lambda x, y: x != y)
-
-
-def _count(flags: Column) -> Column:
-    return F.size(F.filter(flags, lambda flag: flag))
-
-
-def _meet_first(a: str, b: str, number: str) -> Column:
-    """File ``number`` is the first in which two members meet, so that each pair is compared once."""
-    differ, at = _differing(a, b), F.col(number)
-    earlier = F.exists(F.sequence(F.lit(0), F.lit(CHUNKS - 1)), lambda chunk: (chunk < F.floor(at / CHUNK)) & (
-        _count(F.slice(differ, chunk * CHUNK + 1, CHUNK)) < 2))
-    return ((at % CHUNK == 0) | differ[at]) & ~earlier
+            & (F.size(differing) <= DISTANCE))
 
 
 def _star_pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -176,21 +163,61 @@ def _star_pairs(members: DataFrame, percent: int) -> DataFrame:
             .select("a.node", F.col("b.node").alias("other")))
 
 
-def _remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs of members of a file that are still in different components.
+def _deviations(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(main, centre, component, node, text, need, near, differ) of members of files with several components.
 
-    One side leaves out the file's most frequent component, so that a large
-    group of near copies is compared with the others only, not with itself.
+    ``main`` is the most frequent component of such a file and ``centre`` its member with the fewest
+    shingles of its own.  ``differ`` holds the shingles that only one of centre and document has.
+    Two documents are linked if ``2 * (100 + percent)`` times the number of deviations they share is at
+    least the sum of their ``need``.  ``near`` tells documents that are linked with the centre.
     """
     parts = members.groupBy("file", "component").count()
     mixed = parts.groupBy("file").agg(F.max_by("component", F.struct("count", "component")).alias("main"),
                                       F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    row = F.struct(*MEMBER)
-    left = settled(members.join(mixed, "file").select("file", "number", "main", row.alias("m")))
-    a = left.where("m.component <> main").select("file", "number", F.col("m").alias("a"))
-    b = left.select("file", F.col("m").alias("b"))
-    return (a.join(b, "file").where(_may_link("a", "b", percent) & _meet_first("a", "b", "number"))
-            .select("a.node", F.col("b.node").alias("other")))
+    met = settled(members.join(mixed, "file").select("main", "component", "node", "own").distinct())
+    centres = (met.where("component = main").groupBy("main").agg(F.min_by("node", F.struct("own", "node")).alias("node"))
+               .join(sets, "node").groupBy("main", F.col("node").alias("centre")).agg(F.min("shingles").alias("middle")))
+    differ = F.array_union(F.array_except("shingles", "middle"), F.array_except("middle", "shingles"))
+    found = met.join(sets, "node").join(centres, "main").withColumn("differ", differ).withColumn(
+        "need", F.size("differ").cast("long") * (100 + percent) - F.size("shingles") * (100 - percent))
+    return settled(found.select("main", "centre", "component", "node", F.xxhash64("shingles").alias("text"), "need",
+                                (F.col("need") <= F.size("middle") * (100 - percent)).alias("near"), "differ"))
+
+
+def _remaining_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may link members of a file that are still in different components.
+
+    Edited copies of one text have most shingles in common, but few of their
+    deviations from it.  Documents that are linked, though not with the centre,
+    share some, and the rarest of these is among the first of either document.
+    So only documents that share a rare deviation are compared.
+    """
+    rows = _deviations(members, sets, percent)
+    outside = F.col("component") != F.col("main")
+    lowest = rows.groupBy("main").agg(F.min("need").alias("low"),
+                                      F.min(F.when(outside, F.col("need"))).alias("low_outside"))
+    each = rows.select("main", "component", "node", "text", "need", F.explode("differ").alias("deviation"))
+    held = each.groupBy("main", "deviation").agg(F.count("*").alias("times")).where("times > 1")
+    one = Window.partitionBy("main", "node", "text")
+    rest = F.count("*").over(one) - F.row_number().over(one.orderBy("times", "deviation")) + 1
+    # Bit i tells whether the number of deviations that hash to i is odd.  Bits that differ between two
+    # documents are deviations that they do not share.
+    marks = [F.coalesce(F.bit_xor(F.when(F.pmod("deviation", F.lit(MARKS)) == i, F.expr(
+        f"shiftleft(1L, cast(pmod(deviation div {MARKS}, 64) as int))"))).over(one), F.lit(0)) for i in range(MARKS)]
+    # What a document can reach if this is the rarest deviation that it shares with another one.
+    placed = settled(each.join(held, ["main", "deviation"]).withColumns(
+        {"reach": rest * 2 * (100 + percent), "number": F.count("*").over(one), "marks": F.array(*marks)})
+                     .join(lowest, "main").where(F.col("reach") >= F.col("need") + F.when(outside, F.col("low"))
+                                                 .otherwise(F.col("low_outside"))))
+    row = F.struct("node", "component", "need", "reach", "number", "marks")
+    a = placed.where(outside).select("main", "deviation", row.alias("a"))
+    b = placed.select("main", "deviation", row.alias("b"))
+    apart = sum(F.bit_count(F.col("a.marks")[i].bitwiseXOR(F.col("b.marks")[i])) for i in range(MARKS))
+    shared = (F.col("a.number") + F.col("b.number") - apart) * (100 + percent)
+    enough = F.least("a.reach", "b.reach", shared) >= F.col("a.need") + F.col("b.need")
+    pairs = a.join(b, ["main", "deviation"]).where((F.col("a.component") != F.col("b.component")) & enough)
+    return (pairs.select("a.node", F.col("b.node").alias("other"))
+            .union(rows.where(outside & F.col("near")).select("node", F.col("centre").alias("other"))))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -221,13 +248,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = settled(_shared_files(sets.where("node is not null")))
     nodes = bounded_broadcast(settled(shared.select("node").distinct()))
     whole = settled(_shingles_of(docs, nodes, id_col, text_col, shingle))
-    shared = settled(shared.join(_own_shingles(whole), "node", "left").fillna(0, "own"))
+    shared = settled(shared.join(_own_shingles(whole), "node", "left").fillna(0, "own")
+                     .where((F.col("size") - F.col("own")) * 100 >= F.col("size") * percent))
     links, roots = [], None
     for chunks in (*STAR_ROUNDS, None):
         members = shared.withColumn("component", F.col("node"))
         if roots is not None:
             members = shared.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
-        pairs = (_remaining_pairs(members, percent) if chunks is None
+        pairs = (_remaining_pairs(members, whole, percent) if chunks is None
                  else _star_pairs(members.where(F.floor(F.col("number") / CHUNK).isin(*chunks)), percent))
         links.append(_confirmed(pairs, whole, percent))
         roots = component_roots(reduce(DataFrame.union, links), "a", "b")

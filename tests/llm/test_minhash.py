@@ -54,6 +54,25 @@ def test_pairs_at_the_threshold(spark):
     assert similar(spark, texts)[3] == (71, 3)
 
 
+def test_borderline_copies_of_one_text_are_not_compared_pair_by_pair(spark, monkeypatch):
+    pick, counts, confirmed = random.Random(7), [], minhash._confirmed
+
+    def counted(pairs, *args):
+        counts.append(pairs.distinct().count())
+        return confirmed(pairs, *args)
+
+    monkeypatch.setattr(minhash, "_confirmed", counted)
+    words, texts = [f"w{i}" for i in range(150)], {}
+    for copy in range(240):
+        # Half of the copies are whole; the others lack five words and share less than 80 percent with those.
+        left_out = {10 * place + pick.randrange(10) for place in pick.sample(range(1, 14), 5)} if copy % 2 else ()
+        texts[copy] = " ".join(word for i, word in enumerate(words) if i not in left_out) + f" end{copy}"
+    expected = slow_components(texts)
+    assert len({c for _, c in expected.values()}) > 20
+    assert similar(spark, texts) == expected
+    assert max(counts) < 5 * len(texts)
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     texts = {r.doc_id: r.text for r in odd_docs.collect()}
     found = minhash.similar_documents(odd_docs).collect()
