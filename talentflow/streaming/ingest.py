awards_after_training: read each feed once per batch and only nearby history

Symptom: Matching awards with completed courses read both feeds twice per batch, and all earlier rows again for each new batch.
Evidence: Over 1.4 million awards and 3 million training rows in four batches, the tasks read 45.5 million rows and shuffled 523 MB. About 22 million of these rows are read to cut the feeds into batches, outside the job. Stored load times had no statistics, so no file of another load period was skipped.
Fix: A batch is kept on disk while both of its feeds are stored. New rows are found with one aggregation instead of a distinct, an anti join and two checkpoints. Files carry the range of their load times, and only earlier rows whose dates can match the batch are joined. The two ingestion jobs share the first parts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1856 -> 1140 s, shuffle 5.46 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 9.51 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 7108 -> 5170 s, shuffle 33.51 -> 16.33 GB, spill 0.00 -> 0.00 GB, read 35.65 -> 56.85 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 470 -> 537 MB; with hot keys, at 1 GB of input CPU 1500 -> 1264 s, shuffle 5.17 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 9.25 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -22,6 +22,9 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +35,6 @@ from talentflow.functions.text import is_completed_exact
 from talentflow.operators.performance import TOP_PERFORMER_COLUMNS, composite_score
 from talentflow.operators.quality import BONUS_COLUMNS, TRAINING_COLUMNS, training_quarantine
 from talentflow.sources.schemas import BONUSES, TRAINING_SCORES
-from talentflow.sources.workspace import checkpoint_root
 from talentflow.streaming.partitions import employee_bucket, merge_rows
 
 
@@ -77,6 +79,16 @@ def _deduplicated(stream: DataFrame, columns, watermark_delay: str | None) -> Da
     return stream.dropDuplicates(list(columns))
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame):
+    """Compute ``rows`` only once for all that reads them inside the block, without holding them in memory."""
+    rows = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _append_new_rows(batch: DataFrame, batch_id: int, columns: list[str], targets: tuple[str, ...], split) -> None:
     """Append the rows of ``batch`` that no target holds yet; ``split`` gives each target its part of them.
 
@@ -85,16 +97,17 @@ def _append_new_rows(batch: DataFrame, batch_id: int, columns: list[str], target
     number: a replay replaces it and leaves all other files alone.
     """
     spark, loaded = batch.sparkSession, F.col("ingested_at")
-    checkpoint_root(spark)
-    rows = batch.select(*columns).distinct().checkpoint()
-    first, last = rows.agg(F.min(F.unix_micros(loaded)), F.max(F.unix_micros(loaded))).first()
+    # Spark's default format for times has no statistics, without which no file of another period is skipped.
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")  # in the stream's own session
+    first, last = batch.agg(F.min(F.unix_micros(loaded)), F.max(F.unix_micros(loaded))).first()
     same_period = loaded.isNull() | loaded.between(*[F.timestamp_micros(F.lit(t).cast("long")) for t in (first, last)])
+    rows = batch.select(*columns, F.lit(False).alias("stored"))
     for target in targets:
         if _exists(spark.read.parquet, target):
             earlier = spark.read.parquet(target).where(F.col("batch_id") < batch_id)
-            rows = rows.subtract(earlier.where(same_period).select(*columns))
-    rows = rows.checkpoint()
-    for target, part in zip(targets, split(rows)):
+            rows = rows.union(earlier.where(same_period).select(*columns, F.lit(True)))
+    rows = rows.groupBy(*columns).agg(F.bool_or("stored").alias("stored")).where("not stored").drop("stored")
+    for part, target in zip(split(rows), targets):
         part.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
 
@@ -107,7 +120,8 @@ def ingest_bonus_stream(spark: SparkSession, landing: str, target: str, checkpoi
     refuse_lost_progress(spark, checkpoint, target)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _append_new_rows(batch, batch_id, BONUS_COLUMNS, (target,), lambda rows: [rows])
+        with kept_on_disk(batch) as batch:
+            _append_new_rows(batch, batch_id, BONUS_COLUMNS, (target,), lambda rows: [rows])
 
     writer = (open_feed(spark, landing, BONUSES, max_files_per_trigger).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -123,12 +137,15 @@ def ingest_training_stream(spark: SparkSession, landing: str, employees: DataFra
     """
     refuse_lost_progress(spark, checkpoint, accepted, quarantine)
 
-    def split(rows: DataFrame) -> list[DataFrame]:
-        checked = training_quarantine(rows, employees)
-        return [checked.where(F.col("reason").isNull()).drop("reason"), checked.where(F.col("reason").isNotNull())]
+    def split(rows: DataFrame):
+        with kept_on_disk(rows) as rows:
+            checked = training_quarantine(rows, employees)
+            yield checked.where(F.col("reason").isNull()).drop("reason")
+            yield checked.where(F.col("reason").isNotNull())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _append_new_rows(batch, batch_id, TRAINING_COLUMNS, (accepted, quarantine), split)
+        with kept_on_disk(batch) as batch:
+            _append_new_rows(batch, batch_id, TRAINING_COLUMNS, (accepted, quarantine), split)
 
     writer = (open_feed(spark, landing, TRAINING_SCORES, max_files_per_trigger).writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -292,15 +309,23 @@ def match_awards_after_training(spark: SparkSession, bonus_landing: str, trainin
     known_awards, known_completions = f"{checkpoint}/awards", f"{checkpoint}/completions"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _append_new_rows(batch.where("award is not null").select("award.*"), batch_id, BONUS_COLUMNS,
-                         (known_awards,), lambda rows: [rows])
-        _append_new_rows(batch.where("completion is not null").select("completion.*"), batch_id, TRAINING_COLUMNS,
-                         (known_completions,), lambda rows: [rows.withColumn("training_day", iso_date("training_date"))])
+        with kept_on_disk(batch) as batch:
+            _append_new_rows(batch.where("award is not null").select("award.*"), batch_id, BONUS_COLUMNS,
+                             (known_awards,), lambda rows: [rows])
+            _append_new_rows(batch.where("completion is not null").select("completion.*"), batch_id, TRAINING_COLUMNS,
+                             (known_completions,), lambda rows: [rows.withColumn("training_day", iso_date("training_date"))])
+            trained, awarded_on = iso_date("completion.training_date"), F.col("award.bonus_date")
+            days = batch.agg(*[F.unix_date(f(day)) for day in (trained, awarded_on) for f in (F.min, F.max)]).first()
         awarded, completed = (spark.read.parquet(path).where(F.col("batch_id") <= batch_id)
                               for path in (known_awards, known_completions))
         is_new = F.col("batch_id") == batch_id
-        pairs = _awards_after(completed.where(is_new), awarded, max_days).union(
-            _awards_after(completed.where(~is_new), awarded.where(is_new), max_days))
+        # Of the earlier rows, only those near the days of the new ones can match.
+        first_trained, last_trained, first_award, last_award = (
+            F.date_from_unix_date(F.lit(day).cast("int")) for day in days)
+        awards_near = F.col("bonus_date").between(first_trained, F.date_add(last_trained, max_days))
+        completions_near = F.col("training_day").between(F.date_sub(first_award, max_days), last_award)
+        pairs = _awards_after(completed.where(is_new), awarded.where(awards_near), max_days).union(
+            _awards_after(completed.where(~is_new & completions_near), awarded.where(is_new), max_days))
         pairs.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     writer = (awards.unionByName(completions, allowMissingColumns=True).writeStream.foreachBatch(write_batch)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from talentflow.operators.performance import top_performers
@@ -181,3 +182,36 @@ def test_awards_are_matched_whichever_row_comes_first(spark, tmp_path):
     found = [(r.employee_id, r.bonus_amount, r.days_after) for r in spark.read.parquet(target).collect()]
     assert sorted(found, key=str) == [(1, 10.0, 1), (1, 10.0, 1), (1, None, 90), (2, 5.0, 1)]
     assert not (tmp_path / "ckpt" / "state").exists()  # rows are stored as tables, not held in memory
+
+
+def _rows_read(query):
+    """Rows that the stream took from its sources; those read again for a second use count again."""
+    return sum(progress["numInputRows"] for progress in query.recentProgress)
+
+
+def test_award_matching_reads_each_feed_once_and_finds_the_outermost_days(spark, tmp_path):
+    b_land, t_land, target, ckpt = (str(tmp_path / x) for x in ("bl", "tl", "target", "ckpt"))
+    course = (90.0, "2024-01-10", "C", "Completed")
+    bonus = [[(None, 1.0, dt.date(2024, 1, 11), None, _ts(1)), (1, 1.0, None, None, _ts(1))],  # no award that counts
+             [(1, 2.0, dt.date(2024, 4, 9), None, _ts(3)), (1, 3.0, dt.date(2024, 4, 10), None, _ts(3))],
+             [(2, 4.0, dt.date(2024, 1, 11), None, None)] * 2]
+    training = [[(1, *course, _ts(1)), (1, *course, _ts(1)), (2, *course, _ts(2)), (None, *course, _ts(2))],
+                [(1, 90.0, "soon", "C", "Completed", _ts(3))],
+                [(1, None, "2024-04-08", None, "Completed", _ts(1)), (1, *course, _ts(1))]]
+    read = []
+    for i in range(3):
+        _drop(spark, b_land, i, bonus[i], BONUSES)
+        _drop(spark, t_land, i, training[i], TRAINING_SCORES)
+        read.append(_rows_read(ingest.match_awards_after_training(spark, b_land + "/*", t_land + "/*", target, ckpt)))
+    assert read[1:] == [3, 4]
+    found = [(r.employee_id, r.bonus_amount, r.days_after) for r in ingest.read_batches(spark, target).collect()]
+    assert sorted(found) == [(1, 2.0, 1), (1, 2.0, 90), (1, 3.0, 2), (2, 4.0, 1)]
+
+
+def test_ingested_files_tell_their_load_period(spark, tmp_path):
+    landing, target, ckpt = (str(tmp_path / x) for x in ("landing", "target", "ckpt"))
+    _drop(spark, landing, 0, BONUS_BATCHES[0], BONUSES)
+    ingest.ingest_bonus_stream(spark, landing + "/*", target, ckpt)
+    files = [pq.ParquetFile(path) for path in (tmp_path / "target").rglob("*.parquet")]
+    groups = [f.metadata.row_group(g) for f in files for g in range(f.num_row_groups)]
+    assert groups and all(group.column(BONUSES.names.index("ingested_at")).statistics.has_min_max for group in groups)
