possible_duplicate_people: sort numbers instead of texts to find similar emails

Symptom: The search for misspelt people spilled to disk when tasks had little memory.
Evidence: Each record was copied with its name and email for every spelling of the email, about 30 times, then stored, shuffled and sorted. With 310,000 employees and 1.2 GB for six tasks, 773 MB were spilled and a task held up to 168 MB.
Fix: Spellings are made once per distinct email and carry only hashes and a count. One sort finds those that several records share, and only these records are then compared. Records with the same email meet once, not under each of its spellings.
Effect: at 1 GB of input CPU 1224 -> 698 s, shuffle 5.66 -> 2.36 GB, spill 1.65 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 705 -> 268 MB; at 6 GB of input CPU 5674 -> 2607 s, shuffle 34.02 -> 14.39 GB, spill 9.80 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 110 -> 103 s, peak JVM execution memory of a task 2483 -> 268 MB; with hot keys, at 1 GB of input CPU 958 -> 633 s, shuffle 5.66 -> 2.36 GB, spill 1.65 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 705 -> 268 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentflow.functions.text import cleaned
@@ -35,13 +35,21 @@ def possible_duplicate_people(employees: DataFrame, max_distance: int = 1) -> Da
     close pair is missed either way.
     """
     name = F.concat(*[F.coalesce(c, F.lit("")) for c in (cleaned("first_name"), F.lit(" "), cleaned("last_name"))])
-    people = employees.select("employee_id", name.alias("name"), cleaned("email").alias("email")).where(
-        "email <> ''")
     checkpoint_root(employees.sparkSession)
-    keyed = people.withColumn("key", F.explode(spellings(F.col("email"), max_distance))).checkpoint()
-    shared = keyed.groupBy("key").count().where("count > 1").withColumn("frequent", F.col("count") > FREQUENT)
-    # Each record has many spellings, far more than Spark expects from the size of the master: too many to broadcast.
-    keyed = keyed.hint("merge").join(shared.drop("count"), "key").checkpoint()
+    people = employees.select("employee_id", name.alias("name"), cleaned("email").alias("email")).where(
+        "email <> ''").checkpoint()
+    # Each email has many spellings, so only numbers are sorted by them, once for all records with that email.
+    same_key = Window.partitionBy("key")
+    shared = (people.groupBy("email").count()
+              .select(F.xxhash64("email").alias("email_key"), "count",
+                      F.explode(spellings(F.col("email"), max_distance)).alias("key"))
+              .withColumns({"emails": F.count(F.lit(1)).over(same_key), "records": F.sum("count").over(same_key)})
+              # Records with the same email need to meet only once, under the email itself.
+              .where("emails > 1 or (records > 1 and key = email_key)")
+              .select("email_key", "key", (F.col("records") > FREQUENT).alias("frequent")))
+    # Spark expects far fewer spellings than there are, and would broadcast too many.
+    keyed = (people.withColumn("email_key", F.xxhash64("email")).join(shared.hint("merge"), "email_key")
+             .drop("email_key").checkpoint())
     by_name = (keyed.where("frequent").withColumn("name_key", F.explode(spellings(F.col("name"), max_distance)))
                .withColumn("key", F.xxhash64("key", "name_key")).drop("name_key"))
     sides = keyed.where("not frequent").union(by_name).drop("frequent")

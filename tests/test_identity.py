@@ -45,3 +45,19 @@ def test_spellings_are_not_broadcast(spark):
     found = identity.possible_duplicate_people(people)
     assert found.count() > 0
     assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_people_with_like_emails_are_kept_and_once_each(spark, monkeypatch):
+    people = spark.range(200).selectExpr("id as employee_id", "'Ann' as first_name", "'Lee' as last_name",
+                                         "if(id < 60, 'made.up@x', md5(string(id))) as email")
+    kept, checkpoint = [], type(people).checkpoint
+    monkeypatch.setattr(type(people), "checkpoint", lambda rows: kept.append(checkpoint(rows)) or kept[-1])
+    assert identity.possible_duplicate_people(people).count() == 60 * 59 // 2
+    assert [rows.count() for rows in kept] == [200, 60]
+
+
+def test_repeated_and_missing_numbers_and_names(spark):
+    people = [(1, "Ann", None, "a@x"), (1, "Ann", None, "a@x"), (1, "Bob", "Lee", "b@xyz"), (2, "ann", None, "a@xy"),
+              (None, "Ann", None, "a@x"), (3, None, None, "b@xyz"), (4, None, "", "B@xyz "), (5, "Ann", None, "")]
+    frame = spark.createDataFrame(people, "employee_id long, first_name string, last_name string, email string")
+    assert sorted(map(tuple, identity.possible_duplicate_people(frame).collect())) == [(1, 2, 0, 1), (3, 4, 0, 0)]
