training_stream_ingest: check each batch once for both tables

Symptom: Ingesting the training feed looked up the employees and checked every new row twice per batch, once for each target table, and read all earlier rows again.
Evidence: Over 3 million rows in four batches, the tasks read 28.1 million rows and shuffled 578 MB. About 15 million of these rows are read to cut the feed into batches, outside the job.
Fix: The checked rows are stored once and both tables are written from them. Together with the earlier change to finding new rows, each batch is shuffled less and earlier files of other load periods are skipped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1292 -> 888 s, shuffle 5.93 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 4.04 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 269 -> 302 MB; at 6 GB of input CPU 5942 -> 4132 s, shuffle 36.46 -> 15.74 GB, spill 0.33 -> 0.16 GB, read 22.71 -> 24.11 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 709 -> 772 MB; with hot keys, at 1 GB of input CPU 1310 -> 865 s, shuffle 5.73 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.95 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 269 -> 302 MB.

@@ -35,6 +35,7 @@ from talentflow.functions.text import is_completed_exact
 from talentflow.operators.performance import TOP_PERFORMER_COLUMNS, composite_score
 from talentflow.operators.quality import BONUS_COLUMNS, TRAINING_COLUMNS, training_quarantine
 from talentflow.sources.schemas import BONUSES, TRAINING_SCORES
+from talentflow.sources.workspace import checkpoint_root
 from talentflow.streaming.partitions import employee_bucket, merge_rows
 
 
@@ -81,7 +82,10 @@ def _deduplicated(stream: DataFrame, columns, watermark_delay: str | None) -> Da
 
 @contextmanager
 def kept_on_disk(rows: DataFrame):
-    """Compute ``rows`` only once for all that reads them inside the block, without holding them in memory."""
+    """Compute ``rows`` only once for all that reads them inside the block, without holding them in memory.
+
+    For rows as read: Spark plans joins and groups less well here than for a checkpoint.
+    """
     rows = rows.persist(StorageLevel.DISK_ONLY)
     try:
         yield rows
@@ -107,7 +111,7 @@ def _append_new_rows(batch: DataFrame, batch_id: int, columns: list[str], target
             earlier = spark.read.parquet(target).where(F.col("batch_id") < batch_id)
             rows = rows.union(earlier.where(same_period).select(*columns, F.lit(True)))
     rows = rows.groupBy(*columns).agg(F.bool_or("stored").alias("stored")).where("not stored").drop("stored")
-    for part, target in zip(split(rows), targets):
+    for target, part in zip(targets, split(rows)):
         part.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
 
@@ -137,11 +141,10 @@ def ingest_training_stream(spark: SparkSession, landing: str, employees: DataFra
     """
     refuse_lost_progress(spark, checkpoint, accepted, quarantine)
 
-    def split(rows: DataFrame):
-        with kept_on_disk(rows) as rows:
-            checked = training_quarantine(rows, employees)
-            yield checked.where(F.col("reason").isNull()).drop("reason")
-            yield checked.where(F.col("reason").isNotNull())
+    def split(rows: DataFrame) -> list[DataFrame]:
+        checkpoint_root(spark)
+        checked = training_quarantine(rows, employees).checkpoint()
+        return [checked.where(F.col("reason").isNull()).drop("reason"), checked.where(F.col("reason").isNotNull())]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with kept_on_disk(batch) as batch:

@@ -215,3 +215,22 @@ def test_ingested_files_tell_their_load_period(spark, tmp_path):
     files = [pq.ParquetFile(path) for path in (tmp_path / "target").rglob("*.parquet")]
     groups = [f.metadata.row_group(g) for f in files for g in range(f.num_row_groups)]
     assert groups and all(group.column(BONUSES.names.index("ingested_at")).statistics.has_min_max for group in groups)
+
+
+def test_training_ingest_checks_each_batch_once_for_both_tables(spark, tmp_path):
+    looked_up = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            looked_up.add(len(frame))
+            yield frame
+
+    employees = spark.range(1, 4).toDF("employee_id").mapInPandas(counted, "employee_id long")
+    landing, ok, bad, ckpt = (str(tmp_path / x) for x in ("landing", "ok", "bad", "ckpt"))
+    row = (90.0, "2024-01-01", "Course A", "Completed")
+    _drop(spark, landing, 0, [(1, *row, _ts(1)), (1, *row, None), (1, *row, None), (7, *row, _ts(1)), (None,) * 6], TRAINING_SCORES)
+    query = ingest.ingest_training_stream(spark, landing + "/*", employees, ok, bad, ckpt)
+    assert (_rows_read(query), looked_up.value) == (5, 3)
+    assert all(len(list((tmp_path / name).rglob("*.parquet"))) == 1 for name in ("ok", "bad"))  # a small batch, a small file
+    assert ingest.read_batches(spark, ok).count() == 2
+    assert {r.reason for r in ingest.read_batches(spark, bad).collect()} == {"null_employee", "unknown_employee"}
